@@ -17,8 +17,8 @@ NULL_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN")
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _WELL_FORMED = quoted(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
 _NEXT_FIELD = quoted(rf"({_FIELD}),")
-_INTEGER = quoted(r"\A[+-]?\d++\z")
-_DECIMAL = quoted(r"\A[+-]?\d++(?:\.\d++)?\z")
+_NUMERAL = r"[+-]?\d++(?:\.\d++)?+"
+_NUMERALS = quoted(rf"\A(?:{_NUMERAL}(?:,|\z))*+\z")
 
 KNOWN_HEADERS = f"array({listed(quoted(column.header) for column in schemas.LINE_COLUMNS)})"
 REQUIRED_HEADERS = f"array({listed(quoted(column.header) for column in schemas.STORED_COLUMNS)})"
@@ -54,7 +54,10 @@ def layout(names: str) -> str:
     )"""
 
 
-def parse_number(text: str, sql_type: str) -> str:
-    """A plain numeral as ``sql_type``, surplus decimals rounded; null if it is none or doesn't fit."""
-    numeral = _DECIMAL if sql_type.startswith("decimal") else _INTEGER
-    return f"CASE WHEN {text} RLIKE {numeral} THEN try_cast({text} AS {sql_type}) END"
+def first_non_numeral(texts: str) -> str:
+    """The place, from 0, of the first text in an array that is no plain numeral; null if all are.
+
+    One match over all of them settles the usual case.
+    """
+    each = f"transform({texts}, text -> text RLIKE {_NUMERALS})"
+    return f"if(array_join({texts}, ',') RLIKE {_NUMERALS}, NULL, array_position({each}, false) - 1)"

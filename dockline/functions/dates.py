@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from dockline.functions.expressions import quoted
 
-_YEAR = r"(?!0000)\d{4}"
-# The two forms in which the order system writes dates: M/d/yyyy H:mm and yyyy-MM-dd HH:mm:ss.
-_MONTH_FIRST = quoted(rf"\A(\d{{1,2}})/(\d{{1,2}})/({_YEAR}) (\d{{1,2}}:\d\d)\z")
-_YEAR_FIRST = quoted(rf"\A{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d\z")
+# The forms in which the order system writes dates, M/d/yyyy H:mm and yyyy-MM-dd HH:mm:ss, each as
+# a pattern with the replacement that puts its parts in ISO order.
+DATE_FORMS = {
+    r"(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d)": "$3-$1-$2 $4",
+    r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d": None,
+}
 
 
-def parse_timestamp(text: str) -> str:
+def parse_timestamp(text: str, forms: Mapping[str, str | None] = DATE_FORMS) -> str:
     """The zone-less timestamp that ``text`` spells out; null for other text or impossible dates."""
-    return f"""try_cast(CASE
-        WHEN {text} RLIKE {_YEAR_FIRST} THEN {text}
-        WHEN {text} RLIKE {_MONTH_FIRST} THEN regexp_replace({text}, {_MONTH_FIRST}, '$3-$1-$2 $4')
-    END AS timestamp_ntz)"""
+    branches = []
+    for pattern, replacement in forms.items():
+        whole = quoted(rf"\A{pattern}\z")
+        in_iso_order = f"regexp_replace({text}, {whole}, {quoted(replacement)})" if replacement else text
+        branches.append(f"WHEN {text} RLIKE {whole} THEN {in_iso_order}")
+    return f"try_cast(CASE {' '.join(branches)} END AS timestamp_ntz)"
 
 
 def day_key(day: str) -> str:

@@ -14,8 +14,8 @@ def named(**expressions: str) -> list[Column]:
 
 
 def quoted(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """``text`` as a SQL string literal, safe from Spark's ``${variable}`` substitution too."""
+    escaped = text.replace("\\", r"\\").replace("'", r"\'").replace("${", r"$\u007B")
     return f"'{escaped}'"
 
 

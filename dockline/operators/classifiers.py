@@ -6,15 +6,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from dockline.errors import MissingClassError
-from dockline.functions.expressions import listed, named, quoted
+from dockline.functions.expressions import named
 from dockline.operators.encoding import VECTOR, Encoder, learn_encoder
-from dockline.operators.features import CATEGORICAL, FEATURES, NUMERIC
+from dockline.operators.features import FEATURES
 from dockline.operators.holdout import SEED
 from dockline.session import checkpointed
 
@@ -106,24 +107,19 @@ def with_probability(rows: DataFrame, model: PipelineModel, name: str = "p_late"
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def coefficient_table(training: DataFrame) -> DataFrame:
-    """Fit the logistic model to ``training`` and list each term's support, coefficient and odds ratio."""
-    examples = prepare(training)
-    regression = fit_logistic(examples).stages[-1]
+def coefficient_table(examples: Examples, model: PipelineModel) -> DataFrame:
+    """Each term of a logistic ``model`` with the rows that have it, its coefficient and its odds ratio."""
+    regression = model.stages[-1]
     terms = [*examples.encoder.slot_names, "intercept"]
     coefficients = [*regression.coefficients.toArray().tolist(), regression.intercept]
-    by_term = listed(f"{quoted(term)}, {coefficient!r}D" for term, coefficient in zip(terms, coefficients))
-
-    own_levels = listed(f"concat('{name}=', {name})" for name in CATEGORICAL)
-    in_every_row = listed(map(quoted, (*NUMERIC, "intercept")))
-    return (
-        training.groupBy(*CATEGORICAL)
-        .agg(*named(lines="count(*)"))
-        .selectExpr(f"explode(array({own_levels}, {in_every_row})) AS term", "lines")
-        .groupBy("term")
-        .agg(*named(support="sum(lines)", coefficient=f"map({by_term})[term]"))
-        .select("*", *named(odds_ratio="exp(coefficient)"))
+    table = pa.table(
+        {
+            "term": terms,
+            "support": [examples.encoder.levels.get(term, examples.rows) for term in terms],
+            "coefficient": coefficients,
+        }
     )
+    return examples.vectors.sparkSession.createDataFrame(table).select("*", *named(odds_ratio="exp(coefficient)"))
 
 
 def loss_curve(examples: Examples, model: PipelineModel) -> DataFrame:
@@ -131,7 +127,13 @@ def loss_curve(examples: Examples, model: PipelineModel) -> DataFrame:
     trees = model.stages[-1]
     fitted = trees.evaluateEachIteration(examples.vectors.where("NOT is_validation"))
     validation = trees.evaluateEachIteration(examples.vectors.where("is_validation"))
+    rounds = pa.table({"round": range(1, len(fitted) + 1), "fitted": fitted, "validation": validation})
     # MLlib reports the deviance, which is twice the log loss.
-    rounds = [(number, own / 2, held_out / 2) for number, (own, held_out) in enumerate(zip(fitted, validation), 1)]
-    curve = examples.vectors.sparkSession.createDataFrame(rounds, "round int, train_loss double, validation_loss double")
-    return curve.select("*", *named(is_best=f"round = {trees.getNumTrees}"))
+    return examples.vectors.sparkSession.createDataFrame(rounds).select(
+        named(
+            round="int(round)",
+            train_loss="fitted / 2",
+            validation_loss="validation / 2",
+            is_best=f"round = {trees.getNumTrees}",
+        )
+    )

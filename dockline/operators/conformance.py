@@ -17,12 +17,13 @@ from dockline.operators.ordering import first_per_key
 RECORD = ("file_id", "record_no")
 VERDICT = ("reason", "column_name", "raw_record")
 
-_TEXT = {column.name: f"texts[{index}]" for index, column in enumerate(schemas.LINE_COLUMNS)}
+_TEXT = {column.name: f"get(texts, {index})" for index, column in enumerate(schemas.LINE_COLUMNS)}
+_NUMBERS = sorted(column.name for column in schemas.STORED_COLUMNS if column.type not in ("string", "timestamp_ntz"))
 
 
 def text_columns(records: DataFrame, null_markers: Sequence[str] = csv_text.NULL_MARKERS) -> DataFrame:
     """The well-formed records of loadable files, as text under the warehouse's column names."""
-    return _split(records, null_markers).where("form_fault IS NULL").select(*RECORD, *named(**_TEXT))
+    return _split(records, null_markers).where("is_loadable AND is_well_formed").select(*RECORD, *named(**_TEXT))
 
 
 def conform(records: DataFrame, null_markers: Sequence[str] = csv_text.NULL_MARKERS) -> DataFrame:
@@ -32,20 +33,18 @@ def conform(records: DataFrame, null_markers: Sequence[str] = csv_text.NULL_MARK
     ``too_long`` and ``missing_id``. An unreadable date becomes null and rejects nothing.
     """
     values = {column.name: _typed(column) for column in schemas.STORED_COLUMNS}
-    typed = _split(records, null_markers).select("*", *named(**values))
-    value_faults = " ".join(
-        f"WHEN {condition} THEN named_struct('reason', '{reason}', 'column_name', '{name}')"
-        for reason, name, condition in _value_rules()
+    numbers = f"array({listed(_TEXT[name] for name in _NUMBERS)})"
+    typed = (
+        _split(records, null_markers)
+        .select("*", *named(numbers=numbers))
+        .select("*", *named(**values, first_misspelt=csv_text.first_non_numeral("numbers")))
     )
-    form_verdict = "named_struct('reason', form_fault, 'column_name', string(NULL))"
-    verdict = f"CASE WHEN form_fault IS NOT NULL THEN {form_verdict} {value_faults} ELSE {form_verdict} END"
+    rules = _rules()
+    first_broken = " ".join(f"WHEN {condition} THEN {index}" for index, (_, _, condition) in enumerate(rules))
+    verdicts = listed(f"named_struct('reason', '{reason}', 'column_name', nullif('{name}', ''))" for reason, name, _ in rules)
     identity = [name for name in records.columns if name not in ("raw_record", "layout")]
-    return _with_fields_of(typed, verdict).select(
-        *identity,
-        *values,
-        "reason",
-        "column_name",
-        *named(raw_record="if(reason IS NULL, NULL, raw_record)"),
+    return _with_fields_of(typed, f"get(array({verdicts}), CASE {first_broken} END)").selectExpr(
+        *identity, *values, "reason", "column_name", "if(reason IS NULL, NULL, raw_record) AS raw_record"
     )
 
 
@@ -93,19 +92,12 @@ def reconcile(files: DataFrame, conformed: DataFrame) -> DataFrame:
 
 
 def _split(records: DataFrame, null_markers: Sequence[str]) -> DataFrame:
-    """Add ``texts``, the fields in the order of the line columns, and ``form_fault``."""
-    fields = _with_fields_of(records, f"named_struct('fields', {csv_text.split_fields('raw_record')})")
-    markers = f"array({listed(map(quoted, null_markers))})"
-    field = "get(fields, place)"
-    return fields.select(
+    """Add ``texts``, the fields in the order of the line columns, ``is_loadable`` and ``is_well_formed``."""
+    in_order = "transform(layout.places, place -> get(fields, place))"
+    texts = f"transform({in_order}, text -> if(find_in_set(text, {quoted(','.join(null_markers))}) > 0, NULL, text))"
+    return _with_fields_of(records, f"named_struct('fields', {csv_text.split_fields('raw_record')})").select(
         "*",
-        *named(
-            texts=f"transform(layout.places, place -> if(array_contains({markers}, {field}), NULL, {field}))",
-            form_fault="""CASE
-                WHEN NOT layout.is_loadable THEN 'missing_header'
-                WHEN fields IS NULL OR size(fields) <> layout.field_count THEN 'malformed'
-            END""",
-        ),
+        *named(texts=texts, is_loadable="layout.is_loadable", is_well_formed="size(fields) <=> layout.field_count"),
     )
 
 
@@ -124,15 +116,20 @@ def _typed(column: schemas.LineColumn) -> str:
         return text
     if column.name in schemas.LINE_DATES:
         return parse_timestamp(text)
-    return csv_text.parse_number(text, column.type)
+    return f"try_cast({text} AS {column.type})"
 
 
-def _value_rules() -> list[tuple[str, str, str]]:
+def _rules() -> list[tuple[str, str, str]]:
     """Reason, column and failing condition, in the order in which they are tried."""
-    columns = sorted(schemas.STORED_COLUMNS)
-    numbers = [column.name for column in columns if not column.width and column.name not in schemas.LINE_DATES]
+    texts = [column for column in sorted(schemas.STORED_COLUMNS) if column.width]
     return [
-        *(("bad_number", name, f"{name} IS NULL AND {_TEXT[name]} IS NOT NULL") for name in numbers),
-        *(("too_long", column.name, f"length({column.name}) > {column.width}") for column in columns if column.width),
+        ("missing_header", "", "NOT is_loadable"),
+        ("malformed", "", "NOT is_well_formed"),
+        # The cast checks a number's range but forgives padding and exponents, so spelling counts too.
+        *(
+            ("bad_number", name, f"({name} IS NULL AND get(numbers, {index}) IS NOT NULL) OR first_misspelt = {index}")
+            for index, name in enumerate(_NUMBERS)
+        ),
+        *(("too_long", column.name, f"length({column.name}) > {column.width}") for column in texts),
         *(("missing_id", name, f"{name} IS NULL") for name in sorted(schemas.LINE_IDS)),
     ]

@@ -4,18 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockline.errors import DocklineError
 from dockline.functions.expressions import listed, named, quoted
 from dockline.operators.features import CATEGORICAL, FEATURES, NUMERIC, fill_unknown
+from dockline.operators.joins import Lookup, look_up
+from dockline.operators.ordering import ranked
+from dockline.session import materialize
 
 VECTOR = "features"
+# A model holds one coefficient per level in memory; past this, fail clearly rather than run out of it.
+MAX_LEVELS = 1_000_000
 
 
 class Scale(NamedTuple):
@@ -31,10 +38,14 @@ class Scale(NamedTuple):
 
 def learn_scales(rows: DataFrame, features: Sequence[str] = NUMERIC) -> dict[str, Scale]:
     """The ``Scale`` of each numeric feature, in one pass. MLlib's scaler would divide by n - 1."""
-    moments = {name: f"struct(avg(double({name})), stddev_pop(double({name})), double(min({name})))" for name in features}
+    moments = {
+        name: f"struct(avg(double({name})), stddev_pop(double({name})), double(min({name})), double(max({name})))"
+        for name in features
+    }
+    # Rounding can leave a constant with a tiny deviation, so constants are told by their range.
     return {
-        name: Scale(mean, deviation) if deviation else Scale(only_value or 0.0, 1.0)
-        for name, (mean, deviation, only_value) in zip(features, rows.agg(*named(**moments)).first())
+        name: Scale(lowest or 0.0, 1.0) if lowest == highest else Scale(mean, deviation)
+        for name, (mean, deviation, lowest, highest) in zip(features, rows.agg(*named(**moments)).first())
     }
 
 
@@ -43,63 +54,70 @@ def scaled(rows: DataFrame, scales: dict[str, Scale]) -> DataFrame:
     return rows.withColumns({name: F.expr(scale.applied_to(name)) for name, scale in scales.items()})
 
 
+def learn_levels(rows: DataFrame, features: Sequence[str] = CATEGORICAL) -> DataFrame:
+    """Each ``value`` that a categorical ``feature`` takes in ``rows``, with the rows that have it as ``support``."""
+    return rows.unpivot([], list(features), "feature", "value").groupBy("feature", "value").agg(*named(support="count(*)"))
+
+
 @dataclass(frozen=True)
 class Encoder:
-    """Fitted preprocessing: MLlib stages that add the column ``VECTOR``, and what its slots mean."""
-
-    pipeline: PipelineModel
-    slot_names: list[str]
+    """Fitted preprocessing: the scales, and the support of every level, named "feature=value", in slot order."""
+
+    scales: dict[str, Scale]
+    levels: dict[str, int]
+
+    @property
+    def slot_names(self) -> list[str]:
+        """What each slot of the vector stands for."""
+        return [*self.scales, *self.levels]
+
+    @cached_property
+    def pipeline(self) -> PipelineModel:
+        """MLlib stages that add the column ``VECTOR``. An unseen level sets no indicator."""
+        categorical = dict.fromkeys(level.partition("=")[0] for level in self.levels)
+        numbers = listed(f"{scale.applied_to(name)} AS {name}_scaled" for name, scale in self.scales.items())
+        own_levels = listed(f"concat('{name}=', {name})" for name in categorical)
+        # Counting a row's levels against all known ones encodes every feature in one step, three
+        # times as fast as an indexer and a one-hot encoder for each.
+        return PipelineModel(
+            [
+                SQLTransformer(statement=f"SELECT *, {numbers}, array({own_levels}) AS levels FROM __THIS__"),
+                CountVectorizerModel.from_vocabulary(list(self.levels), inputCol="levels", outputCol="indicators"),
+                VectorAssembler(inputCols=[*(f"{name}_scaled" for name in self.scales), "indicators"], outputCol=VECTOR),
+            ]
+        )
 
 
 def learn_encoder(rows: DataFrame, features: Sequence[str] = FEATURES) -> Encoder:
-    """Learn scales and levels from usable ``rows``. A level that they lack will encode as all zeros."""
+    """Learn scales and levels from usable ``rows``. A feature's levels go in code point order."""
+    levels = learn_levels(rows, [name for name in CATEGORICAL if name in features]).take(MAX_LEVELS + 1)
+    if len(levels) > MAX_LEVELS:
+        raise DocklineError(f"The categorical features take over {MAX_LEVELS} values; one of them holds free text.")
+    levels.sort(key=lambda level: (CATEGORICAL.index(level.feature), level.value))
     scales = learn_scales(rows, [name for name in NUMERIC if name in features])
-    categorical = [name for name in CATEGORICAL if name in features]
-    indexing = _learn_levels(rows, categorical, scales)
-    slots = [f"{name}_slot" for name in categorical]
-    indicators = [f"{name}_indicators" for name in categorical]
-    # The indexer files unseen levels last, so dropping the last indicator drops only those.
-    one_hot = OneHotEncoder(inputCols=slots, outputCols=indicators, dropLast=True).fit(indexing.transform(rows))
-    assembler = VectorAssembler(inputCols=[f"{name}_scaled" for name in scales] + indicators, outputCol=VECTOR)
-    levels = [level for of_feature in indexing.stages[-1].labelsArray for level in of_feature]
-    return Encoder(PipelineModel([*indexing.stages, one_hot, assembler]), [*scales, *levels])
-
-
-def _learn_levels(rows: DataFrame, categorical: Sequence[str], scales: dict[str, Scale]) -> PipelineModel:
-    """Levels are named "feature=value", since MLlib can't name an indicator after an empty text."""
-    columns = [f"{scale.applied_to(name)} AS {name}_scaled" for name, scale in scales.items()]
-    columns += [f"concat('{name}=', {name}) AS {name}_level" for name in categorical]
-    indexer = StringIndexer(
-        inputCols=[f"{name}_level" for name in categorical],
-        outputCols=[f"{name}_slot" for name in categorical],
-        stringOrderType="alphabetAsc",
-        handleInvalid="keep",
-    )
-    return Pipeline(stages=[SQLTransformer(statement=f"SELECT *, {listed(columns)} FROM __THIS__"), indexer]).fit(rows)
+    return Encoder(scales, {f"{feature}={value}": support for feature, value, support in levels})
 
 
-def indicator_slots(rows: DataFrame, row_id: str, training: DataFrame) -> DataFrame:
-    """Per row and categorical feature: which of the ``width`` indicators learnt from ``training`` is 1.
+def indicator_slots(rows: DataFrame, row_id: str, levels: DataFrame) -> DataFrame:
+    """Per row and categorical feature: which of the feature's ``width`` indicators is 1, from 0.
 
-    ``slot`` is null for a value that training never saw.
+    ``slot`` is null for a value that is not among the ``levels`` learnt in training.
     """
-    indexing = _learn_levels(training, CATEGORICAL, {})
-    widths = map(len, indexing.stages[-1].labelsArray)
-    entries = listed(
-        f"'{name}', {name}, {width}, nullif(int({name}_slot), {width})" for name, width in zip(CATEGORICAL, widths)
-    )
-    return indexing.transform(fill_unknown(rows)).selectExpr(
-        row_id, f"stack({len(CATEGORICAL)}, {entries}) AS (feature, value, width, slot)"
-    )
+    slots = materialize(ranked(levels, ["value"], within=["feature"]).selectExpr("feature", "value", "position - 1 AS slot"))
+    widths = dict(slots.groupBy("feature").count().collect())
+    entries = listed(f"'{name}', {name}, {widths.get(name, 0)}" for name in CATEGORICAL)
+    values = fill_unknown(rows).selectExpr(row_id, f"stack({len(CATEGORICAL)}, {entries}) AS (feature, value, width)")
+    return look_up(values, [Lookup(slots, ["feature", "value"])], row_id)
 
 
 def vector_slots(rows: DataFrame, encoder: Encoder) -> DataFrame:
     """Each line's vector spelt out: a row for every numeric slot and every indicator that is 1."""
-    numeric_slots = sum(name in NUMERIC for name in encoder.slot_names)
+    if not encoder.levels:
+        return rows.sparkSession.createDataFrame([], "order_item_id long, slot int, slot_name string, value double, vector_size int")
     return (
         encoder.pipeline.transform(rows)
         .select("order_item_id", F.posexplode(vector_to_array(VECTOR)).alias("slot", "value"))
-        .where(f"slot < {numeric_slots} OR value <> 0")
+        .where(f"slot < {len(encoder.scales)} OR value <> 0")
         .select(
             "order_item_id",
             "slot",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions.arithmetic import share_or_zero
@@ -132,10 +132,10 @@ def scorecard(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def with_champion(scorecards: DataFrame, tie_break: Column | str, name: str) -> DataFrame:
-    """Mark, in column ``name``, the one model with the highest AUC. A null AUC never wins."""
-    return ranked(scorecards, [F.desc("roc_auc"), tie_break]).select(
-        *scorecards.columns, *named(**{name: "position = 1 AND roc_auc IS NOT NULL"})
+def with_champion(scorecards: DataFrame) -> DataFrame:
+    """Mark the one model with the highest AUC, the first by name on a tie. A null AUC never wins."""
+    return ranked(scorecards, [F.desc("roc_auc"), "model_name"]).selectExpr(
+        *scorecards.columns, "position = 1 AND roc_auc IS NOT NULL AS is_champion"
     )
 
 

@@ -74,13 +74,15 @@ def _repeated_ids(feed: DataFrame) -> DataFrame:
 
 def duplicate_lines(feed: DataFrame) -> DataFrame:
     """The lines that arrived more than once, and what keeping only their first row hides."""
-    content = listed(name for name in feed.columns if name not in ARRIVAL)
-    # A digest stands in for the 44 columns, so that telling versions apart shuffles narrow rows.
-    version = f"unhex(sha2(to_json(struct({content})), 256))"
+    content = [name for name in feed.columns if name not in ARRIVAL]
+    # A 128-bit digest stands in for the 44 columns, so that telling versions apart shuffles narrow
+    # rows. The hash skips nulls, so it is also told where they are.
+    hashed = listed([*content, *(f"{name} IS NULL" for name in content)])
+    version = {f"digest_{half}": f"xxhash64({half}, {hashed})" for half in (1, 2)}
     arrival = "struct(feed_pos, delivery_status, sales)"
     return (
         feed.where("order_item_id IS NOT NULL")
-        .groupBy("order_item_id", *named(version=version))
+        .groupBy("order_item_id", *named(**version))
         .agg(*named(row_count="count(*)", kept=f"min({arrival})", latest=f"max({arrival})"))
         .groupBy("order_item_id")
         .agg(*named(row_count="sum(row_count)", version_count="count(*)", kept="min(kept)", latest="max(latest)"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 
 from dockline.functions.expressions import listed, named
 
-# Keys on at least this share of the rows are salted. Adaptive execution splits milder skew.
-HOT_KEY_SHARE = 0.002
+# The most frequent keys are salted. None of the others can hold more than 0.2% of the rows, and
+# adaptive execution splits what skew they cause.
+HOT_KEYS = 500
+# Salting cuts a hot key into slices this many times smaller than an average partition.
+SLICES_PER_PARTITION = 256
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,12 +38,12 @@ def look_up(rows: DataFrame, lookups: Sequence[Lookup], row_id: str) -> DataFram
     """Add the other columns of each lookup table to ``rows``.
 
     A table within the session's broadcast limit is broadcast. A larger one is joined by shuffle,
-    with the rows of each hot key spread over all partitions by ``row_id``.
+    with the rows of each hot key spread over the partitions by ``row_id``.
     """
     large = [lookup for lookup in lookups if not fits_broadcast(lookup.table)]
     # Shuffle first, while the rows are still narrow.
-    for lookup, hot_keys in zip(large, _hot_keys(rows, large)):
-        rows = _salted_join(rows, lookup, hot_keys, row_id)
+    for lookup, slices in zip(large, _slices_of_hot_keys(rows, large)):
+        rows = _salted_join(rows, lookup, slices, row_id)
     for lookup in lookups:
         if lookup not in large:
             rows = join_on(rows, F.broadcast(lookup.table), lookup.on, lookup.how, lookup.nulls_match)
@@ -73,17 +77,24 @@ def side_by_side(frames: Iterable[DataFrame]) -> DataFrame:
     return stacked.agg(*named(**{name: f"max({name})" for name in stacked.columns}))
 
 
-def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> Sequence[list[int]]:
-    """Per lookup, at most ``1 / HOT_KEY_SHARE`` key hashes that include those of all hot keys."""
+def _slices_of_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
+    """Per lookup, into how many slices to cut each hot key, by key hash. One scan sketches them all."""
     if not lookups:
         return []
-    hashes = {f"key_{index}": lookup.key_hash for index, lookup in enumerate(lookups)}
-    return rows.select(named(**hashes)).freqItems(list(hashes), HOT_KEY_SHARE).first()
-
-
-def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: list[int], row_id: str) -> DataFrame:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = f"{lookup.key_hash} IN ({listed(f'{key}L' for key in hot_keys)})" if hot_keys else "false"
-    salted = rows.select("*", *named(_salt=f"if({is_hot}, pmod(hash({row_id}), {salts}), 0)"))
-    repeated = lookup.table.select("*", *named(_salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
+    all_slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sketches = (f"approx_top_k({lookup.key_hash}, {HOT_KEYS})" for lookup in lookups)
+    total, *frequent = rows.selectExpr("count(*)", *sketches).first()
+    slice_rows = max(total / all_slices, 1)
+    return [{key: math.ceil(count / slice_rows) for key, count in keys if count > slice_rows} for keys in frequent]
+
+
+def _salted_join(rows: DataFrame, lookup: Lookup, slices: dict[int, int], row_id: str) -> DataFrame:
+    """Deal a hot key's rows out to its slices, and give every slice a copy of the key's table row."""
+    if not slices:
+        return join_on(rows, lookup.table, lookup.on, lookup.how, lookup.nulls_match)
+    hot_keys = listed(f"{key}L" for key in slices)
+    by_key = f"map_from_arrays(array({hot_keys}), array({listed(slices.values())}))"
+    own_slices = f"if({lookup.key_hash} IN ({hot_keys}), {by_key}[{lookup.key_hash}], 1)"
+    salted = rows.select("*", *named(_salt=f"pmod(hash({row_id}), {own_slices})"))
+    repeated = lookup.table.select("*", *named(_salt=f"explode(sequence(0, {own_slices} - 1))"))
     return join_on(salted, repeated, [*lookup.on, "_salt"], lookup.how, lookup.nulls_match).drop("_salt")

@@ -50,8 +50,8 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """Add column ``name``, counting any number of rows from ``after + 1`` in ``order``, without gaps."""
     ranges = _sorted_ranges(rows, order)
-    number = f"{after + 1}L + {_total_before_range(ranges, '1')} + {_INDEX_IN_RANGE}"
-    return ranges.select(*rows.columns, *named(**{name: number}))
+    (rows_before,) = _totals_before_range(ranges, ["1"])
+    return ranges.select(*rows.columns, *named(**{name: f"{after + 1}L + {rows_before} + {_INDEX_IN_RANGE}"}))
 
 
 def with_running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: str) -> DataFrame:
@@ -59,8 +59,8 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column | str], **amount
     ranges = _sorted_ranges(rows, order)
     in_range = f"PARTITION BY {_RANGE} ORDER BY _sorted_id ROWS UNBOUNDED PRECEDING"
     totals = {
-        name: f"{_total_before_range(ranges, amount)} + sum({amount}) OVER ({in_range})"
-        for name, amount in amounts.items()
+        name: f"{before} + sum({amount}) OVER ({in_range})"
+        for (name, amount), before in zip(amounts.items(), _totals_before_range(ranges, list(amounts.values())))
     }
     return ranges.select(*rows.columns, *named(**totals))
 
@@ -70,8 +70,14 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _sorted_id"))
 
 
-def _total_before_range(ranges: DataFrame, amount: str) -> str:
-    """The sum of ``amount`` over all earlier ranges. One number per range is collected."""
-    totals = dict(ranges.groupBy(F.expr(_RANGE)).agg(F.expr(f"sum({amount})")).collect())
-    before = accumulate((totals.get(index) or 0 for index in range(max(totals, default=0))), initial=0)
-    return f"array({listed(f'{total}L' for total in before)})[{_RANGE}]"
+def _totals_before_range(ranges: DataFrame, amounts: Sequence[str]) -> list[str]:
+    """Per amount, an expression for its sum over all earlier ranges. One row per range is collected."""
+    if len(ranges.inputFiles()) == 1:
+        return ["0L"] * len(amounts)
+    sums = F.expr(f"array({listed(f'coalesce(sum({amount}), 0)' for amount in amounts)})")
+    totals = dict(ranges.groupBy(F.expr(_RANGE)).agg(sums).collect())
+    per_range = [totals.get(index, [0] * len(amounts)) for index in range(max(totals, default=0) + 1)]
+    return [
+        f"array({listed(f'{total}L' for total in accumulate(of_amount, initial=0))})[{_RANGE}]"
+        for of_amount in zip(*per_range)
+    ]

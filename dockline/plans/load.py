@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dockline.errors import ConstraintError
 from dockline.operators import audits, conformance, facts
@@ -43,6 +43,11 @@ def load_warehouse(spark: SparkSession, extracts: str, warehouse_dir: str) -> Wa
     return Warehouse(release)
 
 
+def load_counts(star: Warehouse) -> DataFrame:
+    """The rows in each table that a load wrote, the quarantine included."""
+    return audits.row_counts({**star, QUARANTINE: star.release.read(QUARANTINE)})
+
+
 def require_valid_keys(star: Star) -> None:
     """Fail, naming every broken constraint, unless all declared keys hold."""
     broken = audits.constraint_audit(star).where("violations > 0").collect()

@@ -24,7 +24,7 @@ def compare_logged_models(log: DataFrame, warehouse_dir: str, report_dir: str) -
     scorecards = evaluation.scorecard(scored, ["model_name"]).select("model_name", "lines", "roc_auc", "f1")
 
     draft = current_release(log.sparkSession, report_dir).draft(keep=False)
-    draft.write(COMPARISON, evaluation.with_champion(scorecards, "model_name", "is_champion"))
+    draft.write(COMPARISON, evaluation.with_champion(scorecards))
     write_model_report(draft, draft.read(COMPARISON), "is_champion")
     return draft.publish()
 

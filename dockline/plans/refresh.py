@@ -55,7 +55,7 @@ class Refresh:
         return side_by_side(parts)
 
 
-def refresh(spark: SparkSession, extracts: str, output_dir: str, boosting: Boosting = DEFAULT_BOOSTING) -> Refresh:
+def refresh_all(spark: SparkSession, extracts: str, output_dir: str, boosting: Boosting = DEFAULT_BOOSTING) -> Refresh:
     """Bring ``warehouse``, ``model``, ``analysis`` and ``snapshot`` under ``output_dir`` up to date."""
     warehouse_dir, model_dir, analysis_dir, snapshot_dir = (
         f"{output_dir}/{stage}" for stage in ("warehouse", "model", "analysis", "snapshot")

@@ -46,7 +46,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The what-if orders' categorical inputs, encoded by the levels of the delivered lines."""
     labelled = features.labelled_lines(open_warehouse(spark, data_dir), features.CATEGORICAL)
     inputs = read_table(spark, data_dir, "order_scenarios").select("scenario_id", *features.CATEGORICAL)
-    return encoding.indicator_slots(inputs.distinct(), "scenario_id", labelled)
+    return encoding.indicator_slots(inputs.distinct(), "scenario_id", encoding.learn_levels(labelled))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from dockline.operators.evaluation import PREDICTS_LATE
 from dockline.operators.features import FEATURES, usable_lines
 from dockline.operators.holdout import choose_holdout
 from dockline.plans import analysis, scoring, training
-from dockline.plans.refresh import refresh
+from dockline.plans.refresh import refresh_all
 from dockline.plans.reporting import DashboardSource
 from dockline.queries.workspace import landed_extracts, model_folder, trained_model_folder
 from dockline.session import materialize, scratch_folder
@@ -82,7 +82,8 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feature and level moves the odds of lateness, fitted on all usable lines."""
-    return classifiers.coefficient_table(_usable(spark, data_dir))
+    examples = classifiers.prepare(_usable(spark, data_dir))
+    return classifiers.coefficient_table(examples, classifiers.fit_logistic(examples))
 
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw extracts to model and snapshot, and sum the run up in one row."""
-    return refresh(spark, landed_extracts(spark, data_dir), scratch_folder(spark)).summary()
+    return refresh_all(spark, landed_extracts(spark, data_dir), scratch_folder(spark)).summary()
 
 
 def _usable(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:

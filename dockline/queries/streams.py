@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockline.operators.star import lines_with
 from dockline.plans.reporting import DashboardSource
 from dockline.plans.scoring import PREDICTIONS
 from dockline.queries.workspace import landed_extracts, trained_model_folder
@@ -38,26 +37,22 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of a warehouse built from the feed as a stream, seen through its dimensions."""
     warehouse_dir = scratch_folder(spark)
     warehouse.maintain_warehouse(stream_table(spark, data_dir, "order_feed"), warehouse_dir).awaitTermination()
-    described = ("order_day", "customer_id", "customer_segment", "product_card_id", "category_name", "shipping_mode_name")
-    lines = lines_with(open_warehouse(spark, warehouse_dir), *described, "origin_city", "market", how="left")
-    return lines.selectExpr(
-        "order_item_id", "order_id", *described, "origin_city AS order_city", "market", "delivery_status", "sales"
-    )
+    return warehouse.readable_lines(open_warehouse(spark, warehouse_dir))
 
 
 def stream_mode_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live shipping mode scorecard of the feed, corrections applied."""
-    return _final_report(spark, data_dir, running_reports.ModeScorecard(), "order_feed")
+    return _final_report(spark, data_dir, running_reports.ModeScorecard())
 
 
 def stream_daily_market_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments and late deliveries per shipping day and market, slow reports included."""
-    return _final_report(spark, data_dir, running_reports.DailyMarketLateness(), "order_feed")
+    return _final_report(spark, data_dir, running_reports.DailyMarketLateness())
 
 
 def stream_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's monthly error cost, from a stream of scores and a stream of outcomes."""
-    return _final_report(spark, data_dir, running_reports.ScoreOutcomes(), "score_log", "fact_orders")
+    return _final_report(spark, data_dir, running_reports.ScoreOutcomes())
 
 
 def stream_scenario_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +67,7 @@ def stream_scenario_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_release(spark, output_dir).read(PREDICTIONS)
 
 
-def _final_report(spark: SparkSession, data_dir: str, report: running_reports.RunningReport, *tables: str) -> DataFrame:
+def _final_report(spark: SparkSession, data_dir: str, report: running_reports.RunningReport) -> DataFrame:
     output_dir = scratch_folder(spark)
-    report.start(*(stream_table(spark, data_dir, table) for table in tables), output_dir=output_dir).awaitTermination()
+    report.follow(spark, data_dir, output_dir).awaitTermination()
     return current_release(spark, output_dir).read(running_reports.REPORT)

@@ -16,8 +16,7 @@ from dockline.sources.warehouse import open_warehouse
 
 def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the extracts into a fresh warehouse and count the rows of each written table."""
-    star = load.load_warehouse(spark, landed_extracts(spark, data_dir), scratch_folder(spark))
-    return audits.row_counts({**star, load.QUARANTINE: star.release.read(load.QUARANTINE)})
+    return load.load_counts(load.load_warehouse(spark, landed_extracts(spark, data_dir), scratch_folder(spark)))
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +39,11 @@ def build_dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.GEOGRAPHY.build(_lines(spark, data_dir))
 
 
+def geography_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map point that the feed gives each order city and country, and the feed row it came from."""
+    return dimensions.coordinates(_feed(spark, data_dir))
+
+
 def build_dim_shipping_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipping mode dimension of the feed."""
     return dimensions.SHIPPING_MODE.build(_lines(spark, data_dir))
@@ -77,6 +81,11 @@ def fact_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.with_actions(star["fact_orders"].drop(*schemas.FOREIGN_KEYS), changed, "order_item_id")
 
 
+def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each of the standing warehouse's six tables."""
+    return audits.row_counts(open_warehouse(spark, data_dir))
+
+
 def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every declared primary, unique, not-null and foreign key."""
     return audits.constraint_audit(open_warehouse(spark, data_dir))

@@ -27,6 +27,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob ``pattern`` matches."""
+    filesystem, path = resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The contents of a small UTF-8 file."""
     filesystem, path = resolve(spark, location)

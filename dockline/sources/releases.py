@@ -28,6 +28,11 @@ from dockline.functions.expressions import listed, named
 from dockline.operators.joins import join_on
 from dockline.sources import files
 
+SMALL_PART_BYTES = 64 * 1024 * 1024
+
+# The name of everything a draft writes: its release number, a dash and a random suffix.
+_PART = "[0-9]" * 8 + "-*"
+
 
 @dataclass
 class Release:
@@ -63,6 +68,13 @@ class Release:
         """Start the next release, from this one's contents or, without ``keep``, from nothing."""
         return Draft(self.spark, self.folder, self.number + 1, dict(self.entries) if keep else {})
 
+    def superseded(self) -> list[str]:
+        """What earlier runs wrote here that this release doesn't use, for a retention job to remove."""
+        in_use = {"/".join(path.split("/")[:2]) for entry in self.entries.values() for path in entry["paths"]}
+        written = [path.removeprefix(f"{self.folder}/") for path in files.matching(self.spark, f"{self.folder}/*/{_PART}")]
+        earlier = [part for part in written if int(part.split("/")[1][:8]) <= self.number]
+        return [f"{self.folder}/{part}" for part in earlier if part not in in_use]
+
     def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
         entry = self.entries[name]
         reader = self.spark.read.schema(entry["schema"])
@@ -114,6 +126,13 @@ class Draft(Release):
             merged = join_on(self._scan(name, sorted(touched)), keys, key, "left_anti").unionByName(rows)
         self._write_beside(kept, name, merged, files_by=self.entries[name].get("files_by", ()))
 
+    def compact(self, name: str) -> None:
+        """Rewrite the small parts that many appends leave in ``name`` as one. Large parts stay."""
+        small = [path for path in self.paths(name) if files.size(self.spark, path) < SMALL_PART_BYTES]
+        if len(small) > 1:
+            large = sorted(set(self.paths(name)) - set(small))
+            self._write_beside(large, name, self._scan(name, small).hint("rebalance"))
+
     def publish(self, **notes: Any) -> Release:
         """Make this the current release. ``notes`` record, for later runs, what it was made from."""
         text = json.dumps({"entries": dict(sorted(self.entries.items())), "notes": notes}, indent=2)

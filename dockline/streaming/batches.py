@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dockline.errors import DocklineError
 from dockline.sources import files
 from dockline.sources.releases import Draft, current_release
 
+BATCHES_BETWEEN_COMPACTIONS = 25
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def publish_batches(
     stream: DataFrame, output_dir: str, apply: Callable[[DataFrame, Draft], None], every: str | None = None
@@ -34,7 +39,23 @@ def publish_batches(
             return
         draft = release.draft()
         apply(batch, draft)
+        if draft.number % BATCHES_BETWEEN_COMPACTIONS == 0:
+            for table in list(draft.entries):
+                draft.compact(table)
         draft.publish(batch_id=batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(publish).trigger(**trigger).start(checkpointLocation=checkpoint)
+    # Left alone, Spark looks up a batch's files with one task each, which dwarfs reading small ones.
+    with _setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        return stream.writeStream.foreachBatch(publish).trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a session setting just long enough for a starting query to take its own copy."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dockline import schemas
+from dockline.functions.expressions import listed
 from dockline.operators import conformance
 from dockline.operators.records import landed_records
 from dockline.plans.load import QUARANTINE
 from dockline.session import materialize
-from dockline.sources.releases import Draft
+from dockline.sources.releases import Draft, current_release
 from dockline.streaming.batches import publish_batches
 
 STAGING = "staging"
@@ -24,3 +26,12 @@ def stage_extracts(lines: DataFrame, output_dir: str, every: str | None = None)
         draft.append(QUARANTINE, conformance.rejected(conformed))
 
     return publish_batches(lines, output_dir, stage, every)
+
+
+def staged_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The staging table as of the last batch. It is empty until the first file lands."""
+    release = current_release(spark, output_dir)
+    if STAGING in release:
+        return release.read(STAGING)
+    columns = listed(f"{column.name} {column.type}" for column in schemas.STORED_COLUMNS)
+    return spark.createDataFrame([], f"file_id bigint, record_no bigint, {columns}")

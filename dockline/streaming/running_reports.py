@@ -10,8 +10,9 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from decimal import Decimal
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dockline.functions import risk
@@ -25,6 +26,7 @@ from dockline.operators.joins import union_all
 from dockline.operators.ordering import first_per_key, last_per_key
 from dockline.session import materialize
 from dockline.sources.releases import Draft
+from dockline.sources.tables import stream_table
 from dockline.streaming.batches import publish_batches
 
 LEDGER = "ledger"
@@ -35,7 +37,8 @@ REPORT = "report"
 class RunningReport(ABC):
     """A report over events that carry an ``order_item_id``, with one row per value of ``groups``."""
 
-    groups: tuple[str, ...]
+    inputs: ClassVar[tuple[str, ...]]
+    groups: ClassVar[tuple[str, ...]]
 
     @abstractmethod
     def events(self, *streams: DataFrame) -> DataFrame:
@@ -54,9 +57,14 @@ class RunningReport(ABC):
         """The report that readers see."""
 
     def start(self, *streams: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-        """Publish the table ``report`` in ``output_dir`` after every batch of ``streams``."""
+        """Publish the table ``report`` in ``output_dir`` after every batch of ``streams``, one per input."""
         return publish_batches(self.events(*streams), output_dir, self.apply, every)
 
+    def follow(self, spark: SparkSession, data_dir: str, output_dir: str, every: str | None = None) -> StreamingQuery:
+        """``start`` the report on the input tables in ``data_dir``."""
+        streams = (stream_table(spark, data_dir, table) for table in self.inputs)
+        return self.start(*streams, output_dir=output_dir, every=every)
+
     def apply(self, events: DataFrame, draft: Draft) -> None:
         """Work one batch of events into the ledger, the totals and the report."""
         ledger = draft.read(LEDGER) if LEDGER in draft else None
@@ -81,6 +89,7 @@ class RunningReport(ABC):
 class ModeScorecard(RunningReport):
     """The shipping mode scorecard of the order feed, with each line in its latest version."""
 
+    inputs = ("order_feed",)
     groups = ("shipping_mode_name",)
 
     def events(self, feed: DataFrame) -> DataFrame:
@@ -132,6 +141,8 @@ class DailyMarketLateness(RunningReport):
     """Shipments per shipping day and market, each line by its first report with a shipping date."""
 
     slow_after_days: int = 7
+
+    inputs = ("order_feed",)
     groups = ("shipping_day", "market")
 
     def events(self, feed: DataFrame) -> DataFrame:
@@ -170,6 +181,8 @@ class ScoreOutcomes(RunningReport):
 
     cutoff: Decimal = risk.RECOMMENDED_CUTOFF
     costs: risk.ErrorCosts = risk.DEFAULT_COSTS
+
+    inputs = ("score_log", "fact_orders")
     groups = ("model_name", "period")
 
     def events(self, log: DataFrame, fact: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dockline import schemas
 from dockline.operators import dimensions, facts
 from dockline.operators.dimensions import DATE, GEOGRAPHY, Dimension
 from dockline.operators.feed import feed_lines
 from dockline.operators.joins import join_on, union_all
 from dockline.operators.ordering import first_per_key
+from dockline.operators.star import Star, lines_with
 from dockline.session import concurrently, materialize
 from dockline.sources.releases import Draft
 from dockline.sources.warehouse import Warehouse
@@ -26,6 +28,14 @@ def maintain_warehouse(feed: DataFrame, warehouse_dir: str, every: str | None =
     return publish_batches(feed_lines(feed), warehouse_dir, merge_batch, every)
 
 
+def readable_lines(star: Star) -> DataFrame:
+    """The fact as the feed would spell it, with natural keys and names in place of surrogate keys."""
+    described = ("customer_id", "customer_segment", "product_card_id", "category_name", "shipping_mode_name")
+    return lines_with(star, "order_day", *described, "origin_city", "market", how="left").selectExpr(
+        *schemas.LINE_IDS, "order_day", *described, "origin_city AS order_city", "market", "delivery_status", "sales"
+    )
+
+
 def merge_batch(batch: DataFrame, draft: Draft) -> None:
     """Work one batch of typed order lines into the dimensions, then into the fact."""
     lines = materialize(batch)
