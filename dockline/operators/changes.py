@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from dockline import schemas
 from dockline.functions.expressions import listed, named
 from dockline.operators import dimensions, facts
-from dockline.operators.joins import Lookup, look_up, union_all
+from dockline.operators.joins import Lookup, look_up, rows_named_by, union_all
 from dockline.operators.kpis import MONTH, demand_of
 from dockline.operators.ordering import first_per_key, last_per_key
 from dockline.operators.star import Star
@@ -42,7 +42,8 @@ def line_changes(lines: DataFrame, star: Star) -> DataFrame:
     """
     latest = last_per_key(facts.fact_versions(lines, star), ["order_item_id"], "feed_pos")
     kept = {name: f"if(stored IS NULL, {name}, stored.{name})" for name in ("order_id", *schemas.FOREIGN_KEYS)}
-    return _differences(latest, star["fact_orders"], "order_item_id", schemas.LINE_ATTRIBUTES).select(
+    stored = rows_named_by(star["fact_orders"], lines, "order_item_id")
+    return _differences(latest, stored, "order_item_id", schemas.LINE_ATTRIBUTES).select(
         "order_item_id", *named(**kept), *schemas.LINE_ATTRIBUTES, "action"
     )
 

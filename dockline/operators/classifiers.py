@@ -35,7 +35,7 @@ class Boosting:
     learning_rate: float = 0.08
     max_depth: int = 7
     min_leaf_rows: int = 20
-    max_bins: int = 255
+    max_bins: int = 32
     min_gain: float = 1e-7
 
 
@@ -58,7 +58,8 @@ class Examples:
 
 def prepare(training: DataFrame, features: Sequence[str] = FEATURES) -> Examples:
     """Learn scales, levels and class weights from the ``training`` rows alone, and apply them."""
-    rows, late, validation = training.selectExpr("count(*)", "count_if(is_late = 1)", f"count_if({IS_VALIDATION})").first()
+    counts = training.selectExpr("count(*)", "count_if(is_late = 1)", f"count_if({IS_VALIDATION})")
+    rows, late, validation = counts.first()
     if late in (0, rows):
         raise MissingClassError(f"Training needs late and not-late lines, but {late} of {rows} rows are late.")
     cores = training.sparkSession.sparkContext.defaultParallelism

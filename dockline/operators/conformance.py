@@ -39,11 +39,8 @@ def conform(records: DataFrame, null_markers: Sequence[str] = csv_text.NULL_MARK
         .select("*", *named(numbers=numbers))
         .select("*", *named(**values, first_misspelt=csv_text.first_non_numeral("numbers")))
     )
-    rules = _rules()
-    first_broken = " ".join(f"WHEN {condition} THEN {index}" for index, (_, _, condition) in enumerate(rules))
-    verdicts = listed(f"named_struct('reason', '{reason}', 'column_name', nullif('{name}', ''))" for reason, name, _ in rules)
     identity = [name for name in records.columns if name not in ("raw_record", "layout")]
-    return _with_fields_of(typed, f"get(array({verdicts}), CASE {first_broken} END)").selectExpr(
+    return _with_fields_of(typed, _verdict()).selectExpr(
         *identity, *values, "reason", "column_name", "if(reason IS NULL, NULL, raw_record) AS raw_record"
     )
 
@@ -119,17 +116,19 @@ def _typed(column: schemas.LineColumn) -> str:
     return f"try_cast({text} AS {column.type})"
 
 
-def _rules() -> list[tuple[str, str, str]]:
-    """Reason, column and failing condition, in the order in which they are tried."""
-    texts = [column for column in sorted(schemas.STORED_COLUMNS) if column.width]
-    return [
-        ("missing_header", "", "NOT is_loadable"),
-        ("malformed", "", "NOT is_well_formed"),
+def _verdict() -> str:
+    """A struct with the reason and column of the first rule that a record breaks; null if it breaks none."""
+    rules = [("missing_header", None, "NOT is_loadable"), ("malformed", None, "NOT is_well_formed")]
+    for index, name in enumerate(_NUMBERS):
         # The cast checks a number's range but forgives padding and exponents, so spelling counts too.
-        *(
-            ("bad_number", name, f"({name} IS NULL AND get(numbers, {index}) IS NOT NULL) OR first_misspelt = {index}")
-            for index, name in enumerate(_NUMBERS)
-        ),
-        *(("too_long", column.name, f"length({column.name}) > {column.width}") for column in texts),
-        *(("missing_id", name, f"{name} IS NULL") for name in sorted(schemas.LINE_IDS)),
-    ]
+        failed_cast = f"{name} IS NULL AND get(numbers, {index}) IS NOT NULL"
+        rules.append(("bad_number", name, f"{failed_cast} OR first_misspelt = {index}"))
+    rules += [("too_long", name, f"length({name}) > {width}") for name, width in sorted(schemas.WIDTHS.items())]
+    rules += [("missing_id", name, f"{name} IS NULL") for name in sorted(schemas.LINE_IDS)]
+
+    first_broken = " ".join(f"WHEN {condition} THEN {index}" for index, (_, _, condition) in enumerate(rules))
+    verdicts = listed(
+        f"named_struct('reason', '{reason}', 'column_name', {quoted(name) if name else 'NULL'})"
+        for reason, name, _ in rules
+    )
+    return f"get(array({verdicts}), CASE {first_broken} END)"

@@ -134,7 +134,8 @@ class Dimension:
 
     def additions(self, lines: DataFrame, stored: DataFrame) -> DataFrame:
         """The rows to append to the ``stored`` table so that it covers ``lines``."""
-        unknown = join_on(self.members(lines), stored.select(*self.natural_key), self.natural_key, "left_anti", True)
+        known = stored.select(*self.natural_key)
+        unknown = join_on(self.members(lines), known, self.natural_key, "left_anti", nulls_match=True)
         return self.keyed(unknown, stored).select(*schemas.TABLES[self.table])
 
     def keyed(self, members: DataFrame, stored: DataFrame | None = None) -> DataFrame:

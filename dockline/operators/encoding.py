@@ -56,7 +56,8 @@ def scaled(rows: DataFrame, scales: dict[str, Scale]) -> DataFrame:
 
 def learn_levels(rows: DataFrame, features: Sequence[str] = CATEGORICAL) -> DataFrame:
     """Each ``value`` that a categorical ``feature`` takes in ``rows``, with the rows that have it as ``support``."""
-    return rows.unpivot([], list(features), "feature", "value").groupBy("feature", "value").agg(*named(support="count(*)"))
+    values = rows.unpivot([], list(features), "feature", "value")
+    return values.groupBy("feature", "value").agg(*named(support="count(*)"))
 
 
 @dataclass(frozen=True)
@@ -75,15 +76,16 @@ class Encoder:
     def pipeline(self) -> PipelineModel:
         """MLlib stages that add the column ``VECTOR``. An unseen level sets no indicator."""
         categorical = dict.fromkeys(level.partition("=")[0] for level in self.levels)
-        numbers = listed(f"{scale.applied_to(name)} AS {name}_scaled" for name, scale in self.scales.items())
+        numbers = {f"{name}_scaled": scale.applied_to(name) for name, scale in self.scales.items()}
         own_levels = listed(f"concat('{name}=', {name})" for name in categorical)
+        added = listed([*(f"{value} AS {name}" for name, value in numbers.items()), f"array({own_levels}) AS levels"])
         # Counting a row's levels against all known ones encodes every feature in one step, three
         # times as fast as an indexer and a one-hot encoder for each.
         return PipelineModel(
             [
-                SQLTransformer(statement=f"SELECT *, {numbers}, array({own_levels}) AS levels FROM __THIS__"),
+                SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__"),
                 CountVectorizerModel.from_vocabulary(list(self.levels), inputCol="levels", outputCol="indicators"),
-                VectorAssembler(inputCols=[*(f"{name}_scaled" for name in self.scales), "indicators"], outputCol=VECTOR),
+                VectorAssembler(inputCols=[*numbers, "indicators"], outputCol=VECTOR),
             ]
         )
 
@@ -103,7 +105,8 @@ def indicator_slots(rows: DataFrame, row_id: str, levels: DataFrame) -> DataFram
 
     ``slot`` is null for a value that is not among the ``levels`` learnt in training.
     """
-    slots = materialize(ranked(levels, ["value"], within=["feature"]).selectExpr("feature", "value", "position - 1 AS slot"))
+    in_order = ranked(levels, ["value"], within=["feature"])
+    slots = materialize(in_order.selectExpr("feature", "value", "position - 1 AS slot"))
     widths = dict(slots.groupBy("feature").count().collect())
     entries = listed(f"'{name}', {name}, {widths.get(name, 0)}" for name in CATEGORICAL)
     values = fill_unknown(rows).selectExpr(row_id, f"stack({len(CATEGORICAL)}, {entries}) AS (feature, value, width)")
@@ -113,7 +116,8 @@ def indicator_slots(rows: DataFrame, row_id: str, levels: DataFrame) -> DataFram
 def vector_slots(rows: DataFrame, encoder: Encoder) -> DataFrame:
     """Each line's vector spelt out: a row for every numeric slot and every indicator that is 1."""
     if not encoder.levels:
-        return rows.sparkSession.createDataFrame([], "order_item_id long, slot int, slot_name string, value double, vector_size int")
+        schema = "order_item_id bigint, slot int, slot_name string, value double, vector_size int"
+        return rows.sparkSession.createDataFrame([], schema)
     return (
         encoder.pipeline.transform(rows)
         .select("order_item_id", F.posexplode(vector_to_array(VECTOR)).alias("slot", "value"))

@@ -8,28 +8,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockline.functions.arithmetic import share_or_zero
 from dockline.functions.expressions import listed, named
 from dockline.functions.risk import DEFAULT_CUTOFF
-from dockline.operators.joins import Lookup, look_up
 from dockline.operators.ordering import ranked
-from dockline.session import materialize
+from dockline.operators.roc import roc_auc
 
 # A classifier's own verdict: the likelier class, so exactly one half is not late.
 PREDICTS_LATE = f"(p_late > {DEFAULT_CUTOFF}D)"
 
-PRECISION = share_or_zero("tp", "tp + fp")
-RECALL = share_or_zero("tp", "tp + fn")
-F1 = share_or_zero("2 * tp", "2 * tp + fp + fn")
 
-_CLASS_COUNTS = {"late_lines": "count_if(is_late = 1)", "other_lines": "count_if(is_late = 0)"}
-_AUC = "try_divide(wins, double(late_lines) * other_lines)"
-# On a log scale, a band this narrow holds about two million doubles, wherever in [0, 1] it lies.
-_SCORE_BAND = f"floor(nvl(ln(band), -1000) * {2**32})"
-_BITS_PER_MERGE = 21
+def _quality(hits: str, false_alarms: str, misses: str) -> tuple[str, str, str]:
+    """One class's precision, recall and F1, each 0 when its divisor is."""
+    return (
+        share_or_zero(hits, f"{hits} + {false_alarms}"),
+        share_or_zero(hits, f"{hits} + {misses}"),
+        share_or_zero(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
+    )
+
+
+PRECISION, RECALL, F1 = _quality(hits="tp", false_alarms="fp", misses="fn")
 
 
 def confusion_counts(predicts_late: str = PREDICTS_LATE) -> dict[str, str]:
@@ -49,81 +50,21 @@ def confusion_matrix(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def classification_report(confusion: DataFrame, by: Sequence[str]) -> DataFrame:
     """From confusion counts: precision, recall, F1 and support per class, and three overall rows."""
-    late = (PRECISION, RECALL, F1)
-    on_time = (share_or_zero("tn", "tn + fn"), share_or_zero("tn", "tn + fp"), share_or_zero("2 * tn", "2 * tn + fp + fn"))
     late_lines, on_time_lines, lines = "(tp + fn)", "(tn + fp)", "(tp + fn + tn + fp)"
+    late, on_time = (PRECISION, RECALL, F1), _quality(hits="tn", false_alarms="fn", misses="fp")
+    macro = [f"({one} + {other}) / 2" for one, other in zip(late, on_time)]
+    weighted = [f"({one} * {late_lines} + {other} * {on_time_lines}) / {lines}" for one, other in zip(late, on_time)]
     rows = [
         ("'on-time'", *on_time, on_time_lines),
         ("'late'", *late, late_lines),
-        ("'accuracy'", *[share_or_zero("tp + tn", lines)] * 3, lines),
-        ("'macro avg'", *(f"({one} + {other}) / 2" for one, other in zip(late, on_time)), lines),
-        (
-            "'weighted avg'",
-            *(share_or_zero(f"{one} * {late_lines} + {other} * {on_time_lines}", lines) for one, other in zip(late, on_time)),
-            lines,
-        ),
+        ("'accuracy'", *[f"(tp + tn) / {lines}"] * 3, lines),
+        ("'macro avg'", *macro, lines),
+        ("'weighted avg'", *weighted, lines),
     ]
     cells = listed(cell for row in rows for cell in row)
     return confusion.selectExpr(*by, f"stack({len(rows)}, {cells}) AS (label, precision, recall, f1, support)")
 
 
-def roc_auc(scored: DataFrame, by: Sequence[str], **totals: str) -> DataFrame:
-    """The exact area under the ROC curve, ties counting half; null if a class is empty.
-
-    The area counts the pairs that a late line wins against a not-late one. Equal scores are
-    tallied first; then neighbouring tallies merge into ever wider bands, each merge adding the
-    pairs that span its parts. However the scores crowd together, no merge sorts more than about
-    two million rows. ``totals`` are sums or counts to compute in the same pass.
-    """
-    tallies = _tallies(scored, by, "p_late", totals)
-    tallies = _merge(tallies, by, totals, _SCORE_BAND)
-    tallies = _merge(tallies, by, totals, f"shiftright(band, {_BITS_PER_MERGE})")
-    return _merge(tallies, by, totals).select(*by, *_CLASS_COUNTS, *named(roc_auc=_AUC), *totals)
-
-
-def approx_roc_auc(scored: DataFrame, by: Sequence[str], tolerance: float = 0.005, bins: int = 2**16) -> DataFrame:
-    """The area under the ROC curve to within ``tolerance``, from one histogram per group.
-
-    Different scores in one bin count as ties, which bounds the error. A group whose scores crowd
-    into too few bins for that bound is computed exactly instead.
-    """
-    pairs = "double({late_lines}) * {other_lines}".format(**_CLASS_COUNTS)
-    totals = {"unsure_pairs": f"if(min(p_late) < max(p_late), {pairs}, 0)"}
-    estimates = materialize(
-        _merge(_tallies(scored, by, f"floor(p_late * {bins})", totals), by, totals).select(
-            *by,
-            *_CLASS_COUNTS,
-            *named(approx_auc=_AUC, is_coarse=f"unsure_pairs / 2 > {tolerance}D * late_lines * other_lines"),
-        )
-    )
-    close_enough, coarse = estimates.where("NOT is_coarse").drop("is_coarse"), estimates.where("is_coarse").select(*by)
-    if coarse.isEmpty():
-        return close_enough
-    crowded = look_up(scored, [Lookup(coarse, by, "inner", nulls_match=True)], row_id=listed(scored.columns))
-    return close_enough.unionByName(roc_auc(crowded, by).withColumnRenamed("roc_auc", "approx_auc"))
-
-
-def _tallies(scored: DataFrame, by: Sequence[str], band: str, totals: dict[str, str]) -> DataFrame:
-    """Class counts per ``band`` of scores, inside which all pairs count as ties."""
-    counts = scored.groupBy(*by, *named(band=band)).agg(*named(**_CLASS_COUNTS, **totals))
-    return counts.select("*", *named(wins="double(late_lines) * other_lines / 2"))
-
-
-def _merge(tallies: DataFrame, by: Sequence[str], totals: dict[str, str], wider_band: str | None = None) -> DataFrame:
-    """Combine the tallies within each ``wider_band``, or all of them."""
-    group = [*by, "wider"] if wider_band else list(by)
-    if wider_band:
-        tallies = tallies.select("*", *named(wider=wider_band))
-    below = F.sum("other_lines").over(Window.partitionBy(*group).orderBy("band").rowsBetween(Window.unboundedPreceding, -1))
-    sums = {name: f"sum({name})" for name in (*_CLASS_COUNTS, *totals)}
-    return (
-        tallies.select("*", below.alias("other_below"))
-        .groupBy(group)
-        .agg(*named(**sums, wins="sum(wins + double(late_lines) * nvl(other_below, 0))"))
-        .withColumnRenamed("wider", "band")
-    )
-
-
 def scorecard(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Lines, AUC, F1 and the confusion counts at the default cutoff, in one pass."""
     counts = confusion_counts()

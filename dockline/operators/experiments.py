@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from dockline.functions import risk
 from dockline.functions.expressions import named
 from dockline.operators.classifiers import fit_logistic, prepare, with_probability
-from dockline.operators.evaluation import confusion_counts, roc_auc
+from dockline.operators.evaluation import confusion_counts
 from dockline.operators.features import FEATURES
 from dockline.operators.holdout import choose_holdout
 from dockline.operators.joins import union_all
+from dockline.operators.roc import roc_auc
 from dockline.session import concurrently
 
 ENGINEERED = ("is_international", "order_quarter", "order_item_discount")
@@ -62,8 +63,9 @@ def backtest(
         scores = _fit_and_score(usable.where(f"order_year < {year}"), usable.where(f"order_year = {year}"), FEATURES)
         return scores.select("*", *named(test_year=str(year)))
 
-    no_scores = usable.where("false").selectExpr("is_late", "0D AS p_late", "0L AS train_rows", "order_year AS test_year")
-    scores = union_all([no_scores, *concurrently(usable.sparkSession, future_scores, test_years).values()])
+    spark = usable.sparkSession
+    no_scores = spark.createDataFrame([], "test_year int, train_rows bigint, is_late int, p_late double").limit(0)
+    scores = union_all([no_scores, *concurrently(spark, future_scores, test_years).values()])
     return roc_auc(scores, ["test_year", "train_rows"], **confusion_counts(risk.reaches(cutoff))).select(
         "test_year",
         "train_rows",

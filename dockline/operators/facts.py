@@ -39,7 +39,8 @@ def with_surrogate_keys(lines: DataFrame, star: Star) -> DataFrame:
             .toDF(*columns, key)
         )
         lookups.append(Lookup(keys, columns, nulls_match=dimension is GEOGRAPHY))
-    return look_up(lines, lookups, row_id="feed_pos")
+    # Places first: trading their seven texts for two keys narrows the lines before any shuffle.
+    return look_up(lines, lookups[::-1], row_id="feed_pos")
 
 
 def key_resolution(lines: DataFrame, star: Star) -> DataFrame:

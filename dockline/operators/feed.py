@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockline import schemas
 from dockline.functions.dates import day_key, parse_timestamp
 from dockline.functions.expressions import listed, named
-from dockline.operators.joins import union_all
+from dockline.operators.joins import side_by_side, union_all
 from dockline.operators.ordering import top_per_group
 from dockline.session import materialize
 
@@ -36,14 +36,11 @@ def parsed_dates(feed: DataFrame) -> DataFrame:
 def constraint_check(feed: DataFrame) -> DataFrame:
     """Per warehouse rule and column: how many feed rows break it, and the first that does."""
     required = (*schemas.LINE_IDS, "customer_id", "product_card_id")
+    unreadable = {name: f"{name} IS NOT NULL AND {parse_timestamp(name)} IS NULL" for name in schemas.LINE_DATES}
     rules = [
         *(("not_null", name, f"{name} IS NULL") for name in required),
-        *(("date", name, f"{name} IS NOT NULL AND {parse_timestamp(name)} IS NULL") for name in schemas.LINE_DATES),
-        *(
-            ("width", column.name, f"length({column.name}) > {column.width}")
-            for column in schemas.STORED_COLUMNS
-            if column.width
-        ),
+        *(("date", name, condition) for name, condition in unreadable.items()),
+        *(("width", name, f"length({name}) > {width}") for name, width in schemas.WIDTHS.items()),
     ]
     broken = feed.select(
         named(**{f"{rule}_{name}": f"if({condition}, feed_pos, NULL)" for rule, name, condition in rules})
@@ -62,12 +59,12 @@ def _repeated_ids(feed: DataFrame) -> DataFrame:
     repeats = top_per_group(ids, ["order_item_id"], ["feed_pos"], 2).agg(
         *named(distinct_ids="count_if(position = 1)", first_repeat="min(feed_pos) FILTER (WHERE position = 2)")
     )
-    return union_all([ids.agg(*named(all_ids="count(*)")), repeats]).agg(
-        *named(
+    return side_by_side([ids.agg(*named(all_ids="count(*)")), repeats]).select(
+        named(
             rule="'unique'",
             column_name="'order_item_id'",
-            violations="max(all_ids) - max(distinct_ids)",
-            first_feed_pos="max(first_repeat)",
+            violations="all_ids - distinct_ids",
+            first_feed_pos="first_repeat",
         )
     )
 
@@ -111,9 +108,8 @@ def attribute_conflicts(feed: DataFrame) -> DataFrame:
         ]
     )
     subject = ["dimension", "natural_id", "attribute"]
-    distinct = materialize(
-        values.groupBy(*subject, "value").agg(*named(row_count="sum(row_count)", feed_pos="min(feed_pos)")).drop("value")
-    )
+    per_value = values.groupBy(*subject, "value").agg(*named(row_count="sum(row_count)", feed_pos="min(feed_pos)"))
+    distinct = materialize(per_value.drop("value"))
     varying = (
         distinct.groupBy(subject)
         .agg(*named(value_count="count(*)", all_rows="sum(row_count)"))

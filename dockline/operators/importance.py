@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from dockline.functions.expressions import listed, named, quoted
 from dockline.operators.classifiers import with_probability
-from dockline.operators.evaluation import roc_auc
 from dockline.operators.features import FEATURES
 from dockline.operators.holdout import SEED
 from dockline.operators.ordering import numbered, ranked
+from dockline.operators.roc import roc_auc
 
 
 def permutation_importance(
@@ -54,7 +54,8 @@ def shuffled_variants(test: DataFrame, repeats: int, seed: int) -> DataFrame:
     tasks = int(test.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = donors.repartition(tasks, "seat").join(seated, "seat")
     features = listed(map(quoted, FEATURES))
-    return pairs.select("*", *named(feature=f"explode(if(repeat = 0, array(NULL, {features}), array({features})))")).select(
+    each_feature = f"explode(if(repeat = 0, array(NULL, {features}), array({features})))"
+    return pairs.select("*", *named(feature=each_feature)).select(
         "feature",
         "repeat",
         "order_item_id",

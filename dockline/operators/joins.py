@@ -35,18 +35,18 @@ class Lookup:
 
 
 def look_up(rows: DataFrame, lookups: Sequence[Lookup], row_id: str) -> DataFrame:
-    """Add the other columns of each lookup table to ``rows``.
+    """Add the other columns of each lookup table to ``rows``, in the order given.
 
     A table within the session's broadcast limit is broadcast. A larger one is joined by shuffle,
     with the rows of each hot key spread over the partitions by ``row_id``.
     """
     large = [lookup for lookup in lookups if not fits_broadcast(lookup.table)]
-    # Shuffle first, while the rows are still narrow.
-    for lookup, slices in zip(large, _slices_of_hot_keys(rows, large)):
-        rows = _salted_join(rows, lookup, slices, row_id)
+    slices = dict(zip(large, _slices_of_hot_keys(rows, large)))
     for lookup in lookups:
-        if lookup not in large:
-            rows = join_on(rows, F.broadcast(lookup.table), lookup.on, lookup.how, lookup.nulls_match)
+        if lookup in slices:
+            rows = _salted_join(rows, lookup, slices[lookup], row_id)
+        else:
+            rows = join_on(rows, F.broadcast(lookup.table), lookup.on, lookup.how, nulls_match=lookup.nulls_match)
     return rows
 
 
@@ -56,9 +56,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def join_on(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool = False
-) -> DataFrame:
+def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, nulls_match: bool = False) -> DataFrame:
     """An equi-join on columns of the same name that keeps the left side's copy of them."""
     theirs = {name: f"_right_{name}" for name in on}
     equals = "<=>" if nulls_match else "="
@@ -66,6 +64,16 @@ def join_on(
     return left.join(right.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
 
 
+def rows_named_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large stored ``table`` whose integer ``key`` occurs in a ``batch``.
+
+    The batch's key range goes to the scan, which skips files outside it, and a small batch's keys
+    are sent to the table rather than the table being shuffled.
+    """
+    lowest, highest = batch.selectExpr(f"min({key})", f"max({key})").first()
+    return table.where(F.col(key).between(lowest, highest)).join(batch.select(key).distinct(), key, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name and null where a frame lacks one."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
@@ -91,10 +99,10 @@ def _slices_of_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict
 def _salted_join(rows: DataFrame, lookup: Lookup, slices: dict[int, int], row_id: str) -> DataFrame:
     """Deal a hot key's rows out to its slices, and give every slice a copy of the key's table row."""
     if not slices:
-        return join_on(rows, lookup.table, lookup.on, lookup.how, lookup.nulls_match)
+        return join_on(rows, lookup.table, lookup.on, lookup.how, nulls_match=lookup.nulls_match)
     hot_keys = listed(f"{key}L" for key in slices)
     by_key = f"map_from_arrays(array({hot_keys}), array({listed(slices.values())}))"
     own_slices = f"if({lookup.key_hash} IN ({hot_keys}), {by_key}[{lookup.key_hash}], 1)"
     salted = rows.select("*", *named(_salt=f"pmod(hash({row_id}), {own_slices})"))
     repeated = lookup.table.select("*", *named(_salt=f"explode(sequence(0, {own_slices} - 1))"))
-    return join_on(salted, repeated, [*lookup.on, "_salt"], lookup.how, lookup.nulls_match).drop("_salt")
+    return join_on(salted, repeated, [*lookup.on, "_salt"], lookup.how, nulls_match=lookup.nulls_match).drop("_salt")

@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockline import schemas
 from dockline.functions.delivery import flag
 from dockline.functions.expressions import named, quoted
 from dockline.operators.features import FEATURES
 from dockline.operators.joins import Lookup, look_up
-from dockline.operators.value_lists import DOMAINS
+from dockline.operators.value_lists import DOMAINS, Domain
 from dockline.session import materialize
 
 
@@ -49,6 +50,11 @@ class Choices:
         lists = materialize(value_lists)
         return cls(lists, dict(lists.where("position = 1").select("domain", "value").collect()))
 
+    def lookup(self, domain: Domain) -> Lookup:
+        """Finds where a scenario's value stands in one list, as ``place_in_<list>``."""
+        entries = self.lists.where(f"domain = '{domain.name}'").select("value", "position")
+        return Lookup(entries.toDF(domain.feature, f"place_in_{domain.name}"), [domain.feature])
+
 
 def complete(scenarios: DataFrame, choices: Choices) -> DataFrame:
     """Each scenario with all fifteen features and ``is_valid``.
@@ -56,26 +62,27 @@ def complete(scenarios: DataFrame, choices: Choices) -> DataFrame:
     Null inputs take their defaults. A scenario is valid if its numbers are within bounds and its
     texts are listed; only then does it get its quarter and discount amount.
     """
-    types = schemas.TABLES["order_scenarios"]
-    defaults = {name: f"CAST({bounds.default} AS {types[name]})" for name, bounds in NUMERIC_INPUTS.items()}
-    checks = [f"{name} BETWEEN {bounds.lowest} AND {bounds.highest}" for name, bounds in NUMERIC_INPUTS.items()]
-    lookups = []
-    for domain in DOMAINS:
-        first = choices.defaults.get(domain.name)
-        defaults[domain.feature] = "NULL" if first is None else quoted(first)
-        entries = choices.lists.where(f"domain = '{domain.name}'")
-        lookups.append(Lookup(entries.select(named(**{domain.feature: "value", domain.name: "position"})), [domain.feature]))
-        checks.append(f"{domain.name} IS NOT NULL")
-
-    inputs = {name: f"coalesce({name}, {default})" for name, default in defaults.items()}
-    filled = scenarios.select("scenario_id", "submitted_at", *named(**inputs, is_international=flag("is_international")))
+    in_bounds = [f"{name} BETWEEN {bounds.lowest} AND {bounds.highest}" for name, bounds in NUMERIC_INPUTS.items()]
+    is_listed = [f"place_in_{domain.name} IS NOT NULL" for domain in DOMAINS]
+    discount = "try_cast(bround(sales * order_item_discount_rate, 2) AS decimal(10,2))"
     derived = named(
         order_quarter="if(is_valid, smallint((order_month + 2) div 3), NULL)",
-        order_item_discount="if(is_valid, try_cast(bround(sales * order_item_discount_rate, 2) AS decimal(10,2)), NULL)",
+        order_item_discount=f"if(is_valid, {discount}, NULL)",
     )
     return (
-        look_up(filled, lookups, row_id="scenario_id")
-        .select("*", *named(is_valid=" AND ".join(checks)))
+        look_up(_with_defaults(scenarios, choices), [choices.lookup(domain) for domain in DOMAINS], "scenario_id")
+        .select("*", *named(is_valid=" AND ".join(in_bounds + is_listed)))
         .select("*", *derived)
         .select("scenario_id", "submitted_at", *FEATURES, "is_valid")
     )
+
+
+def _with_defaults(scenarios: DataFrame, choices: Choices) -> DataFrame:
+    types = schemas.TABLES["order_scenarios"]
+    inputs = {"is_international": flag("is_international")}
+    for name, bounds in NUMERIC_INPUTS.items():
+        inputs[name] = f"coalesce({name}, CAST({bounds.default} AS {types[name]}))"
+    for domain in DOMAINS:
+        if domain.name in choices.defaults:
+            inputs[domain.feature] = f"coalesce({domain.feature}, {quoted(choices.defaults[domain.name])})"
+    return scenarios.withColumns({name: F.expr(value) for name, value in inputs.items()})

@@ -247,7 +247,8 @@ def open_lines(star: Star) -> DataFrame:
     return (
         levels.where("open_lines > 0")
         .select("*", *named(elapsed="explode(sequence(0, datediff(next_change, day) - 1))"))
-        .select(*named(full_date="date_add(day, elapsed)"), "shipping_mode_name", "open_lines", "overdue_lines", "open_sales")
+        .select("*", *named(full_date="date_add(day, elapsed)"))
+        .select("full_date", "shipping_mode_name", "open_lines", "overdue_lines", "open_sales")
         .join(star["dim_date"], "full_date", "left_semi")
     )
 

@@ -14,7 +14,15 @@ Star = Mapping[str, DataFrame]
 """The warehouse tables by name."""
 
 # Per foreign key: the attributes that a line can reach through it, and their dimension columns.
+# The dimensions that can outgrow a broadcast come first, so that they meet the lines at their narrowest.
 ATTRIBUTES = {
+    "customer_key": {"customer_id": "customer_id", "customer_segment": "customer_segment"},
+    "product_key": {
+        "product_card_id": "product_card_id",
+        "product_name": "product_name",
+        "category_name": "category_name",
+        "department_name": "department_name",
+    },
     "order_date_key": {
         "order_day": "full_date",
         "year": "year",
@@ -24,13 +32,6 @@ ATTRIBUTES = {
         "day_of_week": "day_of_week",
     },
     "shipping_date_key": {"shipping_day": "full_date"},
-    "customer_key": {"customer_id": "customer_id", "customer_segment": "customer_segment"},
-    "product_key": {
-        "product_card_id": "product_card_id",
-        "product_name": "product_name",
-        "category_name": "category_name",
-        "department_name": "department_name",
-    },
     "order_geography_key": {
         "origin_city": "city",
         "origin_country": "country",
@@ -44,7 +45,6 @@ ATTRIBUTES = {
     },
     "shipping_mode_key": {"shipping_mode_name": "shipping_mode_name"},
 }
-_FOREIGN_KEY_OF = {name: key for key, attributes in ATTRIBUTES.items() for name in attributes}
 
 
 def with_attributes(
@@ -55,15 +55,14 @@ def with_attributes(
     With ``how="inner"`` a row drops out if one of those dimensions has no row for it; with
     ``how="left"`` it stays and gets nulls.
     """
-    wanted: dict[str, dict[str, str]] = {}
-    for name in attributes:
-        key = _FOREIGN_KEY_OF[name]
-        wanted.setdefault(key, {})[name] = ATTRIBUTES[key][name]
+    if unknown := set(attributes).difference(*ATTRIBUTES.values()):
+        raise ValueError(f"No dimension offers {sorted(unknown)}.")
     lookups = []
-    for key, columns in wanted.items():
-        table = schemas.FOREIGN_KEYS[key]
-        side = star[table].select(named(**{key: schemas.primary_key(table)}, **columns))
-        lookups.append(Lookup(side, [key], how))
+    for key, offered in ATTRIBUTES.items():
+        if wanted := {name: column for name, column in offered.items() if name in attributes}:
+            table = schemas.FOREIGN_KEYS[key]
+            dimension = star[table].select(named(**{key: schemas.primary_key(table)}, **wanted))
+            lookups.append(Lookup(dimension, [key], how))
     return look_up(rows, lookups, row_id)
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import SparkSession
 from dockline.functions.risk import DEFAULT_COSTS, ErrorCosts
 from dockline.operators import cutoffs
 from dockline.operators.classifiers import with_probability
-from dockline.operators.features import usable_lines
 from dockline.operators.importance import permutation_importance
 from dockline.plans.training import load_model
-from dockline.session import checkpointed, concurrently, materialize
+from dockline.session import checkpointed, concurrently
 from dockline.sources.releases import Release, current_release
 from dockline.sources.warehouse import open_warehouse
 
@@ -25,7 +24,7 @@ def analyse_model(
 ) -> Release:
     """Publish the cost of every cutoff, the cheapest one, and the features that matter most."""
     model = load_model(spark, model_dir)
-    test = materialize(model.holdout.test(usable_lines(open_warehouse(spark, warehouse_dir))))
+    test = model.test_rows(open_warehouse(spark, warehouse_dir))
     swept = checkpointed(cutoffs.sweep(with_probability(test, model.pipeline), [], costs=costs))
     tables = {
         IMPORTANCE: permutation_importance(test, model.pipeline),

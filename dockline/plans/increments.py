@@ -61,7 +61,7 @@ def start_demand_snapshot(spark: SparkSession, warehouse_dir: str, demand_dir: s
     star = open_warehouse(spark, warehouse_dir)
     draft = current_release(spark, demand_dir).draft(keep=False)
     draft.write(DEMAND.name, DEMAND.query(star).selectExpr("*", "0L AS added_lines"), files_by=_MONTH)
-    draft.link(COUNTED_LINES, star.release.paths("fact_orders"), "order_item_id bigint")
+    draft.link(COUNTED_LINES, star.release.paths("fact_orders"), schema="order_item_id bigint")
     return draft.publish()
 
 
@@ -75,7 +75,7 @@ def add_demand(feed: DataFrame, warehouse_dir: str, demand_dir: str) -> Release:
     new_lines = materialize(changes.uncounted_lines(feed_lines(feed), draft.read(COUNTED_LINES)))
     categories = changes.product_categories(feed, open_warehouse(spark, warehouse_dir)["dim_product"])
     added = checkpointed(changes.added_demand(new_lines, categories))
-    draft.upsert(DEMAND.name, checkpointed(changes.revised_months(draft.read(DEMAND.name), added)), _MONTH)
+    draft.upsert(DEMAND.name, changes.revised_months(draft.read(DEMAND.name), added), _MONTH)
     draft.append(COUNTED_LINES, new_lines.select("order_item_id"))
     return draft.publish()
 

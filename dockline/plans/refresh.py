@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,13 @@ from dockline.functions.expressions import named
 from dockline.operators import features, kpis
 from dockline.operators.classifiers import DEFAULT_BOOSTING, Boosting
 from dockline.operators.joins import side_by_side
-from dockline.plans import analysis, load, reporting, training
+from dockline.plans.analysis import CHEAPEST, analyse_model
+from dockline.plans.load import load_warehouse
+from dockline.plans.reporting import export_snapshot, publish_views
+from dockline.plans.training import METRICS, train_models
 from dockline.sources.extracts import extracts_fingerprint
 from dockline.sources.releases import Release, current_release
-from dockline.sources.warehouse import Warehouse, open_warehouse
+from dockline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,60 +40,46 @@ class Refresh:
 
     def summary(self) -> DataFrame:
         """One row: the snapshot's headline KPIs, the size of the training set, and the chosen model."""
+        sizes = named(training_rows="count(*)", international_rows="count_if(is_international = 1)")
+        no_model = named(
+            best_model="CAST(NULL AS string)",
+            roc_auc="CAST(NULL AS double)",
+            cheapest_threshold="CAST(NULL AS decimal(3,2))",
+        )
         usable = features.usable_lines(self.warehouse, features.NUMERIC)
-        parts = [
-            self.snapshot.read(kpis.SUMMARY.name),
-            usable.agg(
-                *named(
-                    training_rows="count(*)",
-                    international_rows="count_if(is_international = 1)",
-                    best_model="string(NULL)",
-                    roc_auc="double(NULL)",
-                    cheapest_threshold="CAST(NULL AS decimal(3,2))",
-                )
-            ),
-        ]
+        parts = [self.snapshot.read(kpis.SUMMARY.name), usable.agg(*sizes, *no_model)]
         if self.model and self.analysis:
-            parts.append(self.model.read(training.METRICS).where("is_best").selectExpr("model_name AS best_model", "roc_auc"))
-            parts.append(self.analysis.read(analysis.CHEAPEST).selectExpr("threshold AS cheapest_threshold"))
+            parts.append(self.model.read(METRICS).where("is_best").selectExpr("model_name AS best_model", "roc_auc"))
+            parts.append(self.analysis.read(CHEAPEST).selectExpr("threshold AS cheapest_threshold"))
         return side_by_side(parts)
 
 
 def refresh_all(spark: SparkSession, extracts: str, output_dir: str, boosting: Boosting = DEFAULT_BOOSTING) -> Refresh:
     """Bring ``warehouse``, ``model``, ``analysis`` and ``snapshot`` under ``output_dir`` up to date."""
-    warehouse_dir, model_dir, analysis_dir, snapshot_dir = (
-        f"{output_dir}/{stage}" for stage in ("warehouse", "model", "analysis", "snapshot")
-    )
-    unless_current(
-        spark, warehouse_dir, extracts_fingerprint(spark, extracts), lambda: load.load_warehouse(spark, extracts, warehouse_dir)
-    )
-    star = open_warehouse(spark, warehouse_dir)
+    warehouse_dir, model_dir = f"{output_dir}/warehouse", f"{output_dir}/model"
+    stage = partial(run_unless_current, spark)
+
+    star = Warehouse(stage(load_warehouse, extracts, warehouse_dir, made_from=extracts_fingerprint(spark, extracts)))
     loaded = star.fingerprint()
-    reporting.publish_views(spark, warehouse_dir)
+    publish_views(spark, warehouse_dir)
 
     try:
-        model = unless_current(
-            spark, model_dir, loaded, lambda: training.train_models(spark, warehouse_dir, model_dir, boosting)
-        )
+        model = stage(partial(train_models, boosting=boosting), warehouse_dir, model_dir, made_from=loaded)
     except MissingClassError as error:
         log.warning("Going on without a model. %s", error)
-        model = analysed = None
+        model = analysis = None
     else:
-        analysed = unless_current(
-            spark, analysis_dir, model.name, lambda: analysis.analyse_model(spark, warehouse_dir, model_dir, analysis_dir)
-        )
+        analysis = stage(analyse_model, warehouse_dir, model_dir, f"{output_dir}/analysis", made_from=model.name)
 
-    snapshot = unless_current(
-        spark, snapshot_dir, loaded, lambda: reporting.export_snapshot(spark, warehouse_dir, snapshot_dir)
-    )
-    return Refresh(star, model, analysed, snapshot)
+    snapshot = stage(export_snapshot, warehouse_dir, f"{output_dir}/snapshot", made_from=loaded)
+    return Refresh(star, model, analysis, snapshot)
 
 
-def unless_current(spark: SparkSession, folder: str, made_from: str, job: Callable[[], object]) -> Release:
-    """Run the ``job`` that publishes to ``folder``, unless its last release was ``made_from`` this input."""
-    release = current_release(spark, folder)
+def run_unless_current(spark: SparkSession, job: Callable[..., object], *folders: str, made_from: str) -> Release:
+    """Run ``job(spark, *folders)``, unless the release in the last folder was ``made_from`` this input."""
+    release = current_release(spark, folders[-1])
     if release.notes.get("made_from") == made_from:
-        log.info("%s is up to date", folder)
+        log.info("%s is up to date", release.folder)
         return release
-    job()
-    return current_release(spark, folder)
+    job(spark, *folders)
+    return current_release(spark, folders[-1])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockline.functions.risk import DEFAULT_COSTS, ErrorCosts
-from dockline.operators import cutoffs, evaluation, score_log
+from dockline.operators import cutoffs, evaluation, roc, score_log
 from dockline.operators.star import with_attributes
 from dockline.plans import model_report
 from dockline.session import scratch_folder
@@ -17,12 +17,12 @@ _MODEL = ["model_name"]
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact area under the ROC curve."""
-    return evaluation.roc_auc(_scored(spark, data_dir), _MODEL)
+    return roc.roc_auc(_scored(spark, data_dir), _MODEL)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's AUC per origin market, to within 0.005."""
-    return evaluation.approx_roc_auc(_scored(spark, data_dir, "market"), [*_MODEL, "market"])
+    return roc.approx_roc_auc(_scored(spark, data_dir, "market"), [*_MODEL, "market"])
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,7 @@ def late_model_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve features whose shuffling costs the saved classifier the most test AUC."""
     model = training.load_model(spark, trained_model_folder(spark, data_dir))
-    test = materialize(model.holdout.test(usable_lines(open_warehouse(spark, data_dir))))
-    return importance.permutation_importance(test, model.pipeline)
+    return importance.permutation_importance(model.test_rows(open_warehouse(spark, data_dir)), model.pipeline)
 
 
 def scenario_risk_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

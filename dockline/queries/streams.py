@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockline.plans.reporting import DashboardSource
@@ -10,17 +12,18 @@ from dockline.queries.workspace import landed_extracts, trained_model_folder
 from dockline.session import scratch_folder
 from dockline.sources.extracts import stream_extract_lines
 from dockline.sources.releases import current_release
-from dockline.sources.tables import stream_table
+from dockline.sources.tables import read_table, stream_table
 from dockline.sources.warehouse import open_warehouse
 from dockline.streaming import ingest, running_reports, scoring, warehouse
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main columns of the staging table after every extract has landed."""
+    """The main columns of the staging table after the extracts have been taken in three batches."""
+    files_per_batch = math.ceil(read_table(spark, data_dir, "extract_files").count() / 3)
+    lines = stream_extract_lines(spark, landed_extracts(spark, data_dir), files_per_batch)
     output_dir = scratch_folder(spark)
-    ingest.stage_extracts(stream_extract_lines(spark, landed_extracts(spark, data_dir)), output_dir).awaitTermination()
-    staged = current_release(spark, output_dir).read(ingest.STAGING)
-    return staged.select(
+    ingest.stage_extracts(lines, output_dir).awaitTermination()
+    return ingest.staged_records(spark, output_dir).select(
         "file_id",
         "record_no",
         "order_item_id",

@@ -6,7 +6,7 @@ from functools import cache
 
 from pyspark.sql import SparkSession
 
-from dockline.plans.refresh import unless_current
+from dockline.plans.refresh import run_unless_current
 from dockline.plans.training import train_models
 from dockline.session import scratch_folder
 from dockline.sources.extracts import unpack_archive
@@ -36,7 +36,5 @@ def model_folder(spark: SparkSession, data_dir: str) -> str:
 
 def trained_model_folder(spark: SparkSession, data_dir: str) -> str:
     """The ``model_folder``, after training if it has no model of the warehouse as it is now."""
-    folder = model_folder(spark, data_dir)
     warehouse = open_warehouse(spark, data_dir).fingerprint()
-    unless_current(spark, folder, warehouse, lambda: train_models(spark, data_dir, folder))
-    return folder
+    return run_unless_current(spark, train_models, data_dir, model_folder(spark, data_dir), made_from=warehouse).folder

@@ -64,6 +64,7 @@ LINE_COLUMNS = (
 )
 STORED_COLUMNS = tuple(column for column in LINE_COLUMNS if column.stored)
 LINE_TYPES = {column.name: column.type for column in LINE_COLUMNS}
+WIDTHS = {column.name: column.width for column in LINE_COLUMNS if column.width}
 
 LINE_IDS = ("order_item_id", "order_id")
 LINE_DATES = ("order_date", "shipping_date")

@@ -17,13 +17,13 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockline.errors import ConcurrentPublishError, MissingInputError
+from dockline.errors import ConcurrentPublishError, DocklineError, MissingInputError
 from dockline.functions.expressions import listed, named
 from dockline.operators.joins import join_on
 from dockline.sources import files
@@ -34,6 +34,20 @@ SMALL_PART_BYTES = 64 * 1024 * 1024
 _PART = "[0-9]" * 8 + "-*"
 
 
+@dataclass(frozen=True)
+class Entry:
+    """Where one table, model or report lies. Paths inside the output folder are relative to it.
+
+    ``folders_by`` names the columns that a table is partitioned by, for readers that want only
+    some values. ``files_by`` names columns whose values never share a file, for upserts on them.
+    """
+
+    paths: Sequence[str] = ()
+    schema: str | None = None
+    folders_by: Sequence[str] = ()
+    files_by: Sequence[str] = ()
+
+
 @dataclass
 class Release:
     """The contents of an output folder at one moment. Number 0 means nothing is published yet."""
@@ -41,7 +55,7 @@ class Release:
     spark: SparkSession
     folder: str
     number: int = 0
-    entries: dict[str, dict[str, Any]] = field(default_factory=dict)
+    entries: dict[str, Entry] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
@@ -56,13 +70,14 @@ class Release:
         """The folders and files that make up ``name``."""
         if name not in self:
             raise MissingInputError(f"Nothing named {name} has been published in {self.folder}.")
-        return [
-            path if ":/" in path else f"{self.folder}/{path}" for path in self.entries[name]["paths"]
-        ]
+        return [path if ":/" in path else f"{self.folder}/{path}" for path in self.entries[name].paths]
 
     def read(self, name: str) -> DataFrame:
         """Scan the Parquet table ``name``."""
-        return self._scan(name, self.paths(name))
+        paths = self.paths(name)
+        if not self.entries[name].schema:
+            raise DocklineError(f"{name} is not a table. It lies at {listed(paths)}.")
+        return self._scan(name, paths)
 
     def draft(self, keep: bool = True) -> Draft:
         """Start the next release, from this one's contents or, without ``keep``, from nothing."""
@@ -70,24 +85,23 @@ class Release:
 
     def superseded(self) -> list[str]:
         """What earlier runs wrote here that this release doesn't use, for a retention job to remove."""
-        in_use = {"/".join(path.split("/")[:2]) for entry in self.entries.values() for path in entry["paths"]}
-        written = [path.removeprefix(f"{self.folder}/") for path in files.matching(self.spark, f"{self.folder}/*/{_PART}")]
-        earlier = [part for part in written if int(part.split("/")[1][:8]) <= self.number]
-        return [f"{self.folder}/{part}" for part in earlier if part not in in_use]
+        in_use = {"/".join(path.split("/")[:2]) for entry in self.entries.values() for path in entry.paths}
+        written = files.matching(self.spark, f"{self.folder}/*/{_PART}")
+        earlier = [path for path in written if int(path.rpartition("/")[2][:8]) <= self.number]
+        return [path for path in earlier if path.removeprefix(f"{self.folder}/") not in in_use]
 
     def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
         entry = self.entries[name]
-        reader = self.spark.read.schema(entry["schema"])
-        return reader.parquet(*paths, recursiveFileLookup=not entry.get("folders_by"))
+        return self.spark.read.schema(entry.schema).parquet(*paths, recursiveFileLookup=not entry.folders_by)
 
 
 class Draft(Release):
     """A release in the making. Its own reads see its writes; others do after ``publish``."""
 
-    def link(self, name: str, paths: Sequence[str], schema: str | None = None, **layout: Any) -> None:
-        """Let ``name`` stand for files that exist already, without copying them."""
+    def link(self, name: str, paths: Sequence[str], **details: Any) -> None:
+        """Let ``name`` stand for files that exist already. ``details`` set fields of its ``Entry``."""
         relative = [path.removeprefix(f"{self.folder}/") for path in paths]
-        self.entries[name] = {"paths": relative, "schema": schema, **layout}
+        self.entries[name] = replace(self.entries.get(name, Entry()), paths=relative, **details)
 
     def reserve(self, name: str, suffix: str = "") -> str:
         """An unused path at which the caller writes ``name``, such as a model or a JSON report."""
@@ -95,47 +109,45 @@ class Draft(Release):
         self.link(name, [path])
         return path
 
-    def write(self, name: str, rows: DataFrame, **layout: Sequence[str]) -> None:
-        """Make ``rows`` the whole table ``name``.
-
-        ``folders_by`` names columns to partition it by, for readers that want only some values.
-        ``files_by`` names columns whose values never share a file, for upserts on those columns.
-        """
-        self._write_beside([], name, rows, **layout)
+    def write(self, name: str, rows: DataFrame, folders_by: Sequence[str] = (), files_by: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole table ``name``, laid out as ``Entry`` describes."""
+        schema = listed(f"`{column}` {kind}" for column, kind in rows.dtypes)
+        self.entries[name] = Entry([], schema, list(folders_by), list(files_by))
+        self._add_part(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table ``name``, creating it if need be. Returns them as written."""
-        self._write_beside(self.paths(name) if name in self else [], name, rows)
+        if name in self:
+            self._add_part(name, rows)
+        else:
+            self.write(name, rows)
         return self._scan(name, self.paths(name)[-1:])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Put ``rows`` in place of the stored rows with the same ``key``, and add the others.
-
-        Only files that hold a replaced row are rewritten. ``rows`` is read more than once, so it
-        should be materialized.
-        """
+        """Append ``rows`` and drop the stored rows with the same ``key``, rewriting only their files."""
         if name not in self:
             self.write(name, rows)
             return
-        stored, keys = self.read(name), rows.select(*key)
+        stored = self.read(name)
+        keys = self.append(name, rows.select(stored.columns)).select(*key)
         replaced = join_on(stored.select(*key, "_metadata.file_path"), keys, key, "left_semi")
         touched = {_plain(row.file_path) for row in replaced.select("file_path").distinct().collect()}
-        kept, merged = self.paths(name), rows.select(stored.columns)
         if touched:
-            kept = sorted(set(map(_plain, stored.inputFiles())) - touched)
-            merged = join_on(self._scan(name, sorted(touched)), keys, key, "left_anti").unionByName(rows)
-        self._write_beside(kept, name, merged, files_by=self.entries[name].get("files_by", ()))
+            untouched = sorted(set(map(_plain, stored.inputFiles())) - touched)
+            self.link(name, [*untouched, self.paths(name)[-1]])
+            self._add_part(name, join_on(self._scan(name, sorted(touched)), keys, key, "left_anti"))
 
     def compact(self, name: str) -> None:
         """Rewrite the small parts that many appends leave in ``name`` as one. Large parts stay."""
         small = [path for path in self.paths(name) if files.size(self.spark, path) < SMALL_PART_BYTES]
         if len(small) > 1:
-            large = sorted(set(self.paths(name)) - set(small))
-            self._write_beside(large, name, self._scan(name, small).hint("rebalance"))
+            self.link(name, sorted(set(self.paths(name)) - set(small)))
+            self._add_part(name, self._scan(name, small).hint("rebalance"))
 
     def publish(self, **notes: Any) -> Release:
         """Make this the current release. ``notes`` record, for later runs, what it was made from."""
-        text = json.dumps({"entries": dict(sorted(self.entries.items())), "notes": notes}, indent=2)
+        entries = {name: asdict(self.entries[name]) for name in sorted(self.entries)}
+        text = json.dumps({"entries": entries, "notes": notes}, indent=2)
         if not files.create_text(self.spark, self.name, text):
             raise ConcurrentPublishError(
                 f"Another run published release {self.number} in {self.folder}; run this job again."
@@ -145,22 +157,14 @@ class Draft(Release):
     def _unused_path(self, name: str) -> str:
         return f"{self.folder}/{name}/{self.number:08d}-{uuid.uuid4().hex[:8]}"
 
-    def _write_beside(
-        self,
-        kept: Sequence[str],
-        name: str,
-        rows: DataFrame,
-        folders_by: Sequence[str] = (),
-        files_by: Sequence[str] = (),
-    ) -> None:
-        path = self._unused_path(name)
-        if files_by:
-            groups = rows.select("*", *named(file_group=f"concat_ws('-', {listed(files_by)})"))
+    def _add_part(self, name: str, rows: DataFrame) -> None:
+        entry, path = self.entries[name], self._unused_path(name)
+        if entry.files_by:
+            groups = rows.select("*", *named(file_group=f"concat_ws('-', {listed(entry.files_by)})"))
             groups.hint("rebalance", "file_group").write.parquet(path, partitionBy="file_group")
         else:
-            rows.write.parquet(path, partitionBy=list(folders_by) or None)
-        schema = listed(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        self.link(name, [*kept, path], schema, folders_by=list(folders_by), files_by=list(files_by))
+            rows.write.parquet(path, partitionBy=list(entry.folders_by) or None)
+        self.link(name, [*self.paths(name), path])
 
 
 def current_release(spark: SparkSession, folder: str) -> Release:
@@ -169,7 +173,9 @@ def current_release(spark: SparkSession, folder: str) -> Release:
     number = _latest_number(spark, folder)
     if not number:
         return Release(spark, folder)
-    return Release(spark, folder, number, **json.loads(files.read_text(spark, _release_file(folder, number))))
+    stored = json.loads(files.read_text(spark, _release_file(folder, number)))
+    entries = {name: Entry(**entry) for name, entry in stored["entries"].items()}
+    return Release(spark, folder, number, entries, stored["notes"])
 
 
 def _latest_number(spark: SparkSession, folder: str) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockline import schemas
 from dockline.errors import MissingInputError
 from dockline.sources import files
-from dockline.sources.releases import Release, current_release
+from dockline.sources.releases import Entry, Release, current_release
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -39,7 +39,7 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     if not release.number:
         for table in schemas.WAREHOUSE_TABLES:
             if files.exists(spark, f"{folder}/{table}.parquet"):
-                release.entries[table] = {"paths": [f"{table}.parquet"], "schema": schemas.ddl(table)}
+                release.entries[table] = Entry([f"{table}.parquet"], schemas.ddl(table))
     if not release.entries:
         raise MissingInputError(f"No warehouse was found in {folder}. Load one first.")
     return Warehouse(release)
@@ -51,7 +51,7 @@ def clone_warehouse(spark: SparkSession, source_dir: str, target_dir: str) -> Wa
     No data is copied, and no job on the clone touches the source.
     """
     source = open_warehouse(spark, source_dir).release
-    draft = current_release(spark, target_dir).draft()
+    draft = current_release(spark, target_dir).draft(keep=False)
     for table, entry in source.entries.items():
-        draft.link(table, source.paths(table), entry["schema"])
+        draft.link(table, source.paths(table), schema=entry.schema)
     return Warehouse(draft.publish(cloned_from=source.folder))

@@ -22,7 +22,7 @@ from dockline.functions.delivery import DELAY_DAYS, IS_LATE
 from dockline.functions.expressions import named
 from dockline.operators import score_log
 from dockline.operators.evaluation import confusion_counts
-from dockline.operators.joins import union_all
+from dockline.operators.joins import rows_named_by, union_all
 from dockline.operators.ordering import first_per_key, last_per_key
 from dockline.session import materialize
 from dockline.sources.releases import Draft
@@ -72,7 +72,7 @@ class RunningReport(ABC):
         if ledger is None:
             totals = self.tally(arrived)
         else:
-            earlier = materialize(self.settle(ledger.join(arrived, "order_item_id", "left_semi")))
+            earlier = materialize(self.settle(rows_named_by(ledger, arrived, "order_item_id")))
             now = self.tally(self.settle(earlier.unionByName(arrived)))
             totals = self._net([(1, draft.read(TOTALS)), (-1, self.tally(earlier)), (1, now)])
         draft.write(TOTALS, totals)

@@ -14,7 +14,7 @@ from dockline import schemas
 from dockline.operators import dimensions, facts
 from dockline.operators.dimensions import DATE, GEOGRAPHY, Dimension
 from dockline.operators.feed import feed_lines
-from dockline.operators.joins import join_on, union_all
+from dockline.operators.joins import join_on, rows_named_by, union_all
 from dockline.operators.ordering import first_per_key
 from dockline.operators.star import Star, lines_with
 from dockline.session import concurrently, materialize
@@ -84,9 +84,9 @@ def _merge_places(lines: DataFrame, draft: Draft) -> None:
 def _merge_lines(lines: DataFrame, draft: Draft) -> None:
     earliest = first_per_key(facts.fact_versions(lines, Warehouse(draft)), ["order_item_id"], "feed_pos")
     if "fact_orders" in draft:
-        stored = draft.read("fact_orders").selectExpr("order_item_id", "feed_pos AS stored_since")
-        earliest = materialize(
-            earliest.join(stored, "order_item_id", "left")
+        stored = rows_named_by(draft.read("fact_orders"), lines, "order_item_id")
+        earliest = (
+            earliest.join(stored.selectExpr("order_item_id", "feed_pos AS stored_since"), "order_item_id", "left")
             .where("stored_since IS NULL OR feed_pos < stored_since")
             .drop("stored_since")
         )

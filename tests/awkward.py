@@ -21,6 +21,9 @@ DATES = [
     "2024-02-29 23:59:59",
     "12/31/2023 9:00",
     "1/1/2017 0:00",
+    "1/1/0001 0:00",
+    "10/10/1582 1:00",
+    "9999-12-31 23:59:59",
     "2/30/2024 1:00",
     "4/9/2024 24:00",
     "2024-1-05 10:00:00",

@@ -46,7 +46,8 @@ class ExactLogistic:
             learnt = self.training[name].astype(float)
             columns[name] = (rows[name].astype(float) - learnt.mean()) / (learnt.std(ddof=0) or 1)
         for name in set(CATEGORICAL) & set(self.features):
-            columns |= {f"{name}={level}": (rows[name] == level).astype(float) for level in self.training[name].unique()}
+            levels = self.training[name].unique()
+            columns |= {f"{name}={level}": (rows[name] == level).astype(float) for level in levels}
         return pd.DataFrame(columns)
 
     def probabilities(self, rows: pd.DataFrame) -> np.ndarray:

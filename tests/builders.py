@@ -60,7 +60,9 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def extract(records: Iterable[dict], columns: Sequence[schemas.LineColumn] = schemas.LINE_COLUMNS, end: str = "\n") -> bytes:
+def extract(
+    records: Iterable[dict], columns: Sequence[schemas.LineColumn] = schemas.LINE_COLUMNS, end: str = "\n"
+) -> bytes:
     """The bytes of a CSV extract with these ``columns``."""
     text = io.StringIO()
     writer = csv.writer(text, lineterminator=end)

@@ -61,7 +61,8 @@ def test_constants_scale_to_zero_and_unseen_levels_set_no_indicator(toy_lines, t
 
 def test_an_unseen_level_scores_as_the_exact_model_would(toy_lines, toy_model):
     scored = classifiers.with_probability(toy_lines.replace("Air", "Sea", "shipping_mode_name"), toy_model).toPandas()
-    assert scored.p_late.to_numpy() == pytest.approx(ExactLogistic(toy_lines.toPandas()).probabilities(scored), abs=0.005)
+    exact = ExactLogistic(toy_lines.toPandas())
+    assert scored.p_late.to_numpy() == pytest.approx(exact.probabilities(scored), abs=0.005)
 
 
 def test_a_constant_feature_has_coefficient_zero(toy_examples, toy_model):
@@ -109,7 +110,8 @@ def test_boosting_keeps_only_rounds_that_improve(spark, sample_dir):
 def test_the_curve_reports_the_weighted_log_loss(toy_examples):
     model = classifiers.fit_boosted_trees(toy_examples, classifiers.Boosting(max_rounds=1))
     rows = model.stages[-1].transform(toy_examples.vectors.where("is_validation")).collect()
-    loss = np.average([-math.log(row.probability[int(row.label)]) for row in rows], weights=[row.weight for row in rows])
+    losses = [-math.log(row.probability[int(row.label)]) for row in rows]
+    loss = np.average(losses, weights=[row.weight for row in rows])
     assert classifiers.loss_curve(toy_examples, model).first().validation_loss == pytest.approx(loss)
 
 
@@ -142,12 +144,13 @@ def test_each_variant_permutes_one_feature_and_keeps_the_rest(toy_lines, toy_mod
     original = toy_lines.toPandas().set_index("order_item_id").sort_index()
     variants = classifiers.with_probability(importance.shuffled_variants(toy_lines, 3, 42), toy_model).toPandas()
     unshuffled = variants[variants.feature.isna()]
+    baseline = pairwise_auc(unshuffled.is_late, unshuffled.p_late)
     drops = {name: [] for name in FEATURES}
     for (feature, _), rows in variants.groupby(["feature", "repeat"]):
         rows = rows.set_index("order_item_id").sort_index()
         assert Counter(rows[feature]) == Counter(original[feature])
         assert rows[original.columns].drop(columns=feature).equals(original.drop(columns=feature))
-        drops[feature].append(pairwise_auc(unshuffled.is_late, unshuffled.p_late) - pairwise_auc(rows.is_late, rows.p_late))
+        drops[feature].append(baseline - pairwise_auc(rows.is_late, rows.p_late))
 
     ranking = sorted(importance.permutation_importance(toy_lines, toy_model, repeats=3).collect())
     constants = sorted(set(FEATURES) - {"shipping_mode_name", "sales"})

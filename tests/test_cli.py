@@ -17,7 +17,8 @@ def run(spark, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
     def run_command(command, status=0, **options):
-        assert cli.main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())]) == status
+        flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+        assert cli.main([command, *flags]) == status
         printed = capsys.readouterr()
         return printed.err if status else printed.out
 

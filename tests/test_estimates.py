@@ -19,7 +19,7 @@ def data_dir(request):
 
 def test_reach_is_within_five_percent(spark, data_dir):
     exact = duckdb_over(data_dir).sql("""
-        SELECT customer_segment, grain, if(grain = 'all', NULL, date_trunc(replace(grain, 'all', 'day'), full_date)::DATE),
+        SELECT customer_segment, grain, date_trunc(nullif(grain, 'all'), full_date)::DATE,
             count(*), count(DISTINCT order_id), count(DISTINCT customer_id)
         FROM (SELECT *, unnest(['month', 'year', 'all']) AS grain FROM fact_orders)
         JOIN dim_customer USING (customer_key)
@@ -39,7 +39,8 @@ def test_quantiles_are_observed_values_of_nearly_the_right_rank(harsh_spark, dat
         SELECT shipping_mode_name, measure, list(value ORDER BY value)
         FROM (
             SELECT shipping_mode_name, unnest(['delay', 'sales', 'profit']) AS measure,
-                unnest([days_for_shipping_real::INT - days_for_shipping_scheduled, sales, order_profit_per_order]) AS value
+                days_for_shipping_real::INT - days_for_shipping_scheduled AS delay,
+                unnest([delay, sales, order_profit_per_order]) AS value
             FROM fact_orders JOIN dim_shipping_mode USING (shipping_mode_key)
         )
         WHERE value IS NOT NULL

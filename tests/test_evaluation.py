@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from dockline.functions.risk import ErrorCosts
-from dockline.operators import cutoffs, evaluation
+from dockline.operators import cutoffs, evaluation, roc
 from dockline.plans import model_report
 from dockline.queries.evaluation import approx_roc_auc
 from dockline.queries.sql import reference_sql
@@ -22,7 +22,8 @@ from tests.compare import duckdb_over
 
 @pytest.fixture(scope="module")
 def six_scores(spark):
-    return spark.createDataFrame([(1, 0.9), (1, 0.5), (0, 0.5), (1, 0.3), (0, 0.4), (0, 0.1)], "is_late int, p_late double")
+    rows = [(1, 0.9), (1, 0.5), (0, 0.5), (1, 0.3), (0, 0.4), (0, 0.1)]
+    return spark.createDataFrame(rows, "is_late int, p_late double")
 
 
 @pytest.fixture(scope="module")
@@ -67,13 +68,13 @@ def test_other_costs_move_the_cheapest_cutoff(six_scores):
 
 def test_the_area_is_exact_however_scores_are_spread(harsh_spark, shaped_scores):
     scored = harsh_spark.createDataFrame(shaped_scores, "shape string, is_late int, p_late double")
-    areas = dict(evaluation.roc_auc(scored, ["shape"]).select("shape", "roc_auc").collect())
+    areas = dict(roc.roc_auc(scored, ["shape"]).select("shape", "roc_auc").collect())
     assert areas == pytest.approx(brute_force_areas(shaped_scores), abs=1e-12)
 
 
 def test_the_estimated_area_keeps_its_tolerance_for_crowded_scores(spark, shaped_scores):
     scored = spark.createDataFrame(shaped_scores, "shape string, is_late int, p_late double")
-    areas = dict(evaluation.approx_roc_auc(scored, ["shape"]).select("shape", "approx_auc").collect())
+    areas = dict(roc.approx_roc_auc(scored, ["shape"]).select("shape", "approx_auc").collect())
     assert areas == pytest.approx(brute_force_areas(shaped_scores), abs=0.005)
 
 
@@ -100,6 +101,7 @@ def test_the_written_report_replaces_the_last(spark, tiny_dir, awkward_dir, tmp_
         model_report.compare_logged_models(read_table(spark, data_dir, "score_log"), data_dir, str(tmp_path))
     release = current_release(spark, str(tmp_path))
     report, models = model_report.read_model_report(release), release.read(model_report.COMPARISON).collect()
-    assert report["models"] == {row.model_name: {"roc_auc": round(row.roc_auc, 4), "f1": round(row.f1, 4)} for row in models}
+    rounded = {row.model_name: {"roc_auc": round(row.roc_auc, 4), "f1": round(row.f1, 4)} for row in models}
+    assert report["models"] == rounded
     assert [report["champion"]] == [row.model_name for row in models if row.is_champion]
     assert pd.Timestamp(report["written_at"]) <= pd.Timestamp.now("UTC")

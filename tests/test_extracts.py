@@ -56,7 +56,8 @@ def test_the_first_reason_and_the_lowest_column_are_reported(spark):
         ({"order_item_id": "NULL", "order_id": ""}, "missing_id", "order_id"),
         ({"market": "é" * 50, "product_category_id": "never stored"}, None, None),
     ]
-    verdicts = tuples(conform(spark, extract(LINE | given for given, *_ in cases)), "record_no", "reason", "column_name")
+    conformed = conform(spark, extract(LINE | given for given, *_ in cases))
+    verdicts = tuples(conformed, "record_no", "reason", "column_name")
     assert verdicts == [(number, reason, column) for number, (_, reason, column) in enumerate(cases, 1)]
 
 

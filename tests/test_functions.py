@@ -80,7 +80,8 @@ def test_fields_come_back_as_a_csv_writer_wrote_them(spark):
 
 def test_a_quote_must_close_its_field_but_is_plain_text_inside_one(spark):
     lines = ['a,"b', 'a,"b""', '"a"b,c', 'Pipe 3/4",b']
-    assert evaluate(spark, csv_text.split_fields("line"), "line string", lines) == [None, None, None, ['Pipe 3/4"', "b"]]
+    fields = evaluate(spark, csv_text.split_fields("line"), "line string", lines)
+    assert fields == [None, None, None, ['Pipe 3/4"', "b"]]
 
 
 def test_a_score_on_a_boundary_goes_to_the_higher_side(spark):

@@ -18,7 +18,8 @@ def labelled(spark, rows, late_rows):
 @pytest.mark.parametrize(("rows", "late_rows"), [(0, 0), (1, 1), (2, 1), (7, 0), (101, 3), (300_001, 100_000)])
 def test_a_fifth_is_held_out_with_both_classes_in_proportion(spark, rows, late_rows):
     lines = labelled(spark, rows, late_rows)
-    test_rows, late_test_rows = choose_holdout(lines).test(lines).selectExpr("count(*)", "count_if(is_late = 1)").first()
+    held_out = choose_holdout(lines).test(lines)
+    test_rows, late_test_rows = held_out.selectExpr("count(*)", "count_if(is_late = 1)").first()
     assert test_rows == math.ceil(rows / 5)
     assert abs(late_test_rows - test_rows * late_rows / max(rows, 1)) < 1
 

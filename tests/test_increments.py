@@ -82,8 +82,8 @@ def test_demand_rewrites_only_the_month_that_gained_and_counts_a_line_once(spark
     demand_dir = str(tmp_path / "demand")
     start = increments.start_demand_snapshot(spark, warehouse_dir, demand_dir).read(DEMAND.name)
     year, month = start.select("year", "month_number").first()
-    line = {"order_item_id": -1, "order_id": 1, "product_card_id": -1, "order_date": f"{month}/2/{year} 9:00", "sales": 3}
-    arrivals = feed(spark, line, line | {"sales": 100})
+    line = {"order_item_id": -1, "order_id": 1, "product_card_id": -1, "order_date": f"{month}/2/{year} 9:00"}
+    arrivals = feed(spark, line | {"sales": 3}, line | {"sales": 100})
     warehouse = increments.append_feed(arrivals, warehouse_dir)
 
     once = increments.add_demand(arrivals, warehouse_dir, demand_dir).read(DEMAND.name)

@@ -50,7 +50,8 @@ def test_null_keys_match_only_on_request(harsh_spark):
 
 
 def test_a_picked_row_is_taken_whole_with_its_nulls(spark):
-    rows = spark.createDataFrame([("a", 2, "x"), ("a", 1, None), (None, 4, "y"), (None, 3, "z")], "key string, at int, v string")
+    values = [("a", 2, "x"), ("a", 1, None), (None, 4, "y"), (None, 3, "z")]
+    rows = spark.createDataFrame(values, "key string, at int, note string")
     assert tuples(first_per_key(rows, ["key"], "at")) == [(None, 3, "z"), ("a", 1, None)]
     assert tuples(last_per_key(rows, ["key"], "at")) == [(None, 4, "y"), ("a", 2, "x")]
 

@@ -111,7 +111,8 @@ def test_margin_is_null_without_sales(star):
 
 def test_loading_again_leaves_the_same_state(spark, loaded, star, own_copy):
     again = load_warehouse(spark, str(loaded / "extracts"), own_copy)
-    assert {table: tuples(rows) for table, rows in again.items()} == {table: tuples(rows) for table, rows in star.items()}
+    for table in star:
+        assert tuples(again[table]) == tuples(star[table])
 
 
 def test_one_file_replaces_everything(spark, loaded, own_copy):

@@ -110,7 +110,7 @@ def test_new_orders_are_ranked_about_as_well_as_by_their_mode(spark, sample_dir,
     """)
     lines, scores = first_rows.to_arrow_table().to_pandas(), models.score_new_orders(spark, sample_dir).toPandas()
     assert sorted(scores.order_item_id) == sorted(lines.order_item_id)
-    delivered = lines.merge(scores).query("is_scored and delivery_status != 'Shipping canceled'").dropna(subset="is_late")
+    delivered = lines.dropna(subset="is_late").merge(scores).query("is_scored & delivery_status != 'Shipping canceled'")
     assert (delivered.expedite == (delivered.p_late >= 0.3)).all()
     assert pairwise_auc(delivered.is_late, delivered.p_late) > mode_baseline_auc(usable.toPandas(), delivered) - 0.05
 

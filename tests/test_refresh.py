@@ -23,19 +23,19 @@ def stop(*arguments):
 
 
 def late_lines(ids):
-    line = dict.fromkeys(NUMERIC, 1) | {"order_id": 1, "order_date": "1/2/2025 3:00", "delivery_status": "Late delivery"}
-    return extract(line | {"order_item_id": number} for number in ids)
+    line = {"order_id": 1, "order_date": "1/2/2025 3:00", "delivery_status": "Late delivery"}
+    return extract(dict.fromkeys(NUMERIC, 1) | line | {"order_item_id": number} for number in ids)
 
 
 def test_a_restart_resumes_at_the_first_unfinished_stage(spark, tiny_dir, tmp_path, monkeypatch):
     extracts = landed_extracts(spark, tiny_dir)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(analysis, "analyse_model", stop)
+        patch.setattr("dockline.plans.refresh.analyse_model", stop)
         refresh_all(spark, extracts, str(tmp_path), FEW_ROUNDS)
     assert sorted(path.name for path in tmp_path.iterdir()) == ["model", "warehouse"]
 
     run = refresh_all(spark, extracts, str(tmp_path), FEW_ROUNDS)
-    assert [release.number for release in (run.warehouse.release, run.model, run.analysis, run.snapshot)] == [1, 1, 1, 1]
+    assert {release.number for release in (run.warehouse.release, run.model, run.analysis, run.snapshot)} == {1}
     summary, report = run.summary().first(), read_model_report(run.model)
     assert summary[:10] == tuple(spark.table(kpis.SUMMARY.name).first())
     assert 0 < summary.training_rows < summary.total_order_lines
@@ -49,7 +49,8 @@ def test_new_extracts_redo_the_stages(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for day in (1, 2):
         (tmp_path / "in" / f"day {day}.csv").write_bytes(late_lines([day]))
-        assert refresh_all(spark, str(tmp_path / "in"), str(tmp_path / "out")).summary().first().total_order_lines == day
+        run = refresh_all(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert run.summary().first().total_order_lines == day
 
 
 def test_the_snapshot_is_written_even_if_there_is_nothing_to_learn(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from dockline.errors import MissingInputError, UnknownViewError
 from dockline.operators import audits, kpis, value_lists
 from dockline.plans import reporting
 from dockline.plans.reporting import DashboardSource
-from dockline.sources.database import embedded_database
+from dockline.sources.database import Database, embedded_database
 from dockline.sources.warehouse import open_warehouse
 from tests.builders import frame, tuples, write_tables
 
@@ -36,6 +37,7 @@ def test_snapshot_and_sql_serve_the_live_rows_in_order(spark, awkward_dir, snaps
         assert snapshot.view(view.name).collect() == expected
         assert spark.sql(f"SELECT * FROM {view.name}").collect() == expected
         assert snapshot.view(view.name).dtypes == live.view(view.name).dtypes
+    assert spark.newSession().table(f"global_temp.{kpis.SUMMARY.name}").count() == 1
     assert tuples(snapshot.value_lists()) == tuples(live.value_lists())
 
 
@@ -62,7 +64,7 @@ def test_routes_need_fifty_lines_and_ties_go_by_name(spark):
 
 
 def test_value_lists_follow_dictionary_order(spark, tmp_path):
-    ordered = ["", "A b", "A-b", "A1", "Ab", "Cameras ", "CDs ", "Easels", "Easels ", "easels", "Éasels", "eReader", "Felt"]
+    ordered = ["", "A b", "A-b", "A1", "Ab", "Cable ", "CB ", "Easel", "Easel ", "easel", "Éasel", "eReader", "Felt"]
     products = [{"product_key": key, "category_name": name} for key, name in enumerate([None, *sorted(ordered)])]
     lists = value_lists.value_lists(open_warehouse(spark, write_tables(tmp_path, dim_product=products)))
     assert tuples(lists, "position", "value") == list(enumerate(ordered, 1))
@@ -85,21 +87,37 @@ def test_one_month_of_the_flat_export_can_be_read_alone(spark, awkward_dir, tmp_
 def test_a_database_copy_is_exact_and_replaces_the_last(spark, tiny_dir, tmp_path):
     database = embedded_database(spark, "replaced")
     reporting.copy_to_database(tiny_dir, database)
+    long_texts = {"product_name": "凧" * 40_000, "category_name": "é" * 150}
     warehouse_dir = write_tables(
         tmp_path,
-        dim_product=[{"product_key": -1, "product_name": "凧" * 40_000, "category_name": "é" * 150, "product_price": "0.01"}],
+        dim_product=[{"product_key": -1, "product_price": "0.01", **long_texts}],
         dim_shipping_mode=[{"shipping_mode_key": 1, "shipping_mode_name": "Air  "}],
         dim_date=[{"date_key": 1, "full_date": date(1900, 1, 1), "is_weekend": -128}],
         fact_orders=[{"order_item_id": 2**62, "shipping_mode_key": 1}],
     )
-    assert reporting.copy_to_database(warehouse_dir, database).groupBy().sum("row_count", "differing_rows").first() == (4, 0)
+    verdicts = reporting.copy_to_database(warehouse_dir, database)
+    assert verdicts.groupBy().sum("row_count", "differing_rows").first() == (4, 0)
     assert database.query("SELECT COUNT(*) AS lines FROM fact_orders").first()[0] == 1
     assert tuples(kpis.mode_scorecard(database.read_warehouse()), "shipping_mode_name", "volume") == [("Air  ", 1)]
 
 
+def test_a_table_is_copied_again_if_a_task_inserted_its_rows_twice(spark, tiny_dir, monkeypatch):
+    replace_table, attempts = Database.replace_table, Counter()
+
+    def doubled_at_first(database, table, rows):
+        attempts[table] += 1
+        replace_table(database, table, rows.union(rows) if (table, attempts[table]) == ("dim_product", 1) else rows)
+
+    monkeypatch.setattr(Database, "replace_table", doubled_at_first)
+    verdicts = reporting.copy_to_database(tiny_dir, embedded_database(spark, "retried"))
+    assert tuples(verdicts, "differing_rows") == [(0,)] * 6
+    assert (attempts["dim_product"], attempts.total()) == (2, 7)
+
+
 def test_a_faulty_copy_is_noticed(spark):
     def modes(*names):
-        return frame(spark, "dim_shipping_mode", ({"shipping_mode_key": 1, "shipping_mode_name": name} for name in names))
+        rows = [{"shipping_mode_key": 1, "shipping_mode_name": name} for name in names]
+        return frame(spark, "dim_shipping_mode", rows)
 
     verdict = audits.compare_copy("dim_shipping_mode", modes("Air ", None), modes("Air", None, None)).first()
     assert (verdict.row_count, verdict.null_cells, verdict.differing_rows) == (3, 2, 3)

@@ -130,7 +130,8 @@ def test_a_retried_scenario_is_answered_once(spark, sample_dir, tmp_path):
     source, model_dir = DashboardSource(spark, sample_dir), trained_model_folder(spark, sample_dir)
 
     def start():
-        return scoring.answer_scenarios(stream_table(spark, str(inputs), "order_scenarios"), source, model_dir, output_dir)
+        scenarios = stream_table(spark, str(inputs), "order_scenarios")
+        return scoring.answer_scenarios(scenarios, source, model_dir, output_dir)
 
     for piece in range(PIECES):
         deliver(sample_dir, inputs, "order_scenarios", piece)
