@@ -1,12 +1,16 @@
 """The text rules of the CSV extracts: Latin-1, one record per line, columns found by header.
 
-Spark's CSV reader assumes one column order for all files and forgives unclosed quotes. The
-extracts need neither, so their lines are split with these expressions instead.
+Spark's CSV reader assumes one column order for all files and forgives unclosed quotes. Neither
+suits the extracts, so their lines are split with these expressions instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from dockline import schemas
+from dockline.functions.dates import DATE_FORMS
 from dockline.functions.expressions import listed, quoted
 
 ENCODING = "ISO-8859-1"
@@ -24,6 +28,16 @@ KNOWN_HEADERS = f"array({listed(quoted(column.header) for column in schemas.LINE
 REQUIRED_HEADERS = f"array({listed(quoted(column.header) for column in schemas.STORED_COLUMNS)})"
 
 
+class Dialect(NamedTuple):
+    """How a source spells missing values and dates."""
+
+    null_markers: Sequence[str] = NULL_MARKERS
+    date_forms: Mapping[str, str | None] = DATE_FORMS
+
+
+DEFAULT_DIALECT = Dialect()
+
+
 def split_lines(content: str) -> str:
     """The non-empty lines of a file's bytes, without their LF or CRLF."""
     text = rf"replace(concat(decode({content}, '{ENCODING}'), '\n'), '\r\n', '\n')"

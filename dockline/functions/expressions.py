@@ -13,6 +13,15 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def once(sql: str) -> str:
+    """The value of a costly expression, computed once even if it is filtered on. One per ``select``.
+
+    Spark pushes a filter below an ordinary column by repeating its expression, but leaves it above
+    a generator.
+    """
+    return f"explode_outer(array({sql}))"
+
+
 def quoted(text: str) -> str:
     """``text`` as a SQL string literal, safe from Spark's ``${variable}`` substitution too."""
     escaped = text.replace("\\", r"\\").replace("'", r"\'").replace("${", r"$\u007B")

@@ -49,7 +49,7 @@ class Examples:
     encoder: Encoder
     vectors: DataFrame
     rows: int
-    validation_rows: int
+    can_validate: bool
 
     def model_with(self, classifier: Model) -> PipelineModel:
         """A fitted ``classifier`` behind the preprocessing, so that it takes raw features."""
@@ -67,15 +67,16 @@ def prepare(training: DataFrame, features: Sequence[str] = FEATURES) -> Examples
     # Trees take their split points from a sample; a fixed row order makes that repeatable.
     arranged = training.repartition(tasks, "order_item_id").sortWithinPartitions("order_item_id")
     encoder = learn_encoder(training, features)
+    can_validate = 0 < validation < rows
     vectors = encoder.pipeline.transform(arranged).select(
         VECTOR,
         *named(
             label="double(is_late)",
             weight=f"{rows} / (2D * if(is_late = 1, {late}, {rows - late}))",
-            is_validation=IS_VALIDATION,
+            is_validation=IS_VALIDATION if can_validate else "false",
         ),
     )
-    return Examples(encoder, checkpointed(vectors), rows, validation)
+    return Examples(encoder, checkpointed(vectors), rows, can_validate)
 
 
 def fit_logistic(examples: Examples, max_iterations: int = 2000) -> PipelineModel:
@@ -88,18 +89,23 @@ def fit_logistic(examples: Examples, max_iterations: int = 2000) -> PipelineMode
 
 
 def fit_boosted_trees(examples: Examples, boosting: Boosting = DEFAULT_BOOSTING) -> PipelineModel:
-    """Add trees under log loss for as long as the loss on the validation rows falls."""
+    """Add trees under log loss for as long as the loss on the validation rows falls.
+
+    A handful of rows may leave none to validate on; the model is then a single tree.
+    """
     trees = GBTClassifier(
         weightCol="weight",
-        validationIndicatorCol="is_validation",
-        validationTol=boosting.min_gain,
-        maxIter=boosting.max_rounds if examples.validation_rows else 1,
+        maxIter=1,
         stepSize=boosting.learning_rate,
         maxDepth=boosting.max_depth,
         minInstancesPerNode=boosting.min_leaf_rows,
         maxBins=boosting.max_bins,
         seed=SEED,
     )
+    if examples.can_validate:
+        trees.setParams(
+            validationIndicatorCol="is_validation", validationTol=boosting.min_gain, maxIter=boosting.max_rounds
+        )
     return examples.model_with(trees.fit(examples.vectors))
 
 
@@ -127,7 +133,8 @@ def loss_curve(examples: Examples, model: PipelineModel) -> DataFrame:
     """The weighted log loss of a boosted ``model`` after each round, on the fitted and validation rows."""
     trees = model.stages[-1]
     fitted = trees.evaluateEachIteration(examples.vectors.where("NOT is_validation"))
-    validation = trees.evaluateEachIteration(examples.vectors.where("is_validation"))
+    held_out = examples.vectors.where("is_validation")
+    validation = pa.array(trees.evaluateEachIteration(held_out) if examples.can_validate else [None], pa.float64())
     rounds = pa.table({"round": range(1, len(fitted) + 1), "fitted": fitted, "validation": validation})
     # MLlib reports the deviance, which is twice the log loss.
     return examples.vectors.sparkSession.createDataFrame(rounds).select(

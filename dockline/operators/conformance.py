@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from dockline import schemas
 from dockline.functions import csv_text
 from dockline.functions.arithmetic import total_or_zero
+from dockline.functions.csv_text import DEFAULT_DIALECT, Dialect
 from dockline.functions.dates import parse_timestamp
-from dockline.functions.expressions import listed, named, quoted
+from dockline.functions.expressions import listed, named, once, quoted
 from dockline.operators.joins import union_all
 from dockline.operators.ordering import first_per_key
 
@@ -21,27 +20,25 @@ _TEXT = {column.name: f"get(texts, {index})" for index, column in enumerate(sche
 _NUMBERS = sorted(column.name for column in schemas.STORED_COLUMNS if column.type not in ("string", "timestamp_ntz"))
 
 
-def text_columns(records: DataFrame, null_markers: Sequence[str] = csv_text.NULL_MARKERS) -> DataFrame:
+def text_columns(records: DataFrame, dialect: Dialect = DEFAULT_DIALECT) -> DataFrame:
     """The well-formed records of loadable files, as text under the warehouse's column names."""
-    return _split(records, null_markers).where("is_loadable AND is_well_formed").select(*RECORD, *named(**_TEXT))
+    return _split(records, dialect).where("is_loadable AND is_well_formed").select(*RECORD, *named(**_TEXT))
 
 
-def conform(records: DataFrame, null_markers: Sequence[str] = csv_text.NULL_MARKERS) -> DataFrame:
+def conform(records: DataFrame, dialect: Dialect = DEFAULT_DIALECT) -> DataFrame:
     """Every record with its typed values. Those to reject also have a ``VERDICT``.
 
     The reason is the first that applies of ``missing_header``, ``malformed``, ``bad_number``,
     ``too_long`` and ``missing_id``. An unreadable date becomes null and rejects nothing.
     """
-    values = {column.name: _typed(column) for column in schemas.STORED_COLUMNS}
-    numbers = f"array({listed(_TEXT[name] for name in _NUMBERS)})"
-    typed = (
-        _split(records, null_markers)
-        .select("*", *named(numbers=numbers))
-        .select("*", *named(**values, first_misspelt=csv_text.first_non_numeral("numbers")))
-    )
     identity = [name for name in records.columns if name not in ("raw_record", "layout")]
-    return _with_fields_of(typed, _verdict()).selectExpr(
-        *identity, *values, "reason", "column_name", "if(reason IS NULL, NULL, raw_record) AS raw_record"
+    values = {column.name: _typed(column, dialect) for column in schemas.STORED_COLUMNS}
+    return (
+        _split(records, dialect)
+        .select("*", *named(numbers=f"array({listed(_TEXT[name] for name in _NUMBERS)})"))
+        .select("*", *named(**values, first_misspelt=csv_text.first_non_numeral("numbers")))
+        .select("*", *named(verdict=once(_verdict())))
+        .select(*identity, *values, "verdict.*", *named(raw_record="if(verdict IS NULL, NULL, raw_record)"))
     )
 
 
@@ -88,31 +85,24 @@ def reconcile(files: DataFrame, conformed: DataFrame) -> DataFrame:
     )
 
 
-def _split(records: DataFrame, null_markers: Sequence[str]) -> DataFrame:
+def _split(records: DataFrame, dialect: Dialect) -> DataFrame:
     """Add ``texts``, the fields in the order of the line columns, ``is_loadable`` and ``is_well_formed``."""
     in_order = "transform(layout.places, place -> get(fields, place))"
-    texts = f"transform({in_order}, text -> if(find_in_set(text, {quoted(','.join(null_markers))}) > 0, NULL, text))"
-    return _with_fields_of(records, f"named_struct('fields', {csv_text.split_fields('raw_record')})").select(
+    is_marker = f"find_in_set(text, {quoted(','.join(dialect.null_markers))}) > 0"
+    return records.select("*", *named(fields=once(csv_text.split_fields("raw_record")))).select(
         "*",
-        *named(texts=texts, is_loadable="layout.is_loadable", is_well_formed="size(fields) <=> layout.field_count"),
+        *named(
+            texts=f"transform({in_order}, text -> if({is_marker}, NULL, text))",
+            is_loadable="layout.is_loadable",
+            is_well_formed="size(fields) <=> layout.field_count",
+        ),
     )
 
 
-def _with_fields_of(rows: DataFrame, struct: str) -> DataFrame:
-    """Add the fields of a costly ``struct`` as columns that are computed only once.
-
-    A filter on an ordinary column is pushed down by repeating its expression; one on a
-    generator's output stays where it is.
-    """
-    return rows.selectExpr("*", f"inline_outer(array({struct}))")
-
-
-def _typed(column: schemas.LineColumn) -> str:
+def _typed(column: schemas.LineColumn, dialect: Dialect) -> str:
     text = _TEXT[column.name]
-    if column.type == "string":
-        return text
     if column.name in schemas.LINE_DATES:
-        return parse_timestamp(text)
+        return parse_timestamp(text, dialect.date_forms)
     return f"try_cast({text} AS {column.type})"
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockline import schemas
 from dockline.functions.dates import day_key, parse_timestamp
 from dockline.functions.expressions import listed, named
-from dockline.operators.joins import side_by_side, union_all
+from dockline.operators.joins import Lookup, look_up, side_by_side
 from dockline.operators.ordering import top_per_group
 from dockline.session import materialize
 
@@ -101,41 +103,40 @@ def duplicate_lines(feed: DataFrame) -> DataFrame:
 
 def attribute_conflicts(feed: DataFrame) -> DataFrame:
     """The customer and product attributes for which a later row differs from the first, which wins."""
-    values = union_all(
-        [
-            _attribute_values(feed, "customer", "customer_id", schemas.CUSTOMER_ATTRIBUTES),
-            _attribute_values(feed, "product", "product_card_id", schemas.PRODUCT_ATTRIBUTES),
-        ]
-    )
-    subject = ["dimension", "natural_id", "attribute"]
-    per_value = values.groupBy(*subject, "value").agg(*named(row_count="sum(row_count)", feed_pos="min(feed_pos)"))
-    distinct = materialize(per_value.drop("value"))
+    member = ("dimension", "natural_id")
+    customers = _versions(feed, "customer", "customer_id", schemas.CUSTOMER_ATTRIBUTES)
+    products = _versions(feed, "product", "product_card_id", schemas.PRODUCT_ATTRIBUTES)
+    versions = materialize(customers.unionByName(products))
     varying = (
-        distinct.groupBy(subject)
-        .agg(*named(value_count="count(*)", all_rows="sum(row_count)"))
-        .where("value_count > 1")
+        versions.groupBy(*member)
+        .agg(*named(kept="min_by(attributes, feed_pos)", version_count="count(*)"))
+        .where("version_count > 1")
     )
-    earliest = (
-        top_per_group(distinct, subject, ["feed_pos"], 2)
-        .groupBy(subject)
-        .agg(*named(kept_rows="min_by(row_count, feed_pos)", first_conflict_pos="max(feed_pos)"))
-    )
-    return varying.join(earliest, subject).selectExpr(
-        *subject, "value_count", "all_rows - kept_rows AS overruled_rows", "first_conflict_pos"
+    return (
+        look_up(versions, [Lookup(varying, member, "inner")], row_id="feed_pos")
+        .selectExpr("*", "explode(attributes) AS (attribute, value)")
+        .where("value IS DISTINCT FROM kept[attribute]")
+        .groupBy(*member, "attribute")
+        .agg(
+            *named(
+                value_count="1 + count(DISTINCT struct(value))",
+                overruled_rows="sum(row_count)",
+                first_conflict_pos="min(feed_pos)",
+            )
+        )
     )
 
 
-def _attribute_values(feed: DataFrame, dimension: str, natural_id: str, attributes: tuple[str, ...]) -> DataFrame:
-    """Count each version of a member first, so that only the versions are unpivoted."""
-    counts = {"row_count": "count(*)", "feed_pos": "min(feed_pos)"}
+def _versions(feed: DataFrame, dimension: str, natural_id: str, attributes: Sequence[str]) -> DataFrame:
+    """Each distinct description of a member, as a map of texts, with its rows and its first position."""
+    entries = listed(f"'{name}', string({name})" for name in attributes)
     return (
         feed.where(f"{natural_id} IS NOT NULL")
         .groupBy(natural_id, *attributes)
-        .agg(*named(**counts))
+        .agg(*named(row_count="count(*)", feed_pos="min(feed_pos)"))
         .select(
-            *named(dimension=f"'{dimension}'", natural_id=natural_id),
-            *counts,
-            *named(**{name: f"string({name})" for name in attributes}),
+            *named(dimension=f"'{dimension}'", natural_id=natural_id, attributes=f"map({entries})"),
+            "row_count",
+            "feed_pos",
         )
-        .unpivot(["dimension", "natural_id", *counts], list(attributes), "attribute", "value")
     )

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from dockline.errors import ConstraintError
+from dockline.functions.csv_text import DEFAULT_DIALECT, Dialect
 from dockline.operators import audits, conformance, facts
 from dockline.operators.dimensions import DIMENSIONS
 from dockline.operators.records import landed_records
@@ -21,21 +22,24 @@ QUARANTINE = "quarantine"
 log = logging.getLogger(__name__)
 
 
-def load_warehouse(spark: SparkSession, extracts: str, warehouse_dir: str) -> Warehouse:
+def load_warehouse(
+    spark: SparkSession, extracts: str, warehouse_dir: str, dialect: Dialect = DEFAULT_DIALECT
+) -> Warehouse:
     """Replace the warehouse with the contents of ``extracts``, a CSV file or a folder of them.
 
     Nothing is published until all tables are written and their keys hold, so a missing input or
     a failed run leaves the earlier warehouse as it was.
     """
     made_from = extracts_fingerprint(spark, extracts)
-    conformed = materialize(conformance.conform(landed_records(read_extract_lines(spark, extracts))))
+    conformed = materialize(conformance.conform(landed_records(read_extract_lines(spark, extracts)), dialect))
     lines = conformance.accepted(conformed)
 
     draft = current_release(spark, warehouse_dir).draft(keep=False)
     draft.write(QUARANTINE, conformance.rejected(conformed))
     concurrently(spark, lambda dimension: draft.write(dimension.table, dimension.build(lines)), DIMENSIONS)
     star = Warehouse(draft)
-    draft.write("fact_orders", facts.build_fact(lines, star))
+    # In id order, recent lines share files, and later corrections leave the older files alone.
+    draft.write("fact_orders", facts.build_fact(lines, star).orderBy("order_item_id"))
     require_valid_keys(star)
 
     release = draft.publish(made_from=made_from)

@@ -19,7 +19,7 @@ from dockline.functions import risk
 from dockline.functions.arithmetic import percent, ratio, total_or_zero
 from dockline.functions.dates import parse_timestamp, utc_day
 from dockline.functions.delivery import DELAY_DAYS, IS_LATE
-from dockline.functions.expressions import named
+from dockline.functions.expressions import named, once
 from dockline.operators import score_log
 from dockline.operators.evaluation import confusion_counts
 from dockline.operators.joins import rows_named_by, union_all
@@ -152,7 +152,7 @@ class DailyMarketLateness(RunningReport):
             "market",
             "sales",
             *named(
-                shipping_day=f"date({parse_timestamp('shipping_date')})",
+                shipping_day=once(f"date({parse_timestamp('shipping_date')})"),
                 received_day=utc_day("received_at"),
                 is_late=IS_LATE,
             ),

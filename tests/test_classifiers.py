@@ -115,6 +115,13 @@ def test_the_curve_reports_the_weighted_log_loss(toy_examples):
     assert classifiers.loss_curve(toy_examples, model).first().validation_loss == pytest.approx(loss)
 
 
+@pytest.mark.parametrize("kept", [classifiers.IS_VALIDATION, f"NOT {classifiers.IS_VALIDATION}"])
+def test_boosting_survives_rows_that_all_fall_on_one_side_of_its_validation_draw(toy_lines, kept):
+    examples = classifiers.prepare(toy_lines.where(kept))
+    (only,) = classifiers.loss_curve(examples, classifiers.fit_boosted_trees(examples)).collect()
+    assert (only.round, only.validation_loss, only.is_best) == (1, None, True)
+
+
 def test_ablation_matches_exact_fits(spark, sample_dir, usable):
     training, test = sides(usable)
     results = {row.feature_set: row for row in models.feature_ablation(spark, sample_dir).collect()}

@@ -10,6 +10,7 @@ import pytest
 
 from dockline import schemas
 from dockline.errors import MissingInputError
+from dockline.functions.csv_text import Dialect
 from dockline.operators import conformance, records
 from dockline.sources.extracts import read_extract_lines, unpack_archive
 from tests.builders import extract, frame, tuples
@@ -43,6 +44,13 @@ def test_text_is_kept_and_numbers_are_rounded(spark):
     ]
 
 
+def test_another_source_can_spell_nulls_and_dates_its_own_way(spark):
+    dialect = Dialect(null_markers=["", "-"], date_forms={r"(\d{4})(\d\d)(\d\d)": "$1-$2-$3"})
+    given = {"sales": "-", "customer_state": "NA", "order_date": "20250131"}
+    conformed = conformance.conform(records.archived_records(archive(spark, extract([LINE | given]))), dialect)
+    assert tuples(conformance.accepted(conformed), *given) == [(None, "NA", datetime(2025, 1, 31))]
+
+
 def test_the_first_reason_and_the_lowest_column_are_reported(spark):
     cases = [
         ({"sales": "1e3"}, "bad_number", "sales"),

@@ -60,6 +60,12 @@ def test_the_snapshot_is_written_even_if_there_is_nothing_to_learn(spark, tmp_pa
     assert summary[10:] == (5, 0, None, None, None)
 
 
+def test_a_handful_of_lines_is_enough_for_every_stage(spark, tmp_path):
+    content = late_lines(range(5)).replace(b"Late delivery", b"Shipping on time", 2)
+    summary = end_to_end_refresh(spark, write_tables(tmp_path, extract_files=[{"file_id": 1, "content": content}]))
+    assert summary.first()[10:14] == (5, 0, "logistic", None)
+
+
 def test_a_failed_load_stops_all_later_stages(spark, tmp_path):
     with pytest.raises(MissingInputError):
         refresh_all(spark, str(tmp_path / "absent"), str(tmp_path / "out"))

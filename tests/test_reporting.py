@@ -8,7 +8,7 @@ from datetime import date
 
 import pytest
 
-from dockline.errors import MissingInputError, UnknownViewError
+from dockline.errors import DocklineError, MissingInputError, UnknownViewError
 from dockline.operators import audits, kpis, value_lists
 from dockline.plans import reporting
 from dockline.plans.reporting import DashboardSource
@@ -114,6 +114,14 @@ def test_a_table_is_copied_again_if_a_task_inserted_its_rows_twice(spark, tiny_d
     assert (attempts["dim_product"], attempts.total()) == (2, 7)
 
 
+def test_a_copy_that_keeps_losing_rows_fails(spark, tiny_dir, monkeypatch):
+    read_table = Database.read_table
+    monkeypatch.setattr(Database, "read_table", lambda database, table: read_table(database, table).limit(0))
+    monkeypatch.setattr(reporting, "COPY_ATTEMPTS", 1)
+    with pytest.raises(DocklineError, match="dim_date still differs"):
+        reporting.copy_to_database(tiny_dir, embedded_database(spark, "lossy"))
+
+
 def test_a_faulty_copy_is_noticed(spark):
     def modes(*names):
         rows = [{"shipping_mode_key": 1, "shipping_mode_name": name} for name in names]
