@@ -29,14 +29,14 @@ IS_VALIDATION = f"(pmod(hash({SEED}, order_item_id), 10) = 0)"
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the boosted trees. Rounds end early once one gains less than ``min_gain``."""
+    """Settings of the boosted trees. Boosting ends once a round cuts the loss by less than the share ``min_gain``."""
 
     max_rounds: int = 250
     learning_rate: float = 0.08
     max_depth: int = 7
     min_leaf_rows: int = 20
     max_bins: int = 32
-    min_gain: float = 1e-7
+    min_gain: float = 1e-4
 
 
 DEFAULT_BOOSTING = Boosting()

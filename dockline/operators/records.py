@@ -69,15 +69,13 @@ def landed_records(lines: DataFrame) -> DataFrame:
     """The records among ``read_extract_lines``, plus ``feed_pos``, their order across all files.
 
     Lines are numbered within their split, so only the list of splits is sorted. They are written
-    down first, in even chunks, because a second scan could cut the files differently.
+    down first, in even chunks, because a second scan on fewer or more executors would cut the files
+    differently.
     """
     # Only a line that names a required column can be a usable header; the rest needn't be compared.
     possible_header = f"if(contains(line, {quoted(schemas.STORED_COLUMNS[0].header)}), line, NULL)"
-    lines = materialize(
-        lines.select("*", *named(line_id="monotonically_increasing_id()", header=possible_header)).repartition(
-            F.expr(f"line_id div {RECORDS_PER_CHUNK}")
-        )
-    )
+    marked = lines.select("*", *named(line_id="monotonically_increasing_id()", header=possible_header))
+    lines = materialize(marked.repartition(F.expr(f"line_id div {RECORDS_PER_CHUNK}")))
     return (
         look_up(lines, [Lookup(_splits(lines), _SPLIT, "inner")], row_id="line_id")
         .select(

@@ -6,6 +6,7 @@ follow in path order and are identified by a hash of their path.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -47,7 +48,8 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
 
     Executors write under a hidden name and then rename, so a retried task leaves no partial file.
     """
-    uri = quote(files.qualified(archive.sparkSession, folder), safe=":/@").replace("s3a:", "s3:", 1)
+    # Python tasks reach storage through Arrow, which calls Hadoop's s3a scheme s3.
+    uri = re.sub("^s3a:", "s3:", quote(files.qualified(archive.sparkSession, folder), safe=":/@"))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)

@@ -133,8 +133,7 @@ class Draft(Release):
         replaced = join_on(stored.select(*key, "_metadata.file_path"), keys, key, "left_semi")
         touched = {_plain(row.file_path) for row in replaced.select("file_path").distinct().collect()}
         if touched:
-            untouched = sorted(set(map(_plain, stored.inputFiles())) - touched)
-            self.link(name, [*untouched, self.paths(name)[-1]])
+            self._drop_files(name, touched)
             self._add_part(name, join_on(self._scan(name, sorted(touched)), keys, key, "left_anti"))
 
     def compact(self, name: str) -> None:
@@ -157,6 +156,13 @@ class Draft(Release):
     def _unused_path(self, name: str) -> str:
         return f"{self.folder}/{name}/{self.number:08d}-{uuid.uuid4().hex[:8]}"
 
+    def _drop_files(self, name: str, dropped: set[str]) -> None:
+        """Stop naming these files. A folder that holds one is replaced by a list of its other files."""
+        enclosing = {path.rsplit("/", levels)[0] for path in dropped for levels in range(path.count("/"))}
+        parts = set(self.paths(name))
+        neighbours = set(map(_plain, self._scan(name, sorted(parts & enclosing)).inputFiles())) - dropped
+        self.link(name, sorted(parts - enclosing | neighbours))
+
     def _add_part(self, name: str, rows: DataFrame) -> None:
         entry, path = self.entries[name], self._unused_path(name)
         if entry.files_by:

@@ -13,13 +13,17 @@ from dockline.sources.releases import Entry, Release, current_release
 
 
 class Warehouse(Mapping[str, DataFrame]):
-    """The star schema tables of one release or draft, by name. Each is opened when asked for."""
+    """The star schema tables of one release or draft, by name. Each is listed once, when first asked for."""
 
     def __init__(self, release: Release):
         self.release = release
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.release.spark.read.schema(schemas.ddl(table)).parquet(*self.release.paths(table))
+        paths = tuple(self.release.paths(table))
+        if paths not in self._scans:
+            self._scans[paths] = self.release.spark.read.schema(schemas.ddl(table)).parquet(*paths)
+        return self._scans[paths]
 
     def __iter__(self) -> Iterator[str]:
         return iter(schemas.WAREHOUSE_TABLES)

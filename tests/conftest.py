@@ -19,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
