@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dockline.errors import DocklineError
+from dockline.errors import DocklineError, MissingInputError
 from dockline.functions.risk import DEFAULT_COSTS, RECOMMENDED_CUTOFF, ErrorCosts
 from dockline.operators import audits
 from dockline.operators.classifiers import DEFAULT_BOOSTING, Boosting
@@ -252,6 +252,8 @@ def query(spark: SparkSession, name: str, inputs: str, output: str | None = None
 def show(spark: SparkSession, folder: str, name: str | None = None) -> Outcome:
     """Show where a folder's current tables lie, or the rows of one of them."""
     release = current_release(spark, folder)
+    if not release.number:
+        raise MissingInputError(f"Nothing has been published in {folder}.")
     return release.read(name) if name else release
 
 

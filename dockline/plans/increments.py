@@ -61,7 +61,7 @@ def start_demand_snapshot(spark: SparkSession, warehouse_dir: str, demand_dir: s
     star = open_warehouse(spark, warehouse_dir)
     draft = current_release(spark, demand_dir).draft(keep=False)
     draft.write(DEMAND.name, DEMAND.query(star).selectExpr("*", "0L AS added_lines"), files_by=_MONTH)
-    draft.link(COUNTED_LINES, star.release.paths("fact_orders"), schema="order_item_id bigint")
+    draft.write(COUNTED_LINES, star["fact_orders"].select("order_item_id"))
     return draft.publish()
 
 

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockline.errors import ConstraintError
+from dockline.errors import ConstraintError, MissingInputError
 from dockline.functions.csv_text import DEFAULT_DIALECT, Dialect
 from dockline.operators import audits, conformance, facts
 from dockline.operators.dimensions import DIMENSIONS
@@ -31,10 +31,14 @@ def load_warehouse(
     a failed run leaves the earlier warehouse as it was.
     """
     made_from = extracts_fingerprint(spark, extracts)
-    conformed = materialize(conformance.conform(landed_records(read_extract_lines(spark, extracts)), dialect))
+    text = read_extract_lines(spark, extracts)
+    standing = current_release(spark, warehouse_dir)
+    if standing.number and not text.inputFiles():
+        raise MissingInputError(f"No extracts were found: {extracts} is empty. The warehouse was left as it is.")
+    conformed = materialize(conformance.conform(landed_records(text), dialect))
     lines = conformance.accepted(conformed)
 
-    draft = current_release(spark, warehouse_dir).draft(keep=False)
+    draft = standing.draft(keep=False)
     draft.write(QUARANTINE, conformance.rejected(conformed))
     concurrently(spark, lambda dimension: draft.write(dimension.table, dimension.build(lines)), DIMENSIONS)
     star = Warehouse(draft)

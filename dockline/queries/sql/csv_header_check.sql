@@ -9,7 +9,8 @@ WITH lines AS {{extract_lines}}, expected AS {{expected_headers}}, headers AS (
     GROUP BY file_id, file_name
 )
 SELECT file_id, file_name, record_count,
-    array_to_string(list_sort(list_filter(required, lambda name: NOT list_contains(names, name))), '|') AS missing_headers,
+    array_to_string(list_sort(list_filter(required, lambda name: NOT list_contains(names, name))), '|')
+        AS missing_headers,
     array_to_string(list_sort(list_filter(list_distinct(names), lambda name: NOT list_contains(known, name))), '|')
         AS extra_headers,
     list_has_all(names, required) AS is_loadable

@@ -1,6 +1,7 @@
 WITH observed AS (
     SELECT 'customer' AS dimension, customer_id AS natural_id, feed_pos,
-        unnest(['customer_segment', 'customer_city', 'customer_state', 'customer_country', 'customer_zipcode']) AS attribute,
+        unnest(['customer_segment', 'customer_city', 'customer_state', 'customer_country', 'customer_zipcode'])
+            AS attribute,
         unnest([customer_segment, customer_city, customer_state, customer_country, customer_zipcode]) AS value
     FROM order_feed
     UNION ALL

@@ -1,6 +1,7 @@
 WITH outcomes AS (
     SELECT file_id, sales,
-        if(row_number() OVER (PARTITION BY order_item_id ORDER BY file_id, record_no) = 1, 'loaded', 'repeated') AS outcome
+        if(row_number() OVER (PARTITION BY order_item_id ORDER BY file_id, record_no) = 1, 'loaded', 'repeated')
+            AS outcome
     FROM {{csv_type_conformance}}
     UNION ALL
     SELECT file_id, NULL, 'rejected' FROM {{csv_reject_quarantine}}

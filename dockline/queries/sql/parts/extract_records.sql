@@ -1,14 +1,16 @@
 -- Every record of every extract, with the text under each header and any fault in its form.
 WITH lines AS {{extract_lines}}, records AS (
     SELECT line.file_id, line.record_no, line.raw_record, header.fields AS names,
-        list_transform(line.fields, lambda field: if(field IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN'), NULL, field)) AS texts
+        list_transform(line.fields, lambda field: if(field IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN'), NULL, field))
+            AS texts
     FROM lines line
     JOIN lines header ON header.file_id = line.file_id AND header.record_no = 0
     WHERE line.record_no > 0
 )
 SELECT file_id, record_no, raw_record,
     CASE
-        WHEN NOT list_has_all(names, (SELECT list(header) FROM {{expected_headers}} WHERE is_required)) THEN 'missing_header'
+        WHEN NOT list_has_all(names, (SELECT list(header) FROM {{expected_headers}} WHERE is_required))
+            THEN 'missing_header'
         WHEN len(texts) IS DISTINCT FROM len(names) THEN 'malformed'
     END AS form_fault,
     texts[list_position(names, 'Order Item Id')] AS order_item_id,

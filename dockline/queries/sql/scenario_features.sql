@@ -39,8 +39,9 @@ WITH choices AS (
 )
 SELECT * REPLACE (
     -- Half to even: a half above an even cent goes down.
-    if(is_valid, round(sales * order_item_discount_rate, 2) - if(sales * order_item_discount_rate % 0.02 = 0.005, 0.01, 0), NULL)
-        AS order_item_discount,
+    CASE WHEN is_valid THEN
+        round(sales * order_item_discount_rate, 2) - if(sales * order_item_discount_rate % 0.02 = 0.005, 0.01, 0)
+    END AS order_item_discount,
     if(is_valid, ceil(order_month / 3)::SMALLINT, NULL) AS order_quarter
 )
 FROM checked

@@ -15,7 +15,8 @@ WITH new_days AS (
     FROM dim_product
     UNION ALL
     SELECT 'dim_shipping_mode', count(*), max(shipping_mode_key),
-        (SELECT count(DISTINCT shipping_mode_name) FROM order_feed ANTI JOIN dim_shipping_mode USING (shipping_mode_name))
+        (SELECT count(DISTINCT shipping_mode_name)
+         FROM order_feed ANTI JOIN dim_shipping_mode USING (shipping_mode_name))
     FROM dim_shipping_mode
     UNION ALL
     SELECT 'dim_geography', count(*), max(geography_key), (SELECT count(*) FROM new_places) FROM dim_geography

@@ -1,48 +1,63 @@
 SELECT *
 FROM (
-    SELECT 'dim_date', 'primary_key', 'date_key', count(*), count(*) - count(DISTINCT date_key), NULL
+    SELECT 'dim_date', 'primary_key', 'date_key', count(*),
+        count(*) - count(DISTINCT date_key), NULL
     FROM dim_date
     UNION ALL
-    SELECT 'dim_customer', 'primary_key', 'customer_key', count(*), count(*) - count(DISTINCT customer_key), NULL
+    SELECT 'dim_customer', 'primary_key', 'customer_key', count(*),
+        count(*) - count(DISTINCT customer_key), NULL
     FROM dim_customer
     UNION ALL
-    SELECT 'dim_product', 'primary_key', 'product_key', count(*), count(*) - count(DISTINCT product_key), NULL
+    SELECT 'dim_product', 'primary_key', 'product_key', count(*),
+        count(*) - count(DISTINCT product_key), NULL
     FROM dim_product
     UNION ALL
-    SELECT 'dim_geography', 'primary_key', 'geography_key', count(*), count(*) - count(DISTINCT geography_key), NULL
+    SELECT 'dim_geography', 'primary_key', 'geography_key', count(*),
+        count(*) - count(DISTINCT geography_key), NULL
     FROM dim_geography
     UNION ALL
-    SELECT 'dim_shipping_mode', 'primary_key', 'shipping_mode_key', count(*), count(*) - count(DISTINCT shipping_mode_key), NULL
+    SELECT 'dim_shipping_mode', 'primary_key', 'shipping_mode_key', count(*),
+        count(*) - count(DISTINCT shipping_mode_key), NULL
     FROM dim_shipping_mode
     UNION ALL
-    SELECT 'fact_orders', 'primary_key', 'order_item_id', count(*), count(*) - count(DISTINCT order_item_id), NULL
+    SELECT 'fact_orders', 'primary_key', 'order_item_id', count(*),
+        count(*) - count(DISTINCT order_item_id), NULL
     FROM fact_orders
     UNION ALL
-    SELECT 'dim_customer', 'unique', 'customer_id', count(*), count(*) - count(DISTINCT [customer_id]), NULL
+    SELECT 'dim_customer', 'unique', 'customer_id', count(*),
+        count(*) - count(DISTINCT [customer_id]), NULL
     FROM dim_customer
     UNION ALL
-    SELECT 'dim_product', 'unique', 'product_card_id', count(*), count(*) - count(DISTINCT [product_card_id]), NULL
+    SELECT 'dim_product', 'unique', 'product_card_id', count(*),
+        count(*) - count(DISTINCT [product_card_id]), NULL
     FROM dim_product
     UNION ALL
-    SELECT 'dim_shipping_mode', 'unique', 'shipping_mode_name', count(*), count(*) - count(DISTINCT [shipping_mode_name]), NULL
+    SELECT 'dim_shipping_mode', 'unique', 'shipping_mode_name', count(*),
+        count(*) - count(DISTINCT [shipping_mode_name]), NULL
     FROM dim_shipping_mode
     UNION ALL
-    SELECT 'dim_geography', 'unique', 'city,state,country,market', count(*), count(*) - count(DISTINCT [city, state, country, market]), NULL
+    SELECT 'dim_geography', 'unique', 'city,state,country,market', count(*),
+        count(*) - count(DISTINCT [city, state, country, market]), NULL
     FROM dim_geography
     UNION ALL
-    SELECT 'dim_customer', 'not_null', 'customer_id', count(*), count(*) FILTER (customer_id IS NULL), NULL
+    SELECT 'dim_customer', 'not_null', 'customer_id', count(*),
+        count(*) FILTER (customer_id IS NULL), NULL
     FROM dim_customer
     UNION ALL
-    SELECT 'dim_product', 'not_null', 'product_card_id', count(*), count(*) FILTER (product_card_id IS NULL), NULL
+    SELECT 'dim_product', 'not_null', 'product_card_id', count(*),
+        count(*) FILTER (product_card_id IS NULL), NULL
     FROM dim_product
     UNION ALL
-    SELECT 'dim_shipping_mode', 'not_null', 'shipping_mode_name', count(*), count(*) FILTER (shipping_mode_name IS NULL), NULL
+    SELECT 'dim_shipping_mode', 'not_null', 'shipping_mode_name', count(*),
+        count(*) FILTER (shipping_mode_name IS NULL), NULL
     FROM dim_shipping_mode
     UNION ALL
-    SELECT 'dim_date', 'not_null', 'full_date', count(*), count(*) FILTER (full_date IS NULL), NULL
+    SELECT 'dim_date', 'not_null', 'full_date', count(*),
+        count(*) FILTER (full_date IS NULL), NULL
     FROM dim_date
     UNION ALL
-    SELECT 'fact_orders', 'not_null', 'order_id', count(*), count(*) FILTER (order_id IS NULL), NULL
+    SELECT 'fact_orders', 'not_null', 'order_id', count(*),
+        count(*) FILTER (order_id IS NULL), NULL
     FROM fact_orders
     UNION ALL
     SELECT 'fact_orders', 'foreign_key', 'order_date_key', (SELECT count(*) FROM fact_orders),

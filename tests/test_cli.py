@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from unittest.mock import create_autospec
+from unittest.mock import patch
 
 import pytest
 
@@ -42,15 +42,36 @@ def test_a_published_query_supersedes_its_last_result(run, tiny_dir, tmp_path):
     assert run("superseded", folder=tmp_path).split() == first["paths"]["risk_bands"]
 
 
-def test_numeric_options_reach_the_job(run, spark, monkeypatch):
-    job = create_autospec(cli.analysis.analyse_model)
-    monkeypatch.setattr(cli.analysis, "analyse_model", job)
-    run("analyse", warehouse="w", model="m", output="o", false_alarm_cost=40)
+@pytest.mark.parametrize(
+    ("command", "job", "folders"),
+    [
+        ("upsert-customers", "increments.upsert_customers", ["inputs", "warehouse"]),
+        ("merge-corrections", "increments.merge_corrections", ["inputs", "warehouse"]),
+        ("export-lines", "reporting.export_flat_lines", ["warehouse", "output"]),
+        ("train", "training.train_models", ["warehouse", "model"]),
+        ("predict", "scoring.score_scenarios", ["inputs", "model", "output"]),
+        ("score-orders", "scoring.score_feed", ["inputs", "warehouse", "model", "output"]),
+        ("compare-models", "model_report.compare_logged_models", ["inputs", "warehouse", "output"]),
+        ("stream-warehouse", "maintain_warehouse", ["inputs", "warehouse"]),
+        ("refresh", "refresh_all", ["extracts", "output"]),
+    ],
+)
+def test_folders_reach_their_job_in_order(run, tiny_dir, command, job, folders):
+    with patch(f"dockline.cli.{job}", autospec=True) as called:
+        run(command, **{name: tiny_dir if name == "inputs" else name for name in folders})
+    passed = [argument for argument in called.call_args.args if isinstance(argument, str)]
+    assert passed == [name for name in folders if name != "inputs"]
+
+
+def test_numeric_options_reach_the_job(run, spark):
+    with patch("dockline.cli.analysis.analyse_model", autospec=True) as job:
+        run("analyse", warehouse="w", model="m", output="o", false_alarm_cost=40)
     job.assert_called_once_with(spark, "w", "m", "o", ErrorCosts(false_alarm=40, missed_late=150))
 
 
 def test_expected_failures_are_one_line_and_a_status(run, tmp_path):
     assert "No warehouse was found" in run("audit", status=1, warehouse=tmp_path)
+    assert "Nothing has been published" in run("show", status=1, folder=tmp_path)
     assert "kpi_summary" in run("query", status=1, name="nothing", inputs=tmp_path)
 
 

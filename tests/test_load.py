@@ -120,10 +120,12 @@ def test_one_file_replaces_everything(spark, loaded, own_copy):
     assert (counts["fact_orders"], counts["dim_date"], counts[QUARANTINE]) == (3, 0, 0)
 
 
-def test_a_missing_input_changes_nothing(spark, own_copy, tmp_path):
+@pytest.mark.parametrize("folder", ["absent", "empty"])
+def test_a_missing_input_changes_nothing(spark, own_copy, tmp_path, folder):
+    (tmp_path / "empty").mkdir()
     before = sorted(tmp_path.rglob("*"))
     with pytest.raises(MissingInputError):
-        load_warehouse(spark, str(tmp_path / "absent"), own_copy)
+        load_warehouse(spark, str(tmp_path / folder), own_copy)
     assert sorted(tmp_path.rglob("*")) == before
 
 
