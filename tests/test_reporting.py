@@ -29,7 +29,7 @@ def snapshot_dir(spark, tiny_dir, awkward_dir, tmp_path_factory):
 def test_snapshot_and_sql_serve_the_live_rows_in_order(spark, awkward_dir, snapshot_dir):
     live = DashboardSource(spark, awkward_dir)
     snapshot = DashboardSource(spark, snapshot_dir=snapshot_dir, use_snapshot="TRUE")
-    reporting.publish_views(spark, awkward_dir)
+    reporting.publish_views(spark, awkward_dir, shared=True)
     for view in kpis.VIEWS:
         by_position = view.report(open_warehouse(spark, awkward_dir)).orderBy(*view.sections, "position")
         expected = by_position.drop("position").collect()
