@@ -19,7 +19,7 @@ from dockline.errors import MissingInputError
 from dockline.functions.csv_text import ENCODING
 from dockline.functions.expressions import named
 from dockline.sources import files
-from dockline.sources.tables import batch_limit
+from dockline.sources.tables import stream_options
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -33,7 +33,7 @@ def read_extract_lines(spark: SparkSession, location: str) -> DataFrame:
 def stream_extract_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The same lines as a stream. Every file is taken once, however old it is when it lands."""
     _require(spark, folder)
-    reader = spark.readStream.options(maxFileAge="36500d", **_TEXT_OPTIONS, **batch_limit(spark, files_per_batch))
+    reader = spark.readStream.options(**_TEXT_OPTIONS, **stream_options(spark, files_per_batch))
     return _lines(reader.text(folder))
 
 

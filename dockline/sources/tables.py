@@ -24,11 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(table)).parquet(table_path(spark, data_dir, table))
 
 
-def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
-    """The file-stream option that bounds a micro-batch; by default to one full task per core."""
+def stream_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, int | str]:
+    """Options for a file stream: take files of any age, and bound a batch, by default to one full task per core."""
+    # Left alone, Spark silently skips files that are a week older than the newest, as those of a backfill are.
+    any_age = {"maxFileAge": "36500d"}
     if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+        return any_age | {"maxFilesPerTrigger": files_per_batch}
+    return any_age | {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
 
 
 def stream_table(
@@ -36,6 +38,6 @@ def stream_table(
 ) -> DataFrame:
     """Follow ``table`` as a stream of its Parquet files, under its declared schema."""
     table_path(spark, data_dir, table)
-    reader = spark.readStream.schema(schemas.ddl(table)).options(**batch_limit(spark, files_per_batch))
+    reader = spark.readStream.schema(schemas.ddl(table)).options(**stream_options(spark, files_per_batch))
     # A file stream takes a folder or a pattern; this pattern also matches a one-file table.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
