@@ -20,9 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockline.errors import DocklineError, MissingInputError
 from dockline.functions.risk import DEFAULT_COSTS, RECOMMENDED_CUTOFF, ErrorCosts
-from dockline.operators import audits
+from dockline.operators import audits, drift, features
 from dockline.operators.classifiers import DEFAULT_BOOSTING, Boosting
-from dockline.plans import analysis, increments, model_report, reporting, scoring, training
+from dockline.operators.feed import feed_lines
+from dockline.plans import analysis, calibration, increments, model_report, reporting, scoring, selection, training
+from dockline.plans.database_refresh import refresh_database
 from dockline.plans.load import load_counts, load_warehouse
 from dockline.plans.refresh import refresh_all
 from dockline.queries.catalog import all_queries
@@ -31,7 +33,7 @@ from dockline.sources.database import Database
 from dockline.sources.extracts import stream_extract_lines
 from dockline.sources.releases import Release, current_release
 from dockline.sources.tables import read_table, stream_table
-from dockline.sources.warehouse import open_warehouse
+from dockline.sources.warehouse import clone_warehouse, open_warehouse
 from dockline.streaming import running_reports
 from dockline.streaming.ingest import stage_extracts
 from dockline.streaming.scoring import answer_scenarios
@@ -56,6 +58,7 @@ OPTIONS = {
     "folder": {"help": "a folder that a job has published in"},
     "name": {"help": "the name of the view, query or table"},
     "statement": {"help": "Spark SQL over the KPI views"},
+    "schema": {"help": "catalog schema to hold the tables and views"},
     "url": {"help": "JDBC URL"},
     "report": {"help": "which report to keep current", "choices": list(LIVE_REPORTS)},
     "every": {"help": "keep running at this interval, such as '1 minute', instead of stopping once caught up"},
@@ -104,6 +107,18 @@ def merge_corrections(spark: SparkSession, inputs: str, warehouse: str) -> Outco
     return increments.merge_corrections(read_table(spark, inputs, "order_feed"), warehouse).release
 
 
+@command
+def track_customers(spark: SparkSession, inputs: str, warehouse: str, output: str) -> Outcome:
+    """Add the order feed to the history of every customer's segment and address."""
+    return increments.record_customer_history(read_table(spark, inputs, "order_feed"), warehouse, output)
+
+
+@command
+def clone(spark: SparkSession, warehouse: str, output: str) -> Outcome:
+    """Start a second warehouse that shares the first one's files until it changes them."""
+    return clone_warehouse(spark, warehouse, output).release
+
+
 @command
 def audit(spark: SparkSession, warehouse: str) -> Outcome:
     """Check the warehouse against its declared keys."""
@@ -129,6 +144,19 @@ def sql(spark: SparkSession, warehouse: str, statement: str) -> Outcome:
     return spark.sql(statement)
 
 
+@command
+def publish_catalog(spark: SparkSession, warehouse: str, schema: str) -> Outcome:
+    """Enter the tables and KPI views in the session's catalog, where they follow every later load."""
+    reporting.publish_catalog(spark, warehouse, schema)
+    return spark.sql(f"SHOW VIEWS IN `{schema}`").where("NOT isTemporary").select("viewName")
+
+
+@command
+def redeploy_snapshot(spark: SparkSession, warehouse: str, snapshot: str) -> Outcome:
+    """Export over a deployed snapshot and report what changed in it."""
+    return reporting.redeploy_snapshot(spark, warehouse, snapshot).orderBy("artifact")
+
+
 @command
 def export_snapshot(spark: SparkSession, warehouse: str, snapshot: str) -> Outcome:
     """Write the KPI views and value lists for dashboards."""
@@ -152,9 +180,13 @@ def export_lines(spark: SparkSession, warehouse: str, output: str) -> Outcome:
 @command
 def copy_to_database(spark: SparkSession, warehouse: str, url: str) -> Outcome:
     """Copy the warehouse to a database, logging in as $DOCKLINE_DB_USER with $DOCKLINE_DB_PASSWORD."""
-    variables = {"user": "DOCKLINE_DB_USER", "password": "DOCKLINE_DB_PASSWORD"}
-    login = {key: os.environ[variable] for key, variable in variables.items() if variable in os.environ}
-    return reporting.copy_to_database(warehouse, Database(spark, url, login))
+    return reporting.copy_to_database(warehouse, _database(spark, url))
+
+
+@command
+def update_database(spark: SparkSession, inputs: str, url: str, model: str) -> Outcome:
+    """Append the order feed to a database warehouse and train from it, logging in as copy-to-database does."""
+    return refresh_database(_database(spark, url), read_table(spark, inputs, "order_feed"), model)
 
 
 @command
@@ -163,6 +195,38 @@ def train(spark: SparkSession, warehouse: str, model: str, max_rounds: int = DEF
     return training.train_models(spark, warehouse, model, Boosting(max_rounds)).read(training.METRICS)
 
 
+@command
+def select_model(
+    spark: SparkSession, warehouse: str, model: str, max_rounds: int = DEFAULT_BOOSTING.max_rounds
+) -> Outcome:
+    """Choose the classifier by cross-validation and save it, refitted on all lines."""
+    release = selection.select_model(spark, warehouse, model, Boosting(max_rounds))
+    return release.read(selection.CROSS_VALIDATION).orderBy("candidate", "fold")
+
+
+@command
+def promote(
+    spark: SparkSession, inputs: str, warehouse: str, model: str, max_rounds: int = DEFAULT_BOOSTING.max_rounds
+) -> Outcome:
+    """Retrain with the order feed's outcomes, and serve the new classifier only if it does better."""
+    feed = read_table(spark, inputs, "order_feed")
+    return selection.promote_if_better(feed, warehouse, model, Boosting(max_rounds)).read(selection.PROMOTION)
+
+
+@command
+def check_drift(spark: SparkSession, inputs: str, warehouse: str) -> Outcome:
+    """Measure how far the features of the order feed's new lines have moved from the training data."""
+    star = open_warehouse(spark, warehouse)
+    arrivals = features.new_order_features(feed_lines(read_table(spark, inputs, "order_feed")), star["fact_orders"])
+    return drift.feature_drift(features.labelled_lines(star), arrivals).orderBy("psi", ascending=False)
+
+
+@command
+def calibrate(spark: SparkSession, inputs: str, warehouse: str, output: str) -> Outcome:
+    """Fit and keep each logged model's calibration, and publish its calibrated scores."""
+    return calibration.calibrate_log(read_table(spark, inputs, "score_log"), warehouse, output)
+
+
 @command
 def analyse(
     spark: SparkSession,
@@ -276,6 +340,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _database(spark: SparkSession, url: str) -> Database:
+    variables = {"user": "DOCKLINE_DB_USER", "password": "DOCKLINE_DB_PASSWORD"}
+    login = {key: os.environ[variable] for key, variable in variables.items() if variable in os.environ}
+    return Database(spark, url, login)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dockline", description="Delivery-performance analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -23,3 +23,7 @@ class UnknownViewError(DocklineError, ValueError):
 
 class MissingClassError(DocklineError, ValueError):
     """The training rows are all late, all not late, or absent."""
+
+
+class StaleModelError(DocklineError):
+    """The warehouse no longer holds the rows that a model was tested on."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from dockline import schemas
-from dockline.functions.expressions import listed, named
+from dockline.functions.expressions import listed, named, quoted
 from dockline.operators import dimensions, facts
 from dockline.operators.joins import Lookup, look_up, rows_named_by, union_all
 from dockline.operators.kpis import MONTH, demand_of
@@ -29,7 +29,8 @@ def customer_changes(lines: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .select("customer_id", "first_seen", "latest.*")
     )
-    changes = materialize(_differences(latest, stored, "customer_id", schemas.CUSTOMER_ATTRIBUTES))
+    known = dimensions.CUSTOMER.named_by(stored, lines)
+    changes = materialize(_differences(latest, known, "customer_id", schemas.CUSTOMER_ATTRIBUTES))
     updated = changes.where("action = 'updated'").select("*", "stored.customer_key")
     inserted = dimensions.CUSTOMER.keyed(changes.where("action = 'inserted'"), stored)
     return updated.unionByName(inserted).select(*schemas.TABLES["dim_customer"], "action")
@@ -40,7 +41,8 @@ def line_changes(lines: DataFrame, star: Star) -> DataFrame:
 
     An update takes the 16 line attributes; the line stays with its order and its dimension rows.
     """
-    latest = last_per_key(facts.fact_versions(lines, star), ["order_item_id"], "feed_pos")
+    versions = facts.fact_versions(lines, dimensions.narrowed_to(star, lines))
+    latest = last_per_key(versions, ["order_item_id"], "feed_pos")
     kept = {name: f"if(stored IS NULL, {name}, stored.{name})" for name in ("order_id", *schemas.FOREIGN_KEYS)}
     stored = rows_named_by(star["fact_orders"], lines, "order_item_id")
     return _differences(latest, stored, "order_item_id", schemas.LINE_ATTRIBUTES).select(
@@ -76,12 +78,13 @@ def uncounted_lines(lines: DataFrame, counted: DataFrame) -> DataFrame:
         "sales",
         "order_profit_per_order",
     )
-    return facts.unstored(first_per_key(versions, ["order_item_id"], "feed_pos"), counted)
+    return first_per_key(facts.unstored(versions, counted), ["order_item_id"], "feed_pos")
 
 
 def product_categories(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each product's category: the stored one, or for a new product that of its first line."""
-    known = stored.selectExpr("product_card_id", "category_name", "false AS is_new", "product_key AS place")
+    """The category of each product in the lines: the stored one, or for a new product that of its first line."""
+    listing = stored.selectExpr("product_card_id", "category_name", "false AS is_new", "product_key AS place")
+    known = dimensions.PRODUCT.named_by(listing, lines)
     seen = lines.where("product_card_id IS NOT NULL").selectExpr(
         "product_card_id", "category_name", "true AS is_new", "feed_pos AS place"
     )
@@ -113,3 +116,25 @@ def revised_months(demand: DataFrame, added: DataFrame) -> DataFrame:
             *named(**{name: f"CAST(sum({name}) AS decimal(22,2))" for name in ("sales", "profit")}),
         )
     )
+
+
+def comparable_rows(artifact: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of any shape as ``artifact``, ``key`` and ``content``. A row without key stands for the artifact itself."""
+    identity = f"to_json(struct({listed(key)}))" if key else "''"
+    described = rows.select(*named(artifact=quoted(artifact), key=identity, content="to_json(struct(*))"))
+    return union_all([described, rows.sparkSession.sql(f"SELECT {quoted(artifact)} AS artifact")])
+
+
+def artifact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per artifact of two sets of ``comparable_rows``: its rows on each side, and those added, removed or changed."""
+    sides = union_all([before.withColumnRenamed("content", "old"), after.withColumnRenamed("content", "new")])
+    pairs = sides.groupBy("artifact", "key").agg(*named(old="max(old)", new="max(new)"))
+    return pairs.groupBy("artifact").agg(
+        *named(
+            rows_before="count(old)",
+            rows_after="count(new)",
+            rows_added="count_if(old IS NULL AND new IS NOT NULL)",
+            rows_removed="count_if(old IS NOT NULL AND new IS NULL)",
+            rows_changed="count_if(old <> new)",
+        )
+    )

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dockline.errors import MissingClassError
 from dockline.functions.expressions import named
@@ -20,8 +20,9 @@ from dockline.operators.holdout import SEED
 from dockline.session import checkpointed
 
 # A fit makes hundreds of passes, so its tasks should be neither trivial nor too big to cache.
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
+USUAL_TASKS = 64
 
 # A tenth of the training rows tell boosting when to stop. The draw is independent of the split's.
 IS_VALIDATION = f"(pmod(hash({SEED}, order_item_id), 10) = 0)"
@@ -29,14 +30,24 @@ IS_VALIDATION = f"(pmod(hash({SEED}, order_item_id), 10) = 0)"
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the boosted trees. Boosting ends once a round cuts the loss by less than the share ``min_gain``."""
+    """Settings of the boosted trees.
+
+    Boosting ends when ``patience`` rounds in a row don't lower the validation loss, and keeps the best round.
+    Every level of every tree reads all fitted rows, so of more than ``max_rows`` training rows, about that many
+    are drawn by a hash of their id, the same share of each class. All rows are still scored and evaluated.
+    """
 
     max_rounds: int = 250
     learning_rate: float = 0.08
     max_depth: int = 7
     min_leaf_rows: int = 20
-    max_bins: int = 32
-    min_gain: float = 1e-4
+    max_bins: int = 255
+    patience: int = 10
+    max_rows: int = 500_000
+
+    def budgets(self) -> list[int]:
+        """The numbers of rounds to try. MLlib can't resume a fit, so each is a good deal more than the last."""
+        return sorted({min(factor * self.patience, self.max_rounds) for factor in (4, 12)} | {self.max_rounds})
 
 
 DEFAULT_BOOSTING = Boosting()
@@ -49,7 +60,6 @@ class Examples:
     encoder: Encoder
     vectors: DataFrame
     rows: int
-    can_validate: bool
 
     def model_with(self, classifier: Model) -> PipelineModel:
         """A fitted ``classifier`` behind the preprocessing, so that it takes raw features."""
@@ -58,25 +68,26 @@ class Examples:
 
 def prepare(training: DataFrame, features: Sequence[str] = FEATURES) -> Examples:
     """Learn scales, levels and class weights from the ``training`` rows alone, and apply them."""
-    counts = training.selectExpr("count(*)", "count_if(is_late = 1)", f"count_if({IS_VALIDATION})")
-    rows, late, validation = counts.first()
+    rows, late = training.selectExpr("count(*)", "count_if(is_late = 1)").first()
     if late in (0, rows):
         raise MissingClassError(f"Training needs late and not-late lines, but {late} of {rows} rows are late.")
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), math.ceil(rows / MAX_ROWS_PER_TASK))
-    # Trees take their split points from a sample; a fixed row order makes that repeatable.
-    arranged = training.repartition(tasks, "order_item_id").sortWithinPartitions("order_item_id")
     encoder = learn_encoder(training, features)
-    can_validate = 0 < validation < rows
-    vectors = encoder.pipeline.transform(arranged).select(
+    vectors = encoder.pipeline.transform(_arranged(training, rows)).select(
+        "order_item_id",
         VECTOR,
         *named(
             label="double(is_late)",
             weight=f"{rows} / (2D * if(is_late = 1, {late}, {rows - late}))",
-            is_validation=IS_VALIDATION if can_validate else "false",
+            is_validation=IS_VALIDATION,
         ),
     )
-    return Examples(encoder, checkpointed(vectors), rows, can_validate)
+    return Examples(encoder, checkpointed(vectors), rows)
+
+
+def _arranged(training: DataFrame, rows: int) -> DataFrame:
+    """Trees take their split points from a sample of each task, so tasks and order depend on the rows alone."""
+    tasks = max(min(math.ceil(rows / MIN_ROWS_PER_TASK), USUAL_TASKS), math.ceil(rows / MAX_ROWS_PER_TASK))
+    return training.repartition(tasks, "order_item_id").sortWithinPartitions("order_item_id")
 
 
 def fit_logistic(examples: Examples, max_iterations: int = 2000) -> PipelineModel:
@@ -88,28 +99,75 @@ def fit_logistic(examples: Examples, max_iterations: int = 2000) -> PipelineMode
     return examples.model_with(regression.fit(examples.vectors))
 
 
-def fit_boosted_trees(examples: Examples, boosting: Boosting = DEFAULT_BOOSTING) -> PipelineModel:
-    """Add trees under log loss for as long as the loss on the validation rows falls.
+@dataclass(frozen=True)
+class BoostingRun:
+    """All trees that were grown, the rows they were fitted on, and the validation loss of each round that counts."""
+
+    trees: GBTClassificationModel
+    fitted: DataFrame
+    validation_losses: Sequence[float | None]
+    best_round: int
+
+
+def boost(examples: Examples, boosting: Boosting = DEFAULT_BOOSTING) -> BoostingRun:
+    """Add trees under log loss until the patience or the rounds run out.
 
-    A handful of rows may leave none to validate on; the model is then a single tree.
+    Where a handful of rows leaves none to validate on, or none to fit, all of them are fitted for all rounds.
     """
-    trees = GBTClassifier(
+    rows = examples.vectors
+    if examples.rows > boosting.max_rows:
+        drawn = rows.where(f"pmod(xxhash64('fit', {SEED}, order_item_id), {examples.rows}) < {boosting.max_rows}")
+        rows = checkpointed(_arranged(drawn, boosting.max_rows))
+    fitted, validation = rows.where("NOT is_validation"), rows.where("is_validation")
+    booster = GBTClassifier(
         weightCol="weight",
-        maxIter=1,
         stepSize=boosting.learning_rate,
         maxDepth=boosting.max_depth,
         minInstancesPerNode=boosting.min_leaf_rows,
         maxBins=boosting.max_bins,
         seed=SEED,
     )
-    if examples.can_validate:
-        trees.setParams(
-            validationIndicatorCol="is_validation", validationTol=boosting.min_gain, maxIter=boosting.max_rounds
-        )
-    return examples.model_with(trees.fit(examples.vectors))
+    if fitted.isEmpty() or validation.isEmpty():
+        rounds = boosting.max_rounds
+        return BoostingRun(booster.setMaxIter(rounds).fit(rows), rows, [None] * rounds, rounds)
+    for budget in boosting.budgets():
+        trees = booster.setMaxIter(budget).fit(fitted)
+        losses = _log_losses(trees, validation)
+        best = _best_round(losses, boosting.patience)
+        if best + boosting.patience <= budget:
+            break
+    return BoostingRun(trees, fitted, losses[: best + boosting.patience], best)
 
 
-def with_probability(rows: DataFrame, model: PipelineModel, name: str = "p_late") -> DataFrame:
+def fit_boosted_trees(examples: Examples, boosting: Boosting = DEFAULT_BOOSTING) -> PipelineModel:
+    """The trees of ``boost`` up to its best round."""
+    run = boost(examples, boosting)
+    return examples.model_with(_first_trees(examples.vectors.sparkSession, run.trees, run.best_round))
+
+
+def _best_round(losses: Sequence[float], patience: int) -> int:
+    """The round, from 1, with the lowest loss before ``patience`` rounds in a row fail to lower it."""
+    best = 1
+    for number, loss in enumerate(losses, 1):
+        if number <= best + patience and loss < losses[best - 1]:
+            best = number
+    return best
+
+
+def _log_losses(trees: GBTClassificationModel, rows: DataFrame) -> list[float]:
+    """The weighted log loss after each round. MLlib reports the deviance, which is twice that."""
+    return [deviance / 2 for deviance in trees.evaluateEachIteration(rows)]
+
+
+def _first_trees(spark: SparkSession, trees: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The ensemble cut short, through a public constructor that only the JVM side of MLlib offers."""
+    whole = trees._java_obj
+    build = getattr(spark._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
+    shorter = GBTClassificationModel(build(trees.uid, whole.trees()[:count], whole.treeWeights()[:count]))
+    return trees._copyValues(shorter)
+
+
+def with_probability(rows: DataFrame, model: Model, name: str = "p_late") -> DataFrame:
     """Add the probability of late delivery to rows that have all the model's features."""
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
@@ -129,19 +187,13 @@ def coefficient_table(examples: Examples, model: PipelineModel) -> DataFrame:
     return examples.vectors.sparkSession.createDataFrame(table).select("*", *named(odds_ratio="exp(coefficient)"))
 
 
-def loss_curve(examples: Examples, model: PipelineModel) -> DataFrame:
-    """The weighted log loss of a boosted ``model`` after each round, on the fitted and validation rows."""
-    trees = model.stages[-1]
-    fitted = trees.evaluateEachIteration(examples.vectors.where("NOT is_validation"))
-    held_out = examples.vectors.where("is_validation")
-    validation = pa.array(trees.evaluateEachIteration(held_out) if examples.can_validate else [None], pa.float64())
-    rounds = pa.table({"round": range(1, len(fitted) + 1), "fitted": fitted, "validation": validation})
-    # MLlib reports the deviance, which is twice the log loss.
-    return examples.vectors.sparkSession.createDataFrame(rounds).select(
-        named(
-            round="int(round)",
-            train_loss="fitted / 2",
-            validation_loss="validation / 2",
-            is_best=f"round = {trees.getNumTrees}",
-        )
-    )
+def loss_curve(run: BoostingRun) -> DataFrame:
+    """The weighted log loss on the fitted and the validation rows after each round, until the patience ran out."""
+    rounds = range(1, len(run.validation_losses) + 1)
+    curve = {
+        "round": pa.array(rounds, pa.int32()),
+        "train_loss": _log_losses(run.trees, run.fitted)[: len(rounds)],
+        "validation_loss": pa.array(run.validation_losses, pa.float64()),
+        "is_best": [number == run.best_round for number in rounds],
+    }
+    return run.fitted.sparkSession.createDataFrame(pa.table(curve))

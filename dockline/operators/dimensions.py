@@ -7,6 +7,7 @@ same tables however they are partitioned.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,8 +16,10 @@ from pyspark.sql import DataFrame
 from dockline import schemas
 from dockline.functions.dates import day_key, iso_weekday
 from dockline.functions.expressions import listed, named
-from dockline.operators.joins import join_on
+from dockline.operators.joins import fits_broadcast, join_on, rows_named_by
 from dockline.operators.ordering import first_per_key, numbered
+from dockline.operators.star import Star
+from dockline.session import materialize
 
 TOWN = ("city", "country")
 
@@ -117,11 +120,15 @@ def located_places(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension table, what identifies its members, and how to find them in order lines."""
+    """A dimension table, what identifies its members, and how to find them in order lines.
+
+    One that ``grows`` with the business has a single integer as its natural key.
+    """
 
     table: str
     natural_key: tuple[str, ...]
     members: Callable[[DataFrame], DataFrame]
+    grows: bool = False
 
     @property
     def key(self) -> str:
@@ -134,10 +141,16 @@ class Dimension:
 
     def additions(self, lines: DataFrame, stored: DataFrame) -> DataFrame:
         """The rows to append to the ``stored`` table so that it covers ``lines``."""
-        known = stored.select(*self.natural_key)
+        known = self.named_by(stored.select(*self.natural_key), lines)
         unknown = join_on(self.members(lines), known, self.natural_key, "left_anti", nulls_match=True)
         return self.keyed(unknown, stored).select(*schemas.TABLES[self.table])
 
+    def named_by(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """At least the ``stored`` rows that a ``batch`` names, so that a small batch never shuffles a large table."""
+        if not self.grows or fits_broadcast(stored):
+            return stored
+        return materialize(rows_named_by(stored, batch, *self.natural_key))
+
     def keyed(self, members: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """Give new ``members`` the surrogate keys that follow the highest stored one."""
         if self.key in self.natural_key:
@@ -147,10 +160,16 @@ class Dimension:
 
 
 DATE = Dimension("dim_date", ("date_key",), days)
-CUSTOMER = Dimension("dim_customer", ("customer_id",), customers)
-PRODUCT = Dimension("dim_product", ("product_card_id",), products)
+CUSTOMER = Dimension("dim_customer", ("customer_id",), customers, grows=True)
+PRODUCT = Dimension("dim_product", ("product_card_id",), products, grows=True)
 GEOGRAPHY = Dimension("dim_geography", schemas.PLACE, located_places)
 SHIPPING_MODE = Dimension("dim_shipping_mode", ("shipping_mode_name",), shipping_modes)
 
 SURROGATE_KEYED = (CUSTOMER, PRODUCT, GEOGRAPHY, SHIPPING_MODE)
 DIMENSIONS = (DATE, *SURROGATE_KEYED)
+
+
+def narrowed_to(star: Star, lines: DataFrame) -> Star:
+    """The keys of the members that a batch of ``lines`` may look up, in place of the whole dimensions."""
+    keys = {one.table: one.named_by(star[one.table].select(one.key, *one.natural_key), lines) for one in SURROGATE_KEYED}
+    return ChainMap(keys, star)

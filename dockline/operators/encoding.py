@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from dockline.errors import DocklineError
 from dockline.functions.expressions import listed, named, quoted
 from dockline.operators.features import CATEGORICAL, FEATURES, NUMERIC, fill_unknown
 from dockline.operators.joins import Lookup, look_up
-from dockline.operators.ordering import ranked
+from dockline.operators.ordering import numbered, ranked
 from dockline.session import materialize
 
 VECTOR = "features"
@@ -113,22 +114,29 @@ def indicator_slots(rows: DataFrame, row_id: str, levels: DataFrame) -> DataFram
     return look_up(values, [Lookup(slots, ["feature", "value"])], row_id)
 
 
-def vector_slots(rows: DataFrame, encoder: Encoder) -> DataFrame:
-    """Each line's vector spelt out: a row for every numeric slot and every indicator that is 1."""
-    if not encoder.levels:
-        schema = "order_item_id bigint, slot int, slot_name string, value double, vector_size int"
-        return rows.sparkSession.createDataFrame([], schema)
-    return (
-        encoder.pipeline.transform(rows)
-        .select("order_item_id", F.posexplode(vector_to_array(VECTOR)).alias("slot", "value"))
-        .where(f"slot < {len(encoder.scales)} OR value <> 0")
-        .select(
-            "order_item_id",
-            "slot",
-            *named(
-                slot_name=f"array({listed(map(quoted, encoder.slot_names))})[slot]",
-                value="value",
-                vector_size=str(len(encoder.slot_names)),
-            ),
-        )
+def vector_slots(usable: DataFrame) -> DataFrame:
+    """Each line's vector spelt out: a row for every numeric slot and every indicator that is 1.
+
+    Scales and levels are learnt from the same rows. The levels stay in a table, so there may be any number.
+    """
+    feature_order = F.expr(f"array_position(array({listed(map(quoted, CATEGORICAL))}), feature)")
+    levels = numbered(learn_levels(usable), [feature_order, "value"], "slot", after=len(NUMERIC) - 1)
+    slots = levels.selectExpr("concat(feature, '=', value) AS slot_name", "int(slot) AS slot")
+    own_levels = listed(f"concat('{name}=', {name})" for name in CATEGORICAL)
+    indicators = usable.selectExpr("order_item_id", f"explode(array({own_levels})) AS slot_name", "1D AS value")
+    entries = listed(
+        f"{slot}, '{name}', {scale.applied_to(name)}" for slot, (name, scale) in enumerate(learn_scales(usable).items())
     )
+    numbers = usable.selectExpr("order_item_id", f"stack({len(NUMERIC)}, {entries}) AS (slot, slot_name, value)")
+    spelt_out = numbers.unionByName(look_up(indicators, [Lookup(slots, ["slot_name"])], "order_item_id"))
+    return spelt_out.withColumn("vector_size", F.lit(len(NUMERIC) + levels.count()))
+
+
+def feature_slots(model: PipelineModel) -> dict[str, range]:
+    """Which slots of its vector each raw feature fills in a model that begins with an ``Encoder``'s stages."""
+    _, indicators, assembler, *_ = model.stages
+    owners = [column.removesuffix("_scaled") for column in assembler.getInputCols()[:-1]]
+    owners += [level.partition("=")[0] for level in indicators.vocabulary]
+    widths = Counter(owners)
+    edges = pairwise(accumulate(widths.values(), initial=0))
+    return {feature: range(start, stop) for feature, (start, stop) in zip(widths, edges)}

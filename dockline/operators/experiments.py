@@ -1,15 +1,19 @@
-"""Experiments that refit the logistic model: with fewer features, and on earlier years only."""
+"""Experiments that refit the models: with fewer features, on earlier years only, and fold by fold."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
+from itertools import product
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dockline.errors import MissingClassError
 from dockline.functions import risk
-from dockline.functions.expressions import named
-from dockline.operators.classifiers import fit_logistic, prepare, with_probability
+from dockline.functions.expressions import listed, named, quoted
+from dockline.operators.classifiers import Examples, fit_logistic, prepare, with_probability
 from dockline.operators.evaluation import confusion_counts
 from dockline.operators.features import FEATURES
 from dockline.operators.holdout import choose_holdout
@@ -17,6 +21,8 @@ from dockline.operators.joins import union_all
 from dockline.operators.roc import roc_auc
 from dockline.session import concurrently
 
+Fit = Callable[[Examples], PipelineModel]
+
 ENGINEERED = ("is_international", "order_quarter", "order_item_discount")
 REDUCED_FEATURE_SETS = {
     "without_engineered": tuple(name for name in FEATURES if name not in ENGINEERED),
@@ -79,6 +85,36 @@ def backtest(
     )
 
 
+def cross_validation(usable: DataFrame, candidates: Mapping[str, Fit], folds: int = 3) -> DataFrame:
+    """Per candidate and fold: the AUC of a fit on the other folds. A fold holds whole orders, by ``order_id``.
+
+    ``is_best`` marks the candidate with the highest ``mean_auc``, the one named first on a tie.
+    """
+    fold = F.expr(f"int(pmod(order_id, {folds}))")
+    if usable.select(fold, "is_late").distinct().count() < 2 * folds:
+        raise MissingClassError(f"Cross-validation needs late and not-late lines in each of its {folds} folds.")
+    spark = usable.sparkSession
+    examples = concurrently(spark, lambda number: prepare(usable.where(fold != number)), range(folds))
+
+    def held_out_scores(trial: tuple[str, int]) -> DataFrame:
+        name, number = trial
+        scored = with_probability(usable.where(fold == number), candidates[name](examples[number]))
+        described = named(candidate=quoted(name), fold=str(number), train_rows=f"{examples[number].rows}L")
+        return scored.select(*described, "is_late", "p_late")
+
+    scores = union_all(concurrently(spark, held_out_scores, product(candidates, range(folds))).values())
+    trial = ["candidate", "fold", "train_rows"]
+    all_folds = "PARTITION BY candidate ORDER BY fold ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    areas = roc_auc(scores, trial).select(
+        *trial,
+        *named(test_rows="late_lines + other_lines", late_rows="late_lines"),
+        "roc_auc",
+        *named(mean_auc=f"avg(roc_auc) OVER ({all_folds})"),
+    )
+    best_first = f"mean_auc DESC, array_position(array({listed(map(quoted, candidates))}), candidate)"
+    return areas.select("*", *named(is_best=f"rank() OVER (ORDER BY {best_first}) = 1"))
+
+
 def _fit_and_score(training: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
     examples = prepare(training, features)
     scored = with_probability(test, fit_logistic(examples))

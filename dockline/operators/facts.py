@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from dockline import schemas
 from dockline.functions.dates import day_key
 from dockline.functions.expressions import named
-from dockline.operators.dimensions import CUSTOMER, GEOGRAPHY, PRODUCT, SHIPPING_MODE
-from dockline.operators.joins import Lookup, look_up
-from dockline.operators.ordering import first_per_key
+from dockline.operators.dimensions import CUSTOMER, GEOGRAPHY, PRODUCT, SHIPPING_MODE, narrowed_to
+from dockline.operators.joins import Lookup, look_up, rows_missing_from
+from dockline.operators.ordering import first_per_key_in_order
 from dockline.operators.star import Star
+from dockline.session import materialize
 
 HAS_LINE_IDS = "order_item_id IS NOT NULL AND order_id IS NOT NULL"
 
@@ -60,10 +61,20 @@ def fact_versions(lines: DataFrame, star: Star) -> DataFrame:
 
 
 def build_fact(lines: DataFrame, star: Star) -> DataFrame:
-    """One fact row per order line, from its first version."""
-    return first_per_key(fact_versions(lines, star), ["order_item_id"], "feed_pos").drop("feed_pos")
+    """One fact row per order line, from its first version.
+
+    They come in id order, so that recent lines share files and later corrections leave the older files alone.
+    """
+    versions = fact_versions(lines, star)
+    return first_per_key_in_order(versions, "order_item_id", "feed_pos", lines.where(HAS_LINE_IDS)).drop("feed_pos")
+
+
+def new_fact_rows(lines: DataFrame, star: Star) -> DataFrame:
+    """The ``build_fact`` rows that the stored fact lacks. Stored lines are dropped before any key is looked up."""
+    new_lines = materialize(unstored(lines.where(HAS_LINE_IDS), star["fact_orders"]))
+    return build_fact(new_lines, narrowed_to(star, new_lines))
 
 
 def unstored(lines: DataFrame, fact: DataFrame) -> DataFrame:
-    """The lines, one row each, whose id ``fact`` doesn't hold."""
-    return lines.join(fact, "order_item_id", "left_anti")
+    """The lines whose id ``fact`` doesn't hold."""
+    return rows_missing_from(lines, fact, "order_item_id")

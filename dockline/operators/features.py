@@ -49,6 +49,7 @@ _FROM_DIMENSIONS = {
     "order_day_of_week": ("day_of_week", ["day_of_week"]),
     "order_month": ("month_number", ["month_number"]),
     "order_quarter": ("quarter", ["quarter"]),
+    "order_day": ("order_day", ["order_day"]),
     "order_year": ("year(order_day)", ["order_day"]),
     "is_international": (flag(IS_INTERNATIONAL), ["origin_market", "destination_market"]),
 }
@@ -110,4 +111,4 @@ def new_order_features(lines: DataFrame, fact: DataFrame) -> DataFrame:
     versions = lines.where("order_item_id IS NOT NULL").select(
         "order_item_id", "feed_pos", *named(**{name: derived.get(name, name) for name in FEATURES})
     )
-    return fill_unknown(unstored(first_per_key(versions, ["order_item_id"], "feed_pos"), fact).drop("feed_pos"))
+    return fill_unknown(first_per_key(unstored(versions, fact), ["order_item_id"], "feed_pos").drop("feed_pos"))

@@ -5,13 +5,15 @@ from __future__ import annotations
 import random
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockline.functions.expressions import listed, named, quoted
 from dockline.operators.classifiers import with_probability
-from dockline.operators.features import FEATURES
+from dockline.operators.encoding import VECTOR, feature_slots
 from dockline.operators.holdout import SEED
+from dockline.operators.joins import union_all
 from dockline.operators.ordering import numbered, ranked
 from dockline.operators.roc import roc_auc
 
@@ -20,7 +22,7 @@ def permutation_importance(
     test: DataFrame, model: PipelineModel, repeats: int = 5, top: int = 12, seed: int = SEED
 ) -> DataFrame:
     """The ``top`` features by the mean AUC drop over ``repeats`` shuffles of all ``test`` rows."""
-    areas = roc_auc(with_probability(shuffled_variants(test, repeats, seed), model), ["feature", "repeat"])
+    areas = roc_auc(shuffled_scores(test, model, repeats, seed), ["feature", "repeat"])
     drops = areas.select(
         "feature",
         *named(
@@ -36,29 +38,43 @@ def permutation_importance(
     return ranked(summary, [F.desc("importance_mean"), "feature"]).where(f"position <= {top}")
 
 
-def shuffled_variants(test: DataFrame, repeats: int, seed: int) -> DataFrame:
-    """The rows once per ``repeat`` and shuffled ``feature``, and once unshuffled, with a null feature.
+def shuffled_scores(test: DataFrame, model: PipelineModel, repeats: int, seed: int) -> DataFrame:
+    """Each row's score per ``repeat`` with one ``feature`` taken from ``donor_id``, and unshuffled, with nulls there.
 
-    The rows are seated on a circle in random order. In each repeat every row takes the feature
-    from the row a random number of seats further on, which is a permutation of the whole set
-    that costs one sort and one join on a unique key.
+    Rows are encoded once, and a feature is shuffled by swapping its slots. Where the donor has the row's own
+    value, the unshuffled score stands and the model isn't asked.
+    """
+    outputs = {"p_late": vector_to_array("probability")[1], "own": vector_to_array(VECTOR)}
+    encoded = model.transform(test).withColumns(outputs).select("order_item_id", "is_late", *outputs)
+    seated = numbered(encoded, [F.expr(f"xxhash64('seat', {seed}, order_item_id)")], "seat", after=-1)
+    blocks = [f"{quoted(name)}, {slots.start}, {len(slots)}" for name, slots in feature_slots(model).items()]
+    each_feature = f"stack({len(blocks)}, {listed(blocks)}) AS (feature, skipped, width)"
+    variants = _with_donors(seated, repeats, seed).selectExpr("*", each_feature)
+    taken = "slice(donor, skipped + 1, width)"
+    differs = F.expr(f"{taken} <> slice(own, skipped + 1, width)")
+    swapped = F.expr(f"concat(slice(own, 1, skipped), {taken}, slice(own, skipped + width + 1, size(own)))")
+    identity = ("feature", "repeat", "order_item_id", "donor_id", "is_late")
+    changed = variants.where(differs).select(*identity, array_to_vector(swapped).alias(VECTOR))
+    return union_all(
+        [
+            with_probability(changed, model.stages[-1]).drop(VECTOR),
+            variants.where(~differs).select(*identity, "p_late"),
+            seated.select("order_item_id", "is_late", "p_late"),
+        ]
+    )
+
+
+def _with_donors(seated: DataFrame, repeats: int, seed: int) -> DataFrame:
+    """Pair the rows, which sit on a circle in random order, with those a random number of seats away.
+
+    Each repeat is then a permutation of the whole set, for one sort and one join on a unique key.
     """
-    seated = numbered(test, [F.expr(f"xxhash64('seat', {seed}, order_item_id)")], "seat", after=-1)
     seats = seated.count()
     draw = random.Random(seed)
     turns = listed(f"{draw.randrange(1, max(seats, 2))}L" for _ in range(repeats))
     donors = seated.selectExpr("*", f"posexplode(array({turns})) AS (repeat, turn)").select(
-        "repeat", *named(seat=f"pmod(seat + turn, {max(seats, 1)})", donor=f"struct({listed(FEATURES)})")
-    )
-    # Each joined row is about to be scored fifteen times, so its task count is not left to its size.
-    tasks = int(test.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = donors.repartition(tasks, "seat").join(seated, "seat")
-    features = listed(map(quoted, FEATURES))
-    each_feature = f"explode(if(repeat = 0, array(NULL, {features}), array({features})))"
-    return pairs.select("*", *named(feature=each_feature)).select(
-        "feature",
-        "repeat",
-        "order_item_id",
-        "is_late",
-        *named(**{name: f"if(feature = '{name}', donor.{name}, {name})" for name in FEATURES}),
+        "repeat", *named(seat=f"pmod(seat + turn, {max(seats, 1)})", donor_id="order_item_id", donor="own")
     )
+    # Each joined row is about to be scored many times, so its task count is not left to its size.
+    tasks = int(seated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return donors.repartition(tasks, "seat").join(seated.hint("merge"), "seat")

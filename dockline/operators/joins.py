@@ -6,17 +6,22 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockline.functions.expressions import listed, named
+from dockline.session import materialize
 
 # The most frequent keys are salted. None of the others can hold more than 0.2% of the rows, and
 # adaptive execution splits what skew they cause.
 HOT_KEYS = 500
 # Salting cuts a hot key into slices this many times smaller than an average partition.
 SLICES_PER_PARTITION = 256
+# A batch's keys are located to within this many steps, and reach the scan as at most this many ranges.
+KEY_STEPS = 4096
+KEY_RANGES = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -67,11 +72,18 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, n
 def rows_named_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large stored ``table`` whose integer ``key`` occurs in a ``batch``.
 
-    The batch's key range goes to the scan, which skips files outside it, and a small batch's keys
-    are sent to the table rather than the table being shuffled.
+    The ranges in which the batch's keys lie go to the scan, which skips files outside them, so one old
+    key costs one more range. A small batch's keys are sent to the table rather than the table being shuffled.
     """
-    lowest, highest = batch.selectExpr(f"min({key})", f"max({key})").first()
-    return table.where(F.col(key).between(lowest, highest)).join(batch.select(key).distinct(), key, "left_semi")
+    keys = materialize(batch.select(key).dropna().distinct())
+    in_ranges = " OR ".join(f"{key} BETWEEN {low}L AND {high}L" for low, high in _key_ranges(keys, key))
+    return table.where(in_ranges or "false").join(keys, key, "left_semi")
+
+
+def rows_missing_from(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of a ``batch`` whose integer ``key`` a stored ``table`` lacks. The table isn't shuffled for that."""
+    stored = table.select(key)
+    return batch.join(stored if fits_broadcast(stored) else rows_named_by(stored, batch, key), key, "left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -85,6 +97,18 @@ def side_by_side(frames: Iterable[DataFrame]) -> DataFrame:
     return stacked.agg(*named(**{name: f"max({name})" for name in stacked.columns}))
 
 
+def _key_ranges(keys: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few closed ranges that hold all keys and leave out the widest gaps between them."""
+    lowest, highest = keys.selectExpr(f"min({key})", f"max({key})").first()
+    if lowest is None:
+        return []
+    step = F.shiftright(key, ((highest - lowest) // KEY_STEPS).bit_length())
+    _, lows, highs = zip(*sorted(keys.groupBy(step).agg(F.min(key), F.max(key)).collect()))
+    by_gap = sorted(range(1, len(lows)), key=lambda after: highs[after - 1] - lows[after])
+    cuts = [0, *sorted(by_gap[: KEY_RANGES - 1]), len(lows)]
+    return [(lows[first], highs[after - 1]) for first, after in pairwise(cuts)]
+
+
 def _slices_of_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
     """Per lookup, into how many slices to cut each hot key, by key hash. One scan sketches them all."""
     if not lookups:

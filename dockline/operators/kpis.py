@@ -1,8 +1,14 @@
-"""The six KPI views. All rates are per order line."""
+"""The six KPI views. All rates are per order line.
+
+Each view is one SQL statement with its tables in braces, so the same definition serves DataFrames, a session and a
+catalog. Lines are summed per foreign key before they meet a dimension that can grow, which shrinks the shuffle and
+leaves no hot key.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,16 +17,112 @@ from pyspark.sql import functions as F
 from dockline.errors import UnknownViewError
 from dockline.functions.arithmetic import mean, percent, percent_of_rows, population_deviation, ratio
 from dockline.functions.delivery import DELAY_DAYS, IS_CANCELLED, IS_LATE, IS_ON_TIME, IS_OTIF, flag
-from dockline.functions.expressions import named
-from dockline.operators.joins import side_by_side
+from dockline.functions.expressions import listed, named
 from dockline.operators.ordering import ranked
-from dockline.operators.star import Star, lines_with
+from dockline.operators.star import Star
 
 TOTAL_SALES = "sum(sales)"
 TOTAL_PROFIT = "sum(order_profit_per_order)"
 MARGIN_PCT = percent(TOTAL_PROFIT, TOTAL_SALES)
 
 MONTH = ("year", "month_number", "month_name")
+ROUTE = ("origin_market", "destination_country")
+
+# Beside a distinct count, every partial sum would be shuffled once per order; apart, only the ids are.
+_SUMMARY = f"""
+SELECT count(*) AS total_order_lines,
+    (SELECT count(DISTINCT order_id) FROM {{fact_orders}}) AS total_orders,
+    {percent_of_rows(IS_OTIF)} AS otif_rate_pct,
+    {percent_of_rows(IS_LATE)} AS late_delivery_rate_pct,
+    {percent_of_rows(IS_CANCELLED)} AS cancellation_rate_pct,
+    {mean(DELAY_DAYS)} AS avg_transit_variance_days,
+    {population_deviation(DELAY_DAYS)} AS stddev_transit_variance,
+    {TOTAL_SALES} AS total_sales,
+    {TOTAL_PROFIT} AS total_profit,
+    {MARGIN_PCT} AS overall_margin_pct
+FROM {{fact_orders}}
+"""
+
+_MODE_SCORECARD = f"""
+SELECT shipping_mode_name,
+    count(*) AS volume,
+    {percent_of_rows(IS_ON_TIME)} AS on_time_pct,
+    {mean("days_for_shipping_real")} AS avg_actual_days,
+    {mean("days_for_shipping_scheduled")} AS avg_scheduled_days,
+    {mean(DELAY_DAYS)} AS avg_delay_days,
+    {percent_of_rows(IS_LATE)} AS late_pct,
+    {TOTAL_PROFIT} AS total_profit,
+    {mean("order_item_profit_ratio", scale=4)} AS avg_profit_ratio
+FROM {{fact_orders}} JOIN {{dim_shipping_mode}} USING (shipping_mode_key)
+GROUP BY shipping_mode_name
+"""
+
+_MARKETS = f"""
+SELECT market,
+    count(*) AS volume,
+    {percent_of_rows(IS_OTIF)} AS otif_rate_pct,
+    {mean(DELAY_DAYS)} AS avg_delay_days,
+    {TOTAL_SALES} AS total_sales,
+    {TOTAL_PROFIT} AS total_profit,
+    {MARGIN_PCT} AS margin_pct
+FROM {{fact_orders}} JOIN {{dim_geography}} ON order_geography_key = geography_key
+GROUP BY market
+"""
+
+_DEMAND = f"""
+WITH per_product AS (
+    SELECT {listed(MONTH)}, product_key, count(*) AS lines, sum(order_item_quantity) AS units,
+        {TOTAL_SALES} AS product_sales, {TOTAL_PROFIT} AS product_profit
+    FROM {{fact_orders}} JOIN {{dim_date}} ON order_date_key = date_key
+    GROUP BY {listed(MONTH)}, product_key
+)
+SELECT {listed(MONTH)}, category_name,
+    sum(lines) AS order_lines,
+    sum(units) AS units_sold,
+    CAST(sum(product_sales) AS decimal(22,2)) AS sales,
+    CAST(sum(product_profit) AS decimal(22,2)) AS profit
+FROM per_product JOIN {{dim_product}} USING (product_key)
+GROUP BY {listed(MONTH)}, category_name
+"""
+
+# Two distinct counts in one aggregate would triple every line. Only the pairs of customer and order
+# meet the customers unsummed; adaptive execution splits a hot customer's share of that join.
+_SEGMENTS = f"""
+WITH per_key AS (
+    SELECT customer_key, count(*) AS lines, count_if({IS_LATE}) AS late_lines,
+        {TOTAL_SALES} AS sales, {TOTAL_PROFIT} AS profit
+    FROM {{fact_orders}} GROUP BY customer_key
+), sums AS (
+    SELECT customer_segment, count(DISTINCT customer_id) AS unique_customers,
+        sum(lines) AS all_lines, sum(late_lines) AS all_late_lines,
+        CAST(sum(sales) AS decimal(22,2)) AS total_sales, CAST(sum(profit) AS decimal(22,2)) AS total_profit
+    FROM per_key JOIN {{dim_customer}} USING (customer_key) GROUP BY customer_segment
+), orders AS (
+    SELECT customer_segment AS segment, count(DISTINCT order_id) AS unique_orders
+    FROM {{fact_orders}} JOIN {{dim_customer}} USING (customer_key) GROUP BY customer_segment
+)
+SELECT customer_segment, unique_orders, unique_customers, total_sales, total_profit,
+    {percent("total_profit", "total_sales")} AS margin_pct,
+    {ratio("total_sales", "unique_customers")} AS avg_sales_per_customer,
+    {percent("all_late_lines", "all_lines")} AS late_pct
+FROM sums JOIN orders ON customer_segment <=> segment
+"""
+
+
+def _routes(min_lines: int = 50, top: int = 20) -> str:
+    return f"""
+    SELECT origin.market AS origin_market, destination.country AS destination_country,
+        count(*) AS shipment_count,
+        {mean(DELAY_DAYS)} AS avg_delay_days,
+        {percent_of_rows(IS_LATE)} AS late_pct
+    FROM {{fact_orders}}
+    JOIN {{dim_geography}} AS origin ON order_geography_key = origin.geography_key
+    JOIN {{dim_geography}} AS destination ON customer_geography_key = destination.geography_key
+    GROUP BY origin.market, destination.country
+    HAVING count(*) >= {min_lines}
+    ORDER BY avg_delay_days DESC, {listed(ROUTE)}
+    LIMIT {top}
+    """
 
 
 def delivery_flags(fact: DataFrame) -> DataFrame:
@@ -39,64 +141,22 @@ def delivery_flags(fact: DataFrame) -> DataFrame:
 
 def network_summary(star: Star) -> DataFrame:
     """One row with the ten headline figures over all lines."""
-    fact = star["fact_orders"]
-    figures = {
-        "otif_rate_pct": percent_of_rows(IS_OTIF),
-        "late_delivery_rate_pct": percent_of_rows(IS_LATE),
-        "cancellation_rate_pct": percent_of_rows(IS_CANCELLED),
-        "avg_transit_variance_days": mean(DELAY_DAYS),
-        "stddev_transit_variance": population_deviation(DELAY_DAYS),
-        "total_sales": TOTAL_SALES,
-        "total_profit": TOTAL_PROFIT,
-        "overall_margin_pct": MARGIN_PCT,
-    }
-    # In one aggregate, every partial sum would be shuffled once per order; apart, only the ids are.
-    sums = fact.agg(*named(total_order_lines="count(*)", **figures))
-    orders = fact.agg(*named(total_orders="count(DISTINCT order_id)"))
-    return side_by_side([sums, orders]).select("total_order_lines", "total_orders", *figures)
+    return _run(_SUMMARY, star)
 
 
 def mode_scorecard(star: Star) -> DataFrame:
     """Volume, punctuality and profit per shipping mode. Cancelled lines can count as on time."""
-    return (
-        lines_with(star, "shipping_mode_name")
-        .groupBy("shipping_mode_name")
-        .agg(
-            *named(
-                volume="count(*)",
-                on_time_pct=percent_of_rows(IS_ON_TIME),
-                avg_actual_days=mean("days_for_shipping_real"),
-                avg_scheduled_days=mean("days_for_shipping_scheduled"),
-                avg_delay_days=mean(DELAY_DAYS),
-                late_pct=percent_of_rows(IS_LATE),
-                total_profit=TOTAL_PROFIT,
-                avg_profit_ratio=mean("order_item_profit_ratio", scale=4),
-            )
-        )
-    )
+    return _run(_MODE_SCORECARD, star)
 
 
 def market_performance(star: Star) -> DataFrame:
     """OTIF, delay and margin per origin market."""
-    return (
-        lines_with(star, "market")
-        .groupBy("market")
-        .agg(
-            *named(
-                volume="count(*)",
-                otif_rate_pct=percent_of_rows(IS_OTIF),
-                avg_delay_days=mean(DELAY_DAYS),
-                total_sales=TOTAL_SALES,
-                total_profit=TOTAL_PROFIT,
-                margin_pct=MARGIN_PCT,
-            )
-        )
-    )
+    return _run(_MARKETS, star)
 
 
 def monthly_demand(star: Star) -> DataFrame:
     """Lines, units, sales and profit per order month and product category."""
-    return demand_of(lines_with(star, *MONTH, "category_name"))
+    return _run(_DEMAND, star)
 
 
 def demand_of(lines: DataFrame) -> DataFrame:
@@ -113,55 +173,46 @@ def demand_of(lines: DataFrame) -> DataFrame:
 
 def problem_routes(star: Star, min_lines: int = 50, top: int = 20) -> DataFrame:
     """The ``top`` market-to-country routes by mean delay, among those with ``min_lines`` lines."""
-    return (
-        lines_with(star, "origin_market", "destination_country")
-        .groupBy("origin_market", "destination_country")
-        .agg(
-            *named(
-                shipment_count="count(*)",
-                avg_delay_days=mean(DELAY_DAYS),
-                late_pct=percent_of_rows(IS_LATE),
-            )
-        )
-        .where(f"shipment_count >= {min_lines}")
-        .transform(PROBLEM_ROUTES.in_order)
-        .limit(top)
-    )
+    return _run(_routes(min_lines, top), star)
 
 
 def segment_profitability(star: Star) -> DataFrame:
     """Orders, customers, margin and lateness per customer segment."""
-    customers = "count(DISTINCT customer_id)"
-    return (
-        lines_with(star, "customer_id", "customer_segment")
-        .groupBy("customer_segment")
-        .agg(
-            *named(
-                unique_orders="count(DISTINCT order_id)",
-                unique_customers=customers,
-                total_sales=TOTAL_SALES,
-                total_profit=TOTAL_PROFIT,
-                margin_pct=MARGIN_PCT,
-                avg_sales_per_customer=ratio(TOTAL_SALES, customers),
-                late_pct=percent_of_rows(IS_LATE),
-            )
-        )
-    )
+    return _run(_SEGMENTS, star)
+
+
+def _run(statement: str, star: Star) -> DataFrame:
+    tables = {table: star[table] for table in re.findall(r"\{(\w+)\}", statement)}
+    return star["fact_orders"].sparkSession.sql(statement, **tables)
 
 
 @dataclass(frozen=True)
 class View:
-    """A KPI view: its public name, its query, and the order in which its rows are shown.
+    """A KPI view: its public name, its statement, and the order in which its rows are shown.
 
     Rows go by ``sections``, then from the ``highest`` figure down, then by the ``labels``.
     """
 
     name: str
-    query: Callable[[Star], DataFrame]
+    statement: str
     highest: str
     labels: tuple[str, ...] = ()
     sections: tuple[str, ...] = ()
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        """The columns that tell the view's rows apart."""
+        return *self.sections, *self.labels
+
+    def query(self, star: Star) -> DataFrame:
+        """The view's rows over ``star``."""
+        return _run(self.statement, star)
+
+    def definition(self, tables: Mapping[str, str]) -> str:
+        """The view as SQL over tables of these names, sorted for display."""
+        order = listed([*self.sections, f"{self.highest} DESC", *self.labels])
+        return f"SELECT * FROM ({self.statement.format_map(tables)}) ORDER BY {order}"
+
     def in_order(self, rows: DataFrame) -> DataFrame:
         """Sort this view's ``rows`` for display."""
         return rows.orderBy(*self.sections, *self._order())
@@ -178,16 +229,12 @@ class View:
         return [F.desc(self.highest), *self.labels]
 
 
-SUMMARY = View("vw_kpi_summary", network_summary, "total_order_lines")
-MODE_SCORECARD = View("vw_shipping_mode_scorecard", mode_scorecard, "volume", ("shipping_mode_name",))
-MARKETS = View("vw_market_performance", market_performance, "volume", ("market",))
-DEMAND = View("vw_category_demand_monthly", monthly_demand, "sales", ("category_name",), MONTH)
-PROBLEM_ROUTES = View(
-    "vw_top_problem_routes", problem_routes, "avg_delay_days", ("origin_market", "destination_country")
-)
-SEGMENTS = View(
-    "vw_customer_segment_profitability", segment_profitability, "total_profit", ("customer_segment",)
-)
+SUMMARY = View("vw_kpi_summary", _SUMMARY, "total_order_lines")
+MODE_SCORECARD = View("vw_shipping_mode_scorecard", _MODE_SCORECARD, "volume", ("shipping_mode_name",))
+MARKETS = View("vw_market_performance", _MARKETS, "volume", ("market",))
+DEMAND = View("vw_category_demand_monthly", _DEMAND, "sales", ("category_name",), MONTH)
+PROBLEM_ROUTES = View("vw_top_problem_routes", _routes(), "avg_delay_days", ROUTE)
+SEGMENTS = View("vw_customer_segment_profitability", _SEGMENTS, "total_profit", ("customer_segment",))
 VIEWS = (SUMMARY, MODE_SCORECARD, MARKETS, DEMAND, PROBLEM_ROUTES, SEGMENTS)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions.expressions import listed, named
+from dockline.operators.joins import HOT_KEYS
 from dockline.session import materialize
 
 # monotonically_increasing_id() holds the partition in its upper bits and the row in the lower 33.
@@ -26,6 +27,20 @@ def last_per_key(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
     return _one_per_key(rows, key, "max_by", by)
 
 
+def first_per_key_in_order(rows: DataFrame, key: str, by: str, keys: DataFrame) -> DataFrame:
+    """``first_per_key`` on an integer key, sorted by that key, with one shuffle for both.
+
+    A range can't split a key, so the later rows of the most frequent keys are dropped before the shuffle.
+    They are found in ``keys``, a cheaper source of the same ``key`` and ``by`` columns.
+    """
+    total, frequent = keys.selectExpr("count(*)", f"approx_top_k({key}, {HOT_KEYS})").first()
+    if hot := [value for value, count in frequent if count > max(total / HOT_KEYS, HOT_KEYS)]:
+        firsts = [first for _, first in keys.where(F.col(key).isin(hot)).groupBy(key).agg(F.min(by)).collect()]
+        rows = rows.where(~F.col(key).isin(hot) | F.col(by).isin(firsts))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(by))
+    return rows.repartitionByRange(key).withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], pick: str, by: str) -> DataFrame:
     """An aggregate, so each task reduces the copies of a hot key to one row before the shuffle."""
     others = listed(name for name in rows.columns if name not in key)

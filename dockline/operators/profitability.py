@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockline.functions.arithmetic import percent, total_or_zero
 from dockline.functions.delivery import IS_LATE
 from dockline.functions.expressions import listed, named
 from dockline.functions.risk import DEFAULT_COSTS
-from dockline.operators.joins import Lookup, look_up
+from dockline.operators.joins import Lookup, join_on, look_up
 from dockline.operators.kpis import TOTAL_PROFIT, TOTAL_SALES
 from dockline.operators.ordering import numbered
-from dockline.operators.star import Star, lines_with
+from dockline.operators.star import Star
 from dockline.session import materialize
 
+CUSTOMER = ("customer_id", "customer_segment")
 HIERARCHY = ("department_name", "category_name", "product_card_id")
 
 
@@ -21,23 +23,29 @@ def cost_to_serve(star: Star, cost_per_late_line: int = DEFAULT_COSTS.missed_lat
     """All customers, costliest first, by the profit left after charging for their late lines."""
     profit = total_or_zero("order_profit_per_order")
     late_lines = f"count_if({IS_LATE})"
-    customers = (
-        lines_with(star, "customer_id", "customer_segment")
-        .groupBy("customer_id", "customer_segment")
-        .agg(
-            *named(
-                orders="count(DISTINCT order_id)",
-                lines="count(*)",
-                late_lines=late_lines,
-                total_sales=total_or_zero("sales"),
-                total_profit=profit,
-                profit_after_late_cost=f"CAST({profit} - {cost_per_late_line} * {late_lines} AS decimal(22,2))",
-            )
-        )
-    )
+    sums = {
+        "orders": "count(DISTINCT order_id)",
+        "lines": "count(*)",
+        "late_lines": late_lines,
+        "total_sales": total_or_zero("sales"),
+        "total_profit": profit,
+        "profit_after_late_cost": f"CAST({profit} - {cost_per_late_line} * {late_lines} AS decimal(22,2))",
+    }
+    # Summed first, a hot customer is one row by the time it meets the dimension.
+    totals = _under_one_key_per_customer(star).groupBy("customer_key").agg(*named(**sums))
+    customers = totals.join(star["dim_customer"], "customer_key").select(*CUSTOMER, *sums)
     return numbered(customers, ["profit_after_late_cost", "customer_id"], "position")
 
 
+def _under_one_key_per_customer(star: Star) -> DataFrame:
+    """The fact, with the lines of any customer who is stored twice moved to their lowest key."""
+    stored = star["dim_customer"].select("customer_key", *CUSTOMER)
+    lowest = stored.groupBy(*CUSTOMER).agg(*named(lowest_key="min(customer_key)", keys="count(*)")).where("keys > 1")
+    moves = materialize(join_on(stored, lowest, CUSTOMER, "inner", nulls_match=True).select("customer_key", "lowest_key"))
+    lines = look_up(star["fact_orders"], [Lookup(moves, ["customer_key"])], row_id="order_item_id")
+    return lines.withColumn("customer_key", F.coalesce("lowest_key", "customer_key"))
+
+
 def product_hierarchy(star: Star) -> DataFrame:
     """Sales, margin and lateness in total (depth 0) and per department, category and product (3)."""
     products = (

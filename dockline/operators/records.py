@@ -6,6 +6,9 @@ and ``layout``.
 
 from __future__ import annotations
 
+import codecs
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +17,14 @@ from dockline.functions import csv_text
 from dockline.functions.expressions import named, quoted
 from dockline.operators.joins import Lookup, look_up
 from dockline.operators.ordering import with_running_totals
-from dockline.session import materialize
+from dockline.session import materialize, session_settings
 
 RECORDS_PER_CHUNK = 2000
 
 _SPLIT = ("file_path", "split_start")
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+_MARK = codecs.BOM_UTF8.decode("latin-1")
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 def header_check(archive: DataFrame) -> DataFrame:
@@ -65,20 +71,19 @@ def archived_records(archive: DataFrame) -> DataFrame:
     )
 
 
-def landed_records(lines: DataFrame) -> DataFrame:
-    """The records among ``read_extract_lines``, plus ``feed_pos``, their order across all files.
+def stage_records(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A scratch table of what ``parse`` makes of the records among ``read_extract_lines``.
 
-    Lines are numbered within their split, so only the list of splits is sorted. They are written
-    down first, in even chunks, because a second scan on fewer or more executors would cut the files
-    differently.
+    The records also have ``feed_pos``, their order across all files. One scan counts the lines of each split
+    and finds the headers. A second numbers the lines within their split, so no text is sorted or shuffled.
     """
-    # Only a line that names a required column can be a usable header; the rest needn't be compared.
-    possible_header = f"if(contains(line, {quoted(schemas.STORED_COLUMNS[0].header)}), line, NULL)"
-    marked = lines.select("*", *named(line_id="monotonically_increasing_id()", header=possible_header))
-    lines = materialize(marked.repartition(F.expr(f"line_id div {RECORDS_PER_CHUNK}")))
-    return (
-        look_up(lines, [Lookup(_splits(lines), _SPLIT, "inner")], row_id="line_id")
-        .select(
+    spark = lines.sparkSession
+    numbered = lines.withColumn("line_id", F.expr("if(line = '', NULL, monotonically_increasing_id())"))
+    # Spark cuts files by the number of cores unless told otherwise, and that may change between the scans.
+    same_cuts = {_FEWEST_SPLITS: spark.conf.get(_FEWEST_SPLITS, None) or spark.sparkContext.defaultParallelism}
+    with session_settings(spark, same_cuts):
+        splits = Lookup(materialize(_splits(numbered)), _SPLIT, "inner")
+        records = look_up(numbered.where("line_id IS NOT NULL"), [splits], row_id="line_id").select(
             "file_id",
             "file_name",
             *named(
@@ -88,35 +93,73 @@ def landed_records(lines: DataFrame) -> DataFrame:
             ),
             "layout",
         )
-        .where("record_no > 0")
-    )
+        return materialize(parse(records.where("record_no > 0")))
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """Per split: its file's id and layout, and how many lines come before it."""
+    """Per split with lines: its file's id and layout, and how many lines come before it."""
+    # Only a line that names a required column can be a usable header; the rest needn't be compared.
+    possible_header = f"if(contains(line, {quoted(schemas.STORED_COLUMNS[0].header)}), line, NULL)"
+    partial_sums = named(
+        line_count="count(line_id)",
+        line_id="min(line_id)",
+        bytes="sum(line_bytes)",
+        first_row="min(row_id)",
+        first_filled_row="min(if(line = '', NULL, row_id))",
+    )
+    sums = named(
+        line_count="sum(line_count)",
+        first_line_id="min(line_id)",
+        header="min_by(header, line_id)",
+        bytes="sum(bytes)",
+        starts_filled="min(first_row) <=> min(first_filled_row)",
+    )
     splits = (
-        lines.groupBy(*_SPLIT, "header")
-        .agg(*named(line_count="count(*)", line_id="min(line_id)"))
-        .groupBy(*_SPLIT)
-        .agg(*named(line_count="sum(line_count)", first_line_id="min(line_id)", header="min_by(header, line_id)"))
+        lines.select("*", *named(row_id="monotonically_increasing_id()", header=possible_header))
+        .groupBy(*_SPLIT, "file_size", "header")
+        .agg(*partial_sums)
+        .groupBy(*_SPLIT, "file_size")
+        .agg(*sums)
         .select("*", *named(file_name="substring_index(file_path, '/', -1)"))
         .select("*", *named(delivery="try_cast(regexp_extract(file_name, '^file_id=(-?[0-9]+)') AS bigint)"))
     )
-    in_file = "OVER (PARTITION BY file_path ORDER BY split_start)"
-    placed = with_running_totals(splits, [F.asc_nulls_last("delivery"), *_SPLIT], lines_so_far="line_count").select(
+    in_order = [F.asc_nulls_last("delivery"), *_SPLIT]
+    placed = with_running_totals(_placed_in_file(splits), in_order, lines_so_far="line_count").select(
         *_SPLIT,
         "file_name",
         "first_line_id",
-        *named(
-            file_id="coalesce(delivery, xxhash64(file_path))",
-            lines_before="lines_so_far - line_count",
-            lines_before_in_file=f"sum(line_count) {in_file} - line_count",
-            header=f"first(header) {in_file}",
-        ),
+        "lines_before_in_file",
+        "header",
+        *named(file_id="coalesce(delivery, xxhash64(file_path))", lines_before="lines_so_far - line_count"),
     )
     return _with_layout(placed)
 
 
+def _placed_in_file(splits: DataFrame) -> DataFrame:
+    """Give each split with lines its file's ``header`` and ``lines_before_in_file``.
+
+    The text source silently drops a leading UTF-8 byte-order mark, but in Latin-1 those bytes are text. It shows
+    as bytes that no line accounts for (one fewer if the last line has no end), and is put back: in front of the
+    header or, if its line holds nothing else, as the header.
+    """
+    in_file = "OVER (PARTITION BY file_path ORDER BY split_start)"
+    unaccounted = "file_size - sum(bytes) OVER (PARTITION BY file_path)"
+    flags = {
+        "marked": f"{unaccounted} IN ({len(_MARK) - 1}, {len(_MARK)}) AND NOT file_path RLIKE {quoted(_COMPRESSED)}",
+        "starts_filled": f"first(starts_filled) {in_file}",
+    }
+    places = {
+        "lines_before_in_file": f"sum(line_count) {in_file} - line_count + int(marked AND NOT starts_filled)",
+        "header": f"first(header) {in_file}",
+    }
+    return (
+        splits.withColumns({name: F.expr(sql) for name, sql in flags.items()})
+        .where("line_count > 0")
+        .withColumns({name: F.expr(sql) for name, sql in places.items()})
+        .withColumn("header", F.expr(f"if(marked, concat({quoted(_MARK)}, if(starts_filled, header, '')), header)"))
+    )
+
+
 def _archived_lines(archive: DataFrame) -> DataFrame:
     return archive.select("file_id", "file_name", *named(lines=csv_text.split_lines("content")))
 

@@ -8,18 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockline.operators import changes, facts
+from dockline.operators import changes, facts, history
 from dockline.operators.dimensions import DIMENSIONS, Dimension
 from dockline.operators.feed import feed_lines
+from dockline.operators.joins import rows_missing_from, rows_named_by, union_all
 from dockline.operators.kpis import DEMAND
 from dockline.session import checkpointed, concurrently, materialize
 from dockline.sources.releases import Draft, Release, current_release
-from dockline.sources.warehouse import Warehouse, open_warehouse
+from dockline.sources.warehouse import Warehouse, open_warehouse, publish_warehouse
 
 CUSTOMER_CHANGES = "customer_changes"
+CUSTOMER_HISTORY = "customer_history"
 LINE_CHANGES = "line_changes"
 COUNTED_LINES = "counted_lines"
 
+_SIGHTINGS = "customer_sightings"
 _MONTH = ("year", "month_number")
 
 
@@ -28,8 +31,8 @@ def append_feed(feed: DataFrame, warehouse_dir: str) -> Warehouse:
     draft = open_warehouse(feed.sparkSession, warehouse_dir).release.draft()
     lines = feed_lines(feed)
     star = _extend_dimensions(draft, lines)
-    draft.append("fact_orders", facts.unstored(facts.build_fact(lines, star), star["fact_orders"]))
-    return Warehouse(draft.publish())
+    draft.append("fact_orders", facts.new_fact_rows(lines, star))
+    return publish_warehouse(draft)
 
 
 def upsert_customers(feed: DataFrame, warehouse_dir: str) -> Warehouse:
@@ -41,7 +44,26 @@ def upsert_customers(feed: DataFrame, warehouse_dir: str) -> Warehouse:
     draft = star.release.draft()
     draft.write(CUSTOMER_CHANGES, changes.customer_changes(feed, star["dim_customer"]))
     draft.upsert("dim_customer", draft.read(CUSTOMER_CHANGES).drop("action"), ["customer_key"])
-    return Warehouse(draft.publish())
+    return publish_warehouse(draft)
+
+
+def record_customer_history(feed: DataFrame, warehouse_dir: str, history_dir: str) -> Release:
+    """Work a feed into the table ``customer_history``, which starts from the warehouse's customers.
+
+    The feed rows seen so far are kept beside it. So feeds may overlap or come out of order, and only the
+    customers with a new row are worked out again.
+    """
+    spark = feed.sparkSession
+    draft = current_release(spark, history_dir).draft()
+    arrived = history.sightings(feed)
+    if _SIGHTINGS in draft:
+        added = draft.append(_SIGHTINGS, rows_missing_from(arrived, draft.read(_SIGHTINGS), "feed_pos"))
+        affected = rows_named_by(draft.read(_SIGHTINGS), added, "customer_id")
+    else:
+        stored = history.first_versions(open_warehouse(spark, warehouse_dir)["dim_customer"])
+        affected = draft.append(_SIGHTINGS, union_all([arrived, stored]))
+    draft.upsert(CUSTOMER_HISTORY, history.versions(affected), ["customer_id"])
+    return draft.publish()
 
 
 def merge_corrections(feed: DataFrame, warehouse_dir: str) -> Warehouse:
@@ -53,7 +75,7 @@ def merge_corrections(feed: DataFrame, warehouse_dir: str) -> Warehouse:
     lines = feed_lines(feed)
     draft.write(LINE_CHANGES, changes.line_changes(lines, _extend_dimensions(draft, lines)))
     draft.upsert("fact_orders", draft.read(LINE_CHANGES).drop("action"), ["order_item_id"])
-    return Warehouse(draft.publish())
+    return publish_warehouse(draft)
 
 
 def start_demand_snapshot(spark: SparkSession, warehouse_dir: str, demand_dir: str) -> Release:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +11,12 @@ from dockline.errors import ConstraintError, MissingInputError
 from dockline.functions.csv_text import DEFAULT_DIALECT, Dialect
 from dockline.operators import audits, conformance, facts
 from dockline.operators.dimensions import DIMENSIONS
-from dockline.operators.records import landed_records
+from dockline.operators.records import stage_records
 from dockline.operators.star import Star
-from dockline.session import concurrently, materialize
+from dockline.session import concurrently
 from dockline.sources.extracts import extracts_fingerprint, read_extract_lines
 from dockline.sources.releases import current_release
-from dockline.sources.warehouse import Warehouse
+from dockline.sources.warehouse import Warehouse, publish_warehouse
 
 QUARANTINE = "quarantine"
 
@@ -35,20 +36,20 @@ def load_warehouse(
     standing = current_release(spark, warehouse_dir)
     if standing.number and not text.inputFiles():
         raise MissingInputError(f"No extracts were found: {extracts} is empty. The warehouse was left as it is.")
-    conformed = materialize(conformance.conform(landed_records(text), dialect))
+    conformed = stage_records(text, partial(conformance.conform, dialect=dialect))
     lines = conformance.accepted(conformed)
 
     draft = standing.draft(keep=False)
-    draft.write(QUARANTINE, conformance.rejected(conformed))
-    concurrently(spark, lambda dimension: draft.write(dimension.table, dimension.build(lines)), DIMENSIONS)
+    builders = {dimension.table: partial(dimension.build, lines) for dimension in DIMENSIONS}
+    builders[QUARANTINE] = partial(conformance.rejected, conformed)
+    concurrently(spark, lambda table: draft.write(table, builders[table]()), builders)
     star = Warehouse(draft)
-    # In id order, recent lines share files, and later corrections leave the older files alone.
-    draft.write("fact_orders", facts.build_fact(lines, star).orderBy("order_item_id"))
+    draft.write("fact_orders", facts.build_fact(lines, star))
     require_valid_keys(star)
 
-    release = draft.publish(made_from=made_from)
-    log.info("Loaded %s into release %d of %s", extracts, release.number, warehouse_dir)
-    return Warehouse(release)
+    published = publish_warehouse(draft, made_from=made_from)
+    log.info("Loaded %s into release %d of %s", extracts, draft.number, warehouse_dir)
+    return published
 
 
 def load_counts(star: Warehouse) -> DataFrame:

@@ -21,7 +21,7 @@ from dockline.operators.joins import side_by_side
 from dockline.plans.analysis import CHEAPEST, analyse_model
 from dockline.plans.load import load_warehouse
 from dockline.plans.reporting import export_snapshot, publish_views
-from dockline.plans.training import METRICS, train_models
+from dockline.plans.training import METRICS, train_models, training_input
 from dockline.sources.extracts import extracts_fingerprint
 from dockline.sources.releases import Release, current_release
 from dockline.sources.warehouse import Warehouse
@@ -60,18 +60,18 @@ def refresh_all(spark: SparkSession, extracts: str, output_dir: str, boosting: B
     stage = partial(run_unless_current, spark)
 
     star = Warehouse(stage(load_warehouse, extracts, warehouse_dir, made_from=extracts_fingerprint(spark, extracts)))
-    loaded = star.fingerprint()
     publish_views(spark, warehouse_dir)
 
     try:
-        model = stage(partial(train_models, boosting=boosting), warehouse_dir, model_dir, made_from=loaded)
+        train = partial(train_models, boosting=boosting)
+        model = stage(train, warehouse_dir, model_dir, made_from=training_input(star, boosting))
     except MissingClassError as error:
         log.warning("Going on without a model. %s", error)
         model = analysis = None
     else:
         analysis = stage(analyse_model, warehouse_dir, model_dir, f"{output_dir}/analysis", made_from=model.name)
 
-    snapshot = stage(export_snapshot, warehouse_dir, f"{output_dir}/snapshot", made_from=loaded)
+    snapshot = stage(export_snapshot, warehouse_dir, f"{output_dir}/snapshot", made_from=star.fingerprint())
     return Refresh(star, model, analysis, snapshot)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockline.functions.risk import DEFAULT_COSTS, ErrorCosts
 from dockline.operators import cutoffs, evaluation, roc, score_log
 from dockline.operators.star import with_attributes
-from dockline.plans import model_report
+from dockline.plans import calibration, model_report
 from dockline.session import scratch_folder
 from dockline.sources.tables import read_table
 from dockline.sources.warehouse import open_warehouse
@@ -25,6 +25,12 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.approx_roc_auc(_scored(spark, data_dir, "market"), [*_MODEL, "market"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's current scores as probabilities that match the observed late share."""
+    log = read_table(spark, data_dir, "score_log")
+    return calibration.calibrate_log(log, data_dir, scratch_folder(spark)).read(calibration.CALIBRATED_SCORES)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion counts and F1 at the default cutoff."""
     return evaluation.confusion_matrix(_scored(spark, data_dir), _MODEL)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockline.operators import encoding, features, scenarios
+from dockline.operators import drift, encoding, features, scenarios
+from dockline.operators.feed import feed_lines
 from dockline.operators.holdout import choose_holdout
 from dockline.operators.value_lists import value_lists
 from dockline.session import materialize
@@ -51,8 +52,14 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable line's input vector, slot by slot."""
-    usable = materialize(features.usable_lines(open_warehouse(spark, data_dir)))
-    return encoding.vector_slots(usable, encoding.learn_encoder(usable))
+    return encoding.vector_slots(materialize(features.usable_lines(open_warehouse(spark, data_dir))))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the feed's new lines has moved from the delivered lines."""
+    star = open_warehouse(spark, data_dir)
+    arrivals = features.new_order_features(feed_lines(read_table(spark, data_dir, "order_feed")), star["fact_orders"])
+    return drift.feature_drift(features.labelled_lines(star), arrivals)
 
 
 def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_extract_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracts, read as files, with the 44 mapped columns as text."""
     lines = read_extract_lines(spark, landed_extracts(spark, data_dir))
-    return conformance.text_columns(records.landed_records(lines))
+    return records.stage_records(lines, conformance.text_columns)
 
 
 def csv_type_conformance(spark: SparkSession, data_dir: str) -> DataFrame:

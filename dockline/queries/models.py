@@ -17,10 +17,11 @@ from dockline.operators import classifiers, cutoffs, experiments, importance
 from dockline.operators.evaluation import PREDICTS_LATE
 from dockline.operators.features import FEATURES, usable_lines
 from dockline.operators.holdout import choose_holdout
-from dockline.plans import analysis, scoring, training
+from dockline.plans import analysis, scoring, selection, training
+from dockline.plans.database_refresh import refresh_database
 from dockline.plans.refresh import refresh_all
-from dockline.plans.reporting import DashboardSource
-from dockline.queries.workspace import landed_extracts, model_folder, trained_model_folder
+from dockline.plans.reporting import DashboardSource, copy_to_database
+from dockline.queries.workspace import landed_extracts, model_copy, model_folder, session_database, trained_model_folder
 from dockline.session import materialize, scratch_folder
 from dockline.sources.tables import read_table
 from dockline.sources.warehouse import open_warehouse
@@ -86,10 +87,10 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boosted model's loss per round, up to the last round that improved on the validation rows."""
+    """The boosted model's loss per round, until ten rounds in a row bring no gain on the validation rows."""
     usable = _usable(spark, data_dir)
     examples = classifiers.prepare(choose_holdout(usable).train(usable))
-    return classifiers.loss_curve(examples, classifiers.fit_boosted_trees(examples))
+    return classifiers.loss_curve(classifiers.boost(examples))
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +103,25 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.backtest(_usable(spark, data_dir, "order_year"))
 
 
+def cross_validated_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the logistic model and trees of two depths over three folds, and save the best, refitted."""
+    return selection.select_model(spark, data_dir, scratch_folder(spark)).read(selection.CROSS_VALIDATION)
+
+
+def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain with the feed's outcomes, and let the newcomer challenge a copy of the saved classifier."""
+    model_dir = model_copy(spark, trained_model_folder(spark, data_dir))
+    feed = read_table(spark, data_dir, "order_feed")
+    return selection.promote_if_better(feed, data_dir, model_dir).read(selection.PROMOTION)
+
+
+def database_warehouse_refresh(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Append the feed to a database copy of the warehouse, train from that database, and sum the run up."""
+    database = session_database(spark, url, "refreshed")
+    copy_to_database(data_dir, database)
+    return refresh_database(database, read_table(spark, data_dir, "order_feed"), scratch_folder(spark))
+
+
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw extracts to model and snapshot, and sum the run up in one row."""
     return refresh_all(spark, landed_extracts(spark, data_dir), scratch_folder(spark)).summary()

@@ -74,6 +74,12 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.with_actions(star["dim_customer"], changed, "customer_key")
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's segment and address, with the span in which it was valid."""
+    history = increments.record_customer_history(_feed(spark, data_dir), data_dir, scratch_folder(spark))
+    return history.read(increments.CUSTOMER_HISTORY)
+
+
 def fact_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the fact after merging the feed's corrections, with what happened to each line."""
     star = increments.merge_corrections(_feed(spark, data_dir), warehouse_copy(spark, data_dir))

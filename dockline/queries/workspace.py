@@ -7,9 +7,11 @@ from functools import cache
 from pyspark.sql import SparkSession
 
 from dockline.plans.refresh import run_unless_current
-from dockline.plans.training import train_models
+from dockline.plans.training import train_models, training_input
 from dockline.session import scratch_folder
+from dockline.sources.database import Database, embedded_database
 from dockline.sources.extracts import unpack_archive
+from dockline.sources.releases import current_release
 from dockline.sources.tables import read_table
 from dockline.sources.warehouse import clone_warehouse, open_warehouse
 
@@ -28,6 +30,20 @@ def warehouse_copy(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def model_copy(spark: SparkSession, model_dir: str) -> str:
+    """A model folder that starts out serving the same model as ``model_dir``."""
+    source, draft = current_release(spark, model_dir), current_release(spark, scratch_folder(spark)).draft()
+    for name, entry in source.entries.items():
+        draft.link(name, source.paths(name), schema=entry.schema)
+    return draft.publish(**source.notes).folder
+
+
+def session_database(spark: SparkSession, url: str | None, embedded_name: str) -> Database:
+    """The database at ``url`` or at the setting ``spark.dockline.jdbc.url``; without either, an embedded one."""
+    url = url or spark.conf.get("spark.dockline.jdbc.url", None)
+    return Database(spark, url) if url else embedded_database(spark, embedded_name)
+
+
 @cache
 def model_folder(spark: SparkSession, data_dir: str) -> str:
     """Where this session saves the classifier of the warehouse in ``data_dir``."""
@@ -36,5 +52,5 @@ def model_folder(spark: SparkSession, data_dir: str) -> str:
 
 def trained_model_folder(spark: SparkSession, data_dir: str) -> str:
     """The ``model_folder``, after training if it has no model of the warehouse as it is now."""
-    warehouse = open_warehouse(spark, data_dir).fingerprint()
+    warehouse = training_input(open_warehouse(spark, data_dir))
     return run_unless_current(spark, train_models, data_dir, model_folder(spark, data_dir), made_from=warehouse).folder

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_SCRATCH_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -62,14 +65,46 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder on shared storage that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/dockline-{uuid.uuid4().hex}"
+    """Make a new, empty folder on shared storage that lasts until the ``scratch_scope`` or the application ends."""
+    scope = _SCRATCH_SCOPE.get()
+    folder = f"{scope or shared_folder(spark)}/dockline-{uuid.uuid4().hex}"
     filesystem, path = files.resolve(spark, folder)
     filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
+    if not scope:
+        filesystem.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a ``with`` block takes when it ends, so that standing jobs don't grow."""
+    own_folder = scratch_folder(spark)
+    token = _SCRATCH_SCOPE.set(own_folder)
+    try:
+        yield
+    finally:
+        _SCRATCH_SCOPE.reset(token)
+        filesystem, path = files.resolve(spark, own_folder)
+        filesystem.delete(path, True)
+        filesystem.cancelDeleteOnExit(path)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table.
 
@@ -106,5 +141,7 @@ def concurrently(
     All actions end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        running = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        }
     return {item: future.result() for item, future in running.items()}

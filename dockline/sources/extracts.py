@@ -14,6 +14,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockline.errors import MissingInputError
 from dockline.functions.csv_text import ENCODING
@@ -25,7 +26,7 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
 def read_extract_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The non-empty lines of the file or folder at ``location``. Large files are read in splits."""
+    """The lines of the file or folder at ``location``. Large files are read in splits."""
     _require(spark, location)
     return _lines(spark.read.options(**_TEXT_OPTIONS).text(location))
 
@@ -77,12 +78,10 @@ def _lines(text: DataFrame) -> DataFrame:
     decoded = text.select(
         named(
             file_path="_metadata.file_path",
+            file_size="_metadata.file_size",
             split_start="_metadata.file_block_start",
+            line_bytes="octet_length(value) + 1",
             line=f"decode(binary(value), '{ENCODING}')",
         )
     )
-    return decoded.where(r"line NOT IN ('', '\r')").select(
-        "file_path",
-        "split_start",
-        *named(line=r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"),
-    )
+    return decoded.withColumn("line", F.expr(r"if(endswith(line, '\r'), left(line, line_bytes - 2), line)"))

@@ -39,16 +39,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
-def read_text(spark: SparkSession, location: str) -> str:
-    """The contents of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The contents of a small file."""
     filesystem, path = resolve(spark, location)
     stream = filesystem.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The contents of a small UTF-8 file."""
+    return read_bytes(spark, location).decode()
+
+
 def create_text(spark: SparkSession, location: str, text: str) -> bool:
     """Make a small UTF-8 file appear all at once. Returns False if the name is already taken."""
     folder, _, name = location.rpartition("/")
@@ -62,6 +67,16 @@ def create_text(spark: SparkSession, location: str, text: str) -> bool:
     return not filesystem.exists(target) and filesystem.rename(unfinished, target)
 
 
+def replace_content(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make ``content`` what the small file at ``location`` holds. The path stays; a folder there is refused."""
+    filesystem, path = resolve(spark, location)
+    stream = filesystem.create(path, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
     """A short text that changes when a file under ``locations`` is added, changed or removed."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(locations))

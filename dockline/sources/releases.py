@@ -5,19 +5,21 @@ current paths of every table::
 
     warehouse/
         _releases/00000002.json
-        dim_customer/00000001-5f1c0a9e/part-....parquet
-        dim_customer/00000002-c27d41b3/part-....parquet
+        00000001-5f1c0a9e/dim_customer/part-....parquet
+        00000002-c27d41b3/dim_customer/part-....parquet
 
 Readers follow the highest release, so they see all tables change together, and a run that stops
-halfway changes nothing. Files are never overwritten or deleted.
+halfway changes nothing. No table's folder ever holds two generations of its rows, and a release's
+files are never overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -25,12 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockline.errors import ConcurrentPublishError, DocklineError, MissingInputError
 from dockline.functions.expressions import listed, named
-from dockline.operators.joins import join_on
+from dockline.operators.joins import join_on, rows_named_by
+from dockline.session import concurrently
 from dockline.sources import files
 
 SMALL_PART_BYTES = 64 * 1024 * 1024
+# The note that marks a release as a stream's.
+BATCH_ID = "batch_id"
 
-# The name of everything a draft writes: its release number, a dash and a random suffix.
+# The folder around everything that a draft writes: its release number, a dash and a random suffix.
 _PART = "[0-9]" * 8 + "-*"
 
 
@@ -79,16 +84,20 @@ class Release:
             raise DocklineError(f"{name} is not a table. It lies at {listed(paths)}.")
         return self._scan(name, paths)
 
-    def draft(self, keep: bool = True) -> Draft:
-        """Start the next release, from this one's contents or, without ``keep``, from nothing."""
+    def draft(self, keep: bool = True, *, by_stream: bool = False) -> Draft:
+        """Start the next release, from this one's contents or, without ``keep``, from nothing.
+
+        A stream keeps bookkeeping in its tables that other jobs would break, so they are refused its folder.
+        """
+        if BATCH_ID in self.notes and not by_stream:
+            raise DocklineError(f"{self.folder} is maintained by a stream. Send it the rows, or work on a clone.")
         return Draft(self.spark, self.folder, self.number + 1, dict(self.entries) if keep else {})
 
     def superseded(self) -> list[str]:
         """What earlier runs wrote here that this release doesn't use, for a retention job to remove."""
-        in_use = {"/".join(path.split("/")[:2]) for entry in self.entries.values() for path in entry.paths}
-        written = files.matching(self.spark, f"{self.folder}/*/{_PART}")
-        earlier = [path for path in written if int(path.rpartition("/")[2][:8]) <= self.number]
-        return [path for path in earlier if path.removeprefix(f"{self.folder}/") not in in_use]
+        in_use = {path.partition("/")[0] for entry in self.entries.values() for path in entry.paths}
+        written = {path.rpartition("/")[2] for path in files.matching(self.spark, f"{self.folder}/{_PART}")}
+        return [f"{self.folder}/{part}" for part in sorted(written - in_use) if int(part[:8]) <= self.number]
 
     def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
         entry = self.entries[name]
@@ -124,24 +133,27 @@ class Draft(Release):
         return self._scan(name, self.paths(name)[-1:])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append ``rows`` and drop the stored rows with the same ``key``, rewriting only their files."""
+        """Append ``rows`` and drop the stored rows with the same integer ``key``, rewriting only their files."""
         if name not in self:
             self.write(name, rows)
             return
         stored = self.read(name)
         keys = self.append(name, rows.select(stored.columns)).select(*key)
-        replaced = join_on(stored.select(*key, "_metadata.file_path"), keys, key, "left_semi")
+        located = stored.select(*key, "_metadata.file_path")
+        replaced = rows_named_by(located, keys, *key) if len(key) == 1 else join_on(located, keys, key, "left_semi")
         touched = {_plain(row.file_path) for row in replaced.select("file_path").distinct().collect()}
         if touched:
             self._drop_files(name, touched)
             self._add_part(name, join_on(self._scan(name, sorted(touched)), keys, key, "left_anti"))
 
-    def compact(self, name: str) -> None:
-        """Rewrite the small parts that many appends leave in ``name`` as one. Large parts stay."""
-        small = [path for path in self.paths(name) if files.size(self.spark, path) < SMALL_PART_BYTES]
+    def compact(self, name: str, tidy: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the small parts that many appends leave in ``name`` as one, through ``tidy``. Large parts stay."""
+        sizes = concurrently(self.spark, partial(files.size, self.spark), self.paths(name))
+        small = [path for path, size in sizes.items() if size < SMALL_PART_BYTES]
         if len(small) > 1:
             self.link(name, sorted(set(self.paths(name)) - set(small)))
-            self._add_part(name, self._scan(name, small).hint("rebalance"))
+            rows = self._scan(name, small)
+            self._add_part(name, tidy(rows) if tidy else rows.hint("rebalance"))
 
     def publish(self, **notes: Any) -> Release:
         """Make this the current release. ``notes`` record, for later runs, what it was made from."""
@@ -154,7 +166,7 @@ class Draft(Release):
         return Release(self.spark, self.folder, self.number, dict(self.entries), notes)
 
     def _unused_path(self, name: str) -> str:
-        return f"{self.folder}/{name}/{self.number:08d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.folder}/{self.number:08d}-{uuid.uuid4().hex[:8]}/{name}"
 
     def _drop_files(self, name: str, dropped: set[str]) -> None:
         """Stop naming these files. A folder that holds one is replaced by a list of its other files."""

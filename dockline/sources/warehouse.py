@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockline import schemas
 from dockline.errors import MissingInputError
 from dockline.sources import files
-from dockline.sources.releases import Entry, Release, current_release
+from dockline.sources.catalog import follow_release
+from dockline.sources.releases import Draft, Entry, Release, current_release
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -49,6 +51,13 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(release)
 
 
+def publish_warehouse(draft: Draft, **notes: Any) -> Warehouse:
+    """Publish a new state of the warehouse, and let the SQL tables and views that stand for it show that state."""
+    release = draft.publish(**notes)
+    follow_release(draft.spark, release)
+    return Warehouse(release)
+
+
 def clone_warehouse(spark: SparkSession, source_dir: str, target_dir: str) -> Warehouse:
     """Start a warehouse in ``target_dir`` that shares the source's files until it changes them.
 
@@ -56,6 +65,6 @@ def clone_warehouse(spark: SparkSession, source_dir: str, target_dir: str) -> Wa
     """
     source = open_warehouse(spark, source_dir).release
     draft = current_release(spark, target_dir).draft(keep=False)
-    for table, entry in source.entries.items():
-        draft.link(table, source.paths(table), schema=entry.schema)
-    return Warehouse(draft.publish(cloned_from=source.folder))
+    for table in source.entries.keys() & schemas.WAREHOUSE_TABLES:
+        draft.link(table, source.paths(table), schema=schemas.ddl(table))
+    return publish_warehouse(draft, cloned_from=source.folder)

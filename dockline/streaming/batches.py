@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dockline.errors import DocklineError
+from dockline.session import scratch_scope, session_settings
 from dockline.sources import files
-from dockline.sources.releases import Draft, current_release
+from dockline.sources.releases import BATCH_ID, Draft, Release, current_release
 
 BATCHES_BETWEEN_COMPACTIONS = 25
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def publish_batches(
-    stream: DataFrame, output_dir: str, apply: Callable[[DataFrame, Draft], None], every: str | None = None
+    stream: DataFrame,
+    output_dir: str,
+    apply: Callable[[DataFrame, Draft], None],
+    every: str | None = None,
+    *,
+    tidy: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+    announce: Callable[[Release], None] | None = None,
 ) -> StreamingQuery:
     """Start a query that lets ``apply`` turn each micro-batch into the next release in ``output_dir``.
 
     After a stop Spark repeats its last batch. The release records the batch's id, so the repeat
     takes effect only if the first attempt didn't. With ``every``, such as "1 minute", the query
     keeps watching its source; without, it ends when it has caught up.
+
+    ``tidy`` says per table how to rewrite its rows when its small parts are compacted, and
+    ``announce`` hears of each release. A batch's scratch space is freed when it ends.
     """
     spark = stream.sparkSession
     checkpoint = f"{output_dir}/_checkpoint"
@@ -33,29 +42,28 @@ def publish_batches(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         release = current_release(batch.sparkSession, output_dir)
-        if release.notes.get("batch_id") == batch_id:
+        if release.notes.get(BATCH_ID) == batch_id:
             # A stateful operator upstream saves its state only if the batch is read to the end.
             batch.write.format("noop").mode("append").save()
-            return
-        draft = release.draft()
-        apply(batch, draft)
-        if draft.number % BATCHES_BETWEEN_COMPACTIONS == 0:
-            for table in list(draft.entries):
-                draft.compact(table)
-        draft.publish(batch_id=batch_id)
+        else:
+            draft = release.draft(by_stream=True)
+            with scratch_scope(batch.sparkSession):
+                apply(batch, draft)
+            if draft.number % BATCHES_BETWEEN_COMPACTIONS == 0:
+                for table in list(draft.entries):
+                    draft.compact(table, (tidy or {}).get(table))
+            release = draft.publish(**{BATCH_ID: batch_id})
+        if announce:
+            announce(release)
 
+    settings = {
+        # Left alone, Spark looks up a batch's files with one task each, which dwarfs reading small ones.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        # No watermark ends the life of any state, so it is kept on disk and not on the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    # Left alone, Spark looks up a batch's files with one task each, which dwarfs reading small ones.
-    with _setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+    # A starting query takes its own copy of the settings.
+    with session_settings(spark, settings):
         return stream.writeStream.foreachBatch(publish).trigger(**trigger).start(checkpointLocation=checkpoint)
-
-
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Change a session setting just long enough for a starting query to take its own copy."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)

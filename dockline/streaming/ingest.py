@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from dockline import schemas
 from dockline.functions.expressions import listed
 from dockline.operators import conformance
-from dockline.operators.records import landed_records
+from dockline.operators.records import stage_records
 from dockline.plans.load import QUARANTINE
-from dockline.session import materialize
 from dockline.sources.releases import Draft, current_release
 from dockline.streaming.batches import publish_batches
 
@@ -21,7 +20,7 @@ def stage_extracts(lines: DataFrame, output_dir: str, every: str | None = None)
     """Append each record of ``stream_extract_lines`` to ``staging``, typed, or else to ``quarantine``."""
 
     def stage(batch: DataFrame, draft: Draft) -> None:
-        conformed = materialize(conformance.conform(landed_records(batch).drop("feed_pos")))
+        conformed = stage_records(batch, conformance.conform).drop("feed_pos")
         draft.append(STAGING, conformance.accepted(conformed))
         draft.append(QUARANTINE, conformance.rejected(conformed))
 

@@ -58,7 +58,9 @@ class RunningReport(ABC):
 
     def start(self, *streams: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
         """Publish the table ``report`` in ``output_dir`` after every batch of ``streams``, one per input."""
-        return publish_batches(self.events(*streams), output_dir, self.apply, every)
+        # Compacting drops overruled events, and id order lets later batches skip most of the ledger.
+        tidy = {LEDGER: lambda ledger: self.settle(ledger).orderBy("order_item_id")}
+        return publish_batches(self.events(*streams), output_dir, self.apply, every, tidy=tidy)
 
     def follow(self, spark: SparkSession, data_dir: str, output_dir: str, every: str | None = None) -> StreamingQuery:
         """``start`` the report on the input tables in ``data_dir``."""
@@ -68,7 +70,7 @@ class RunningReport(ABC):
     def apply(self, events: DataFrame, draft: Draft) -> None:
         """Work one batch of events into the ledger, the totals and the report."""
         ledger = draft.read(LEDGER) if LEDGER in draft else None
-        arrived = draft.append(LEDGER, self.settle(events))
+        arrived = draft.append(LEDGER, self.settle(events).orderBy("order_item_id"))
         if ledger is None:
             totals = self.tally(arrived)
         else:

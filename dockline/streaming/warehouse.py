@@ -7,6 +7,8 @@ member's attributes but never its surrogate key.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +20,7 @@ from dockline.operators.joins import join_on, rows_named_by, union_all
 from dockline.operators.ordering import first_per_key
 from dockline.operators.star import Star, lines_with
 from dockline.session import concurrently, materialize
+from dockline.sources.catalog import follow_release
 from dockline.sources.releases import Draft
 from dockline.sources.warehouse import Warehouse
 from dockline.streaming.batches import publish_batches
@@ -25,7 +28,14 @@ from dockline.streaming.batches import publish_batches
 
 def maintain_warehouse(feed: DataFrame, warehouse_dir: str, every: str | None = None) -> StreamingQuery:
     """Merge every batch of the streaming ``feed`` into the six tables, which change together."""
-    return publish_batches(feed_lines(feed), warehouse_dir, merge_batch, every)
+    return publish_batches(
+        feed_lines(feed),
+        warehouse_dir,
+        merge_batch,
+        every,
+        tidy={"fact_orders": lambda fact: fact.orderBy("order_item_id")},
+        announce=partial(follow_release, feed.sparkSession),
+    )
 
 
 def readable_lines(star: Star) -> DataFrame:
@@ -63,7 +73,10 @@ def _changed_members(dimension: Dimension, members: DataFrame, draft: Draft) ->
     if dimension.table not in draft:
         return dimension.keyed(members)
     stored = draft.read(dimension.table)
-    known = stored.selectExpr(*dimension.natural_key, dimension.key, "first_seen AS stored_since")
+    members = materialize(members)
+    known = dimension.named_by(stored, members).selectExpr(
+        *dimension.natural_key, dimension.key, "first_seen AS stored_since"
+    )
     changed = materialize(
         join_on(members, known, dimension.natural_key, "left", nulls_match=True)
         .where("stored_since IS NULL OR first_seen < stored_since")
@@ -82,7 +95,8 @@ def _merge_places(lines: DataFrame, draft: Draft) -> None:
 
 
 def _merge_lines(lines: DataFrame, draft: Draft) -> None:
-    earliest = first_per_key(facts.fact_versions(lines, Warehouse(draft)), ["order_item_id"], "feed_pos")
+    star = dimensions.narrowed_to(Warehouse(draft), lines)
+    earliest = first_per_key(facts.fact_versions(lines, star), ["order_item_id"], "feed_pos")
     if "fact_orders" in draft:
         stored = rows_named_by(draft.read("fact_orders"), lines, "order_item_id")
         earliest = (
@@ -90,4 +104,4 @@ def _merge_lines(lines: DataFrame, draft: Draft) -> None:
             .where("stored_since IS NULL OR feed_pos < stored_since")
             .drop("stored_since")
         )
-    draft.upsert("fact_orders", earliest, ["order_item_id"])
+    draft.upsert("fact_orders", earliest.orderBy("order_item_id"), ["order_item_id"])

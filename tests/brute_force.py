@@ -23,6 +23,17 @@ def mode_baseline_auc(training: pd.DataFrame, test: pd.DataFrame) -> float:
     return pairwise_auc(test.is_late, test.shipping_mode_name.map(shares).fillna(training.is_late.mean()))
 
 
+def isotonic_fit(scores: pd.Series, labels: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct scores and their fitted values: the largest, over starts, of the smallest mean of a run over them."""
+    pooled = labels.groupby(scores).agg(["sum", "count"])
+    sums, counts = (np.append(0, pooled[name].cumsum()) for name in ("sum", "count"))
+    fitted = np.zeros(len(pooled))
+    for start in range(len(pooled)):
+        means = (sums[start + 1 :] - sums[start]) / (counts[start + 1 :] - counts[start])
+        fitted[start:] = np.maximum(fitted[start:], np.minimum.accumulate(means[::-1])[::-1])
+    return pooled.index.to_numpy(), fitted
+
+
 class ExactLogistic:
     """The class-balanced, penalised logistic model, solved by Newton's method on a dense matrix."""
 

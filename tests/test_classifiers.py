@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dockline.errors import MissingClassError
 from dockline.operators import classifiers, encoding, experiments, importance
@@ -16,6 +17,7 @@ from dockline.queries import models
 from dockline.session import materialize
 from dockline.sources.warehouse import open_warehouse
 from tests.brute_force import ExactLogistic, mode_baseline_auc, pairwise_auc
+from tests.builders import tuples
 
 
 @pytest.fixture(scope="module")
@@ -99,27 +101,56 @@ def test_boosted_trees_beat_the_mode_baseline_on_held_out_rows(spark, sample_dir
     assert pairwise_auc(test.is_late, scored.p_late[test.index]) > mode_baseline_auc(training, test)
 
 
-def test_boosting_keeps_only_rounds_that_improve(spark, sample_dir):
-    curve = models.boosting_round_curve(spark, sample_dir).toPandas().sort_values("round")
-    assert 1 < len(curve) < classifiers.DEFAULT_BOOSTING.max_rounds
-    assert curve.validation_loss.is_monotonic_decreasing
+def test_boosting_runs_past_its_best_round_for_as_long_as_its_patience(spark, sample_dir):
+    curve = models.boosting_round_curve(spark, sample_dir).toPandas().set_index("round").sort_index()
+    best = curve.validation_loss.idxmin()
+    assert curve.index[curve.is_best].tolist() == [best]
+    assert curve.index.tolist() == list(range(1, best + classifiers.DEFAULT_BOOSTING.patience + 1))
     assert curve.train_loss.max() < math.log(2)
-    assert curve["round"][curve.is_best].tolist() == [len(curve)]
 
 
-def test_the_curve_reports_the_weighted_log_loss(toy_examples):
-    model = classifiers.fit_boosted_trees(toy_examples, classifiers.Boosting(max_rounds=1))
-    rows = model.stages[-1].transform(toy_examples.vectors.where("is_validation")).collect()
+def test_a_setback_shorter_than_the_patience_does_not_end_boosting(toy_examples, monkeypatch):
+    losses = [9, 8, 8.5, 7, 7, 6, 5, 4, 3, 3, 3.5, 1]
+    monkeypatch.setattr(classifiers, "_log_losses", lambda trees, rows: losses[: trees.getNumTrees])
+    run = classifiers.boost(toy_examples, classifiers.Boosting(max_rounds=12, max_depth=1, patience=2))
+    assert (run.best_round, run.validation_losses) == (9, losses[:11])
+
+
+def test_the_model_is_the_best_round_of_the_curve(toy_examples):
+    boosting = classifiers.Boosting(max_rounds=12, learning_rate=0.9, min_leaf_rows=2, patience=3)
+    model = classifiers.fit_boosted_trees(toy_examples, boosting).stages[-1]
+    rows = model.transform(toy_examples.vectors.where("is_validation")).collect()
     losses = [-math.log(row.probability[int(row.label)]) for row in rows]
     loss = np.average(losses, weights=[row.weight for row in rows])
-    assert classifiers.loss_curve(toy_examples, model).first().validation_loss == pytest.approx(loss)
+    best = classifiers.loss_curve(classifiers.boost(toy_examples, boosting)).where("is_best").first()
+    assert model.getNumTrees == best.round < boosting.max_rounds
+    assert best.validation_loss == pytest.approx(loss)
 
 
 @pytest.mark.parametrize("kept", [classifiers.IS_VALIDATION, f"NOT {classifiers.IS_VALIDATION}"])
-def test_boosting_survives_rows_that_all_fall_on_one_side_of_its_validation_draw(toy_lines, kept):
-    examples = classifiers.prepare(toy_lines.where(kept))
-    (only,) = classifiers.loss_curve(examples, classifiers.fit_boosted_trees(examples)).collect()
-    assert (only.round, only.validation_loss, only.is_best) == (1, None, True)
+def test_rows_that_all_fall_on_one_side_of_the_validation_draw_get_all_rounds(toy_lines, kept):
+    run = classifiers.boost(classifiers.prepare(toy_lines.where(kept)), classifiers.Boosting(max_rounds=3))
+    curve = tuples(classifiers.loss_curve(run), "round", "validation_loss", "is_best")
+    assert curve == [(1, None, False), (2, None, False), (3, None, True)]
+
+
+def test_neither_cores_nor_input_partitions_change_the_trees(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(classifiers, "MIN_ROWS_PER_TASK", 3_000)
+    copies = usable_lines(open_warehouse(spark, tiny_dir)).selectExpr("*", "explode(sequence(0, 19)) AS copy")
+    lines = copies.withColumns({"order_item_id": F.expr("20 * order_item_id + copy"), "sales": F.expr("sales + copy")})
+    scores = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = classifiers.fit_boosted_trees(classifiers.prepare(lines.repartition(cores)), classifiers.Boosting(3))
+        scores.append(dict(tuples(classifiers.with_probability(lines, model), "order_item_id", "p_late")))
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+
+
+def test_the_bound_on_fitted_rows_keeps_the_class_shares(toy_lines, toy_examples):
+    fitted = classifiers.boost(toy_examples, classifiers.Boosting(max_rounds=1, max_rows=150)).fitted
+    rows, late_share = fitted.selectExpr("count(*)", "avg(label)").first()
+    assert rows == pytest.approx(0.9 * 150, abs=20)
+    assert late_share == pytest.approx(toy_lines.selectExpr("avg(is_late)").first()[0], abs=0.07)
 
 
 def test_ablation_matches_exact_fits(spark, sample_dir, usable):
@@ -148,15 +179,17 @@ def test_a_year_without_both_classes_before_it_is_not_tested(toy_lines):
 
 
 def test_each_variant_permutes_one_feature_and_keeps_the_rest(toy_lines, toy_model):
-    original = toy_lines.toPandas().set_index("order_item_id").sort_index()
-    variants = classifiers.with_probability(importance.shuffled_variants(toy_lines, 3, 42), toy_model).toPandas()
-    unshuffled = variants[variants.feature.isna()]
-    baseline = pairwise_auc(unshuffled.is_late, unshuffled.p_late)
+    original = classifiers.with_probability(toy_lines, toy_model).toPandas()
+    baseline = pairwise_auc(original.is_late, original.p_late)
+    scores = importance.shuffled_scores(toy_lines, toy_model, 3, 42).drop("is_late")
+    donors = toy_lines.selectExpr("order_item_id AS donor_id", "struct(*) AS donor")
+    swaps = {name: F.expr(f"if(feature = '{name}', donor.{name}, {name})") for name in FEATURES}
+    raw = scores.join(toy_lines, "order_item_id").join(donors, "donor_id").withColumns(swaps).drop("donor")
+    variants = classifiers.with_probability(raw, toy_model, "from_raw_features").toPandas()
+    assert variants.p_late.to_numpy() == pytest.approx(variants.from_raw_features.to_numpy(), abs=1e-12)
     drops = {name: [] for name in FEATURES}
     for (feature, _), rows in variants.groupby(["feature", "repeat"]):
-        rows = rows.set_index("order_item_id").sort_index()
-        assert Counter(rows[feature]) == Counter(original[feature])
-        assert rows[original.columns].drop(columns=feature).equals(original.drop(columns=feature))
+        assert Counter(rows.donor_id) == Counter(rows.order_item_id) == Counter(original.order_item_id)
         drops[feature].append(baseline - pairwise_auc(rows.is_late, rows.p_late))
 
     ranking = sorted(importance.permutation_importance(toy_lines, toy_model, repeats=3).collect())

@@ -39,7 +39,7 @@ def test_from_a_csv_file_to_a_view(run, tmp_path):
 def test_a_published_query_supersedes_its_last_result(run, tiny_dir, tmp_path):
     first, _ = (json.loads(run("query", name="risk_bands", inputs=tiny_dir, output=tmp_path)) for _ in range(2))
     assert "moderate" in run("show", folder=tmp_path, name="risk_bands")
-    assert run("superseded", folder=tmp_path).split() == first["paths"]["risk_bands"]
+    assert run("superseded", folder=tmp_path).split() == [first["paths"]["risk_bands"][0].removesuffix("/risk_bands")]
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import gzip
 from datetime import datetime
 from decimal import Decimal
@@ -12,8 +13,11 @@ from dockline import schemas
 from dockline.errors import MissingInputError
 from dockline.functions.csv_text import Dialect
 from dockline.operators import conformance, records
+from dockline.plans.load import QUARANTINE, load_warehouse
+from dockline.queries import ingestion, streams
+from dockline.queries.workspace import landed_extracts
 from dockline.sources.extracts import read_extract_lines, unpack_archive
-from tests.builders import extract, frame, tuples
+from tests.builders import extract, frame, tuples, write_tables
 
 LINE = {"order_item_id": "1", "order_id": "10"}
 
@@ -95,7 +99,7 @@ def test_records_keep_their_place_across_splits_and_files(harsh_spark, tmp_path)
     lines = read_extract_lines(harsh_spark, str(tmp_path))
     assert lines.select("file_path", "split_start").distinct().count() > 8
 
-    in_order = conformance.conform(records.landed_records(lines)).orderBy("feed_pos").collect()
+    in_order = records.stage_records(lines, conformance.conform).orderBy("feed_pos").collect()
     assert [row.order_item_id for row in in_order] == list(range(2501))
     assert [row.record_no for row in in_order] == [*range(1, 1501), 1, 2, *range(1, 999), 1]
     assert (in_order[0].file_id, in_order[1500].file_id, len({row.file_id for row in in_order})) == (9, 10, 4)
@@ -110,3 +114,34 @@ def test_unpacking_restores_every_byte(spark, tmp_path):
 def test_a_missing_folder_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="absent"):
         read_extract_lines(spark, str(tmp_path / "absent"))
+
+
+def test_every_reader_takes_a_byte_order_mark_for_text(harsh_spark, tmp_path):
+    def content(line_id, start=b"", end="\n"):
+        return start + extract([LINE | {"order_item_id": line_id}], schemas.STORED_COLUMNS, end)
+
+    mark = codecs.BOM_UTF8
+    on_an_extra_column = mark + b"".join(b"Note," + line for line in content(6).splitlines(keepends=True))
+    contents = [
+        content(1, b"\n\r\n").rstrip(),
+        content(2, mark),
+        content(3, mark, "\r\n").rstrip(),
+        content(4, mark + b"\n"),
+        mark,
+        on_an_extra_column,
+    ]
+    deliveries = [{"file_id": at, "content": content} for at, content in enumerate(contents, 1)]
+    data_dir = write_tables(tmp_path, extract_files=deliveries)
+
+    def files_in(query, condition="true"):
+        return [file_id for (file_id,) in tuples(query(harsh_spark, data_dir).where(condition), "file_id")]
+
+    assert files_in(ingestion.csv_header_check, "is_loadable") == [1, 6]
+    assert files_in(ingestion.load_reconciliation, "loaded > 0") == [1, 6]
+    for query in (ingestion.csv_extract_read, ingestion.csv_type_conformance, streams.stream_csv_ingest):
+        assert files_in(query) == [1, 6]
+    loaded = load_warehouse(harsh_spark, landed_extracts(harsh_spark, data_dir), str(tmp_path / "warehouse"))
+    assert tuples(loaded["fact_orders"], "order_item_id") == [(1,), (6,)]
+    quarantine = tuples(ingestion.csv_reject_quarantine(harsh_spark, data_dir))
+    assert [row[:2] for row in quarantine] == [(2, 1), (3, 1), (4, 1), (4, 2)]
+    assert tuples(loaded.release.read(QUARANTINE).drop("file_name")) == quarantine

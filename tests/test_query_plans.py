@@ -6,7 +6,14 @@ import re
 
 import pytest
 
+from dockline.operators.joins import rows_missing_from, rows_named_by
+from dockline.operators.ordering import first_per_key_in_order
+from dockline.operators.records import stage_records
+from dockline.plans.reporting import publish_views
 from dockline.queries import analyses, evaluation, features, ingestion, kpis, warehouse
+from dockline.queries.workspace import landed_extracts
+from dockline.session import materialize, session_settings
+from dockline.sources.extracts import read_extract_lines
 
 
 def plan(rows):
@@ -48,3 +55,46 @@ def test_the_worklist_is_trimmed_before_its_shuffle(spark, tiny_dir):
 
 def test_filtering_on_the_verdict_does_not_parse_records_again(spark, tiny_dir):
     assert plan(ingestion.csv_type_conformance(spark, tiny_dir)).count("split(raw_record") == 1
+
+
+def shuffles(rows):
+    return len(re.findall(r"^\(\d+\) Exchange", plan(rows), re.MULTILINE))
+
+
+def test_records_reach_their_parser_without_a_shuffle(spark, tiny_dir):
+    def parse(records):
+        assert shuffles(records) == 0
+        return records
+
+    assert stage_records(read_extract_lines(spark, landed_extracts(spark, tiny_dir)), parse).count() > 0
+
+
+def test_one_shuffle_deduplicates_and_sorts_and_a_hot_key_is_trimmed_before_it(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id div 2) AS line", "5000 - id AS arrival")
+    firsts = first_per_key_in_order(rows, "line", "arrival", rows)
+    assert shuffles(firsts) == 1 and "2003" in plan(firsts)
+    assert firsts.collect() == rows.groupBy("line").min("arrival").orderBy("line").collect()
+
+
+def test_defining_the_views_runs_no_job(harsh_spark, tiny_dir):
+    context = harsh_spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "defining views")
+    publish_views(harsh_spark, tiny_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("defining views")
+
+
+def test_lines_are_neither_tripled_nor_made_dense(spark, tiny_dir):
+    assert "Expand" not in plan(kpis.segment_profitability(spark, tiny_dir))
+    assert not re.search("UDF|posexplode", plan(features.assemble_features(spark, tiny_dir)))
+
+
+def test_a_small_batch_shuffles_no_stored_table_and_an_old_id_adds_one_range(spark):
+    stored = materialize(spark.range(1_000_000))
+    batch = spark.range(999_998, 1_000_001).union(spark.range(5, 6))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        named = rows_named_by(stored, batch, "id")
+        pushed = re.search(r"PushedFilters: (.*)", plan(named))[1]
+        assert shuffles(named) == 0
+        assert re.findall(r"\(id,(\d+)\)", pushed) == ["5", "5", "999998", "1000000"]
+        assert rows_missing_from(batch, stored, "id").collect() == [(1_000_000,)]

@@ -44,6 +44,9 @@ def test_a_restart_resumes_at_the_first_unfinished_stage(spark, tiny_dir, tmp_pa
     assert summary.cheapest_threshold in cutoffs.FINE_GRID
     assert [run.analysis.read(name).count() for name in (analysis.SUMMARY, analysis.IMPORTANCE)] == [5, 12]
 
+    rerun = refresh_all(spark, extracts, str(tmp_path), Boosting(max_rounds=2))
+    assert [stage.number for stage in (rerun.warehouse.release, rerun.model, rerun.analysis)] == [1, 2, 2]
+
 
 def test_new_extracts_redo_the_stages(spark, tmp_path):
     (tmp_path / "in").mkdir()

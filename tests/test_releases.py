@@ -77,10 +77,10 @@ def test_compaction_keeps_every_row(spark, folder):
 
 
 def test_superseded_parts_exclude_current_and_unfinished_work(spark, folder):
-    old = publish(spark, folder, range(1), "old").paths("things")
+    (old,) = publish(spark, folder, range(1), "old").paths("things")
     latest = publish(spark, folder, range(1), "new")
     latest.draft().write("things", rows(spark, range(1), "unfinished"))
-    assert latest.superseded() == old
+    assert latest.superseded() == [old.removesuffix("/things")]
 
 
 def test_a_copied_folder_stands_on_its_own(spark, folder, tmp_path):

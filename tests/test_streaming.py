@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,28 +15,35 @@ from pyspark.errors import StreamingQueryException
 from dockline.errors import DocklineError
 from dockline.operators import dimensions
 from dockline.operators.feed import feed_lines
+from dockline.plans import increments
 from dockline.plans.load import QUARANTINE, require_valid_keys
 from dockline.plans.reporting import DashboardSource
 from dockline.plans.scoring import PREDICTIONS
 from dockline.queries.sql import reference_sql
 from dockline.queries.workspace import trained_model_folder
+from dockline.session import shared_folder
 from dockline.sources.extracts import stream_extract_lines
 from dockline.sources.releases import Draft, current_release
 from dockline.sources.tables import read_table, stream_table
-from dockline.sources.warehouse import open_warehouse
+from dockline.sources.warehouse import clone_warehouse, open_warehouse
 from dockline.streaming import batches, ingest, running_reports, scoring, warehouse
-from tests.builders import tuples
+from tests.builders import arrow_table, feed, tuples
 from tests.compare import assert_same_rows, duckdb_over
 
 PIECES = 3
 
 
 def deliver(source_dir, inputs, table, piece):
-    """Land one of the table's pieces. Rows are shuffled first, so they arrive in no order at all."""
+    """Land one of the table's pieces. Rows are shuffled first, so they arrive in no order at all.
+
+    Each piece is also a year older than the one before, as the files of a backfill are.
+    """
     rows = pq.read_table(f"{source_dir}/{table}.parquet")
     order = random.Random(table).sample(range(len(rows)), len(rows))
     (inputs / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows.take(order[piece::PIECES]), inputs / f"{table}.parquet" / f"{piece}.parquet")
+    path, modified = inputs / f"{table}.parquet" / f"{piece}.parquet", time.time() - piece * 365 * 86_400
+    pq.write_table(rows.take(order[piece::PIECES]), path)
+    os.utime(path, (modified, modified))
 
 
 @contextmanager
@@ -140,6 +149,7 @@ def test_a_retried_scenario_is_answered_once(spark, sample_dir, tmp_path):
     answered = current_release(spark, output_dir).read(PREDICTIONS)
     assert answered.count() < submitted.count()
     assert tuples(answered, *submitted.columns) == tuples(submitted.distinct())
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/_checkpoint/offsets/0").read_text()
 
 
 def test_a_running_query_publishes_after_every_batch(spark, awkward_dir, tmp_path):
@@ -158,3 +168,29 @@ def test_a_stream_refuses_a_folder_that_a_batch_job_filled(spark, tiny_dir, tmp_
     current_release(spark, str(tmp_path)).draft().publish()
     with pytest.raises(DocklineError, match="no stream checkpoint"):
         warehouse.maintain_warehouse(stream_table(spark, tiny_dir, "order_feed"), str(tmp_path))
+
+
+def test_a_standing_stream_keeps_no_scratch_and_no_overruled_events(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_BETWEEN_COMPACTIONS", 15)
+    (tmp_path / "order_feed.parquet").mkdir()
+    for position in range(30):
+        version = {"feed_pos": position, "order_item_id": position % 2, "shipping_mode_name": "Air"}
+        pq.write_table(arrow_table("order_feed", [version]), tmp_path / "order_feed.parquet" / f"{position}.parquet")
+    scratch, output_dir = Path(shared_folder(spark).removeprefix("file:")), str(tmp_path / "out")
+    before = set(scratch.rglob("dockline-*"))
+    versions = stream_table(spark, str(tmp_path), "order_feed", files_per_batch=1)
+    running_reports.ModeScorecard().start(versions, output_dir=output_dir).awaitTermination()
+    assert set(scratch.rglob("dockline-*")) == before
+    assert tuples(current_release(spark, output_dir).read(running_reports.LEDGER), "feed_pos") == [(28,), (29,)]
+
+
+def test_batch_jobs_are_refused_a_streamed_warehouse_but_not_its_clone(spark, tiny_dir, tmp_path):
+    streamed, clone = str(tmp_path / "streamed"), str(tmp_path / "clone")
+    warehouse.maintain_warehouse(stream_table(spark, tiny_dir, "order_feed"), streamed).awaitTermination()
+    known = clone_warehouse(spark, streamed, clone)["dim_customer"].first().customer_id
+    line = feed(spark, {"order_item_id": -1, "order_id": -1, "customer_id": known, "order_city": "Newtown"})
+    for job in (increments.append_feed, increments.upsert_customers, increments.merge_corrections):
+        with pytest.raises(DocklineError, match="maintained by a stream"):
+            job(line, streamed)
+        star = job(line, clone)
+    require_valid_keys(star)
