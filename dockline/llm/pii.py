@@ -47,19 +47,20 @@ class PiiModel:
 
 
 def fit_pii(annotated: DataFrame, training: Training = Training()) -> PiiModel:
-    """Fit on rows of ``text`` and ``spans`` (start, stop) that mark all personal data in it.
+    """Fit on rows of ``text`` and ``spans`` (kind, start, stop) that mark all personal data in it.
 
-    A candidate is personal if it shares four fifths of its own length, and of a marked span's, with that span.
+    A candidate is personal if it and a marked span of its kind share four fifths of the length of each.
     Null texts have no candidates and null spans mark nothing. Fails unless candidates of both classes occur.
     """
     proposed = annotated.select("text", "spans", *named(candidate=f"explode({spans.all_matches('text', GENERATORS)})"))
     shared = "least(marked.stop, candidate.stop) - greatest(marked.start, candidate.start)"
     longer = "greatest(marked.stop - marked.start, candidate.stop - candidate.start)"
+    agrees = f"marked.kind = candidate.kind AND 5 * ({shared}) >= 4 * {longer}"
     labelled = proposed.select(
         "candidate.kind",
         *named(
             features=features("candidate"),
-            label=f"double(exists(spans, marked -> 5 * ({shared}) >= 4 * {longer}) IS TRUE)",
+            label=f"double(exists(spans, marked -> {agrees}) IS TRUE)",
             fitted=f"pmod(xxhash64(text), 10) < {FITTED_TENTHS}",
             draw="xxhash64(text, candidate)",
         ),

@@ -18,28 +18,39 @@ from dockline.llm.pii_formats import IMPERSONAL_CUES, PERSONAL_CUES, luhn_remain
 PLACEHOLDERS = {"#": digits, "N": digits[1:], "X": ascii_lowercase, "H": digits + "abcdef"}
 
 # Personal wherever they stand.
-PERSONAL = (
-    "XXXXX.XXXX@XXXXX.com", "XXX##@XXXX#.XXXXXX.org", "XXXXX [at] XXXXX [dot] com", "XXXX(at)XXXXXX.de",
-    "XXXXXX @ XXXX dot net", "2HHH:HHH:HHHH:HH:HHHH:HHHH:HHH:HHHH", "2HHH:HHH::HHHH:HH", "fe80::HHH:HHHH:HHHH:HHHH",
-    "1##[.]N#[.]#[.]1##", "+N (###) ###-####", "+N# ## #### ####", "+N# # ## ## ## ##", "+N###########",
-    "+N-###-###-####", "(N##) ###-####", "(0##) #### ####", "N### #### #### ###L", "N###-####-####-###L",
-    "3### ###### ####L",
-)
+PERSONAL = {
+    "email": (
+        "XXXXX.XXXX@XXXXX.com", "XXX##@XXXX#.XXXXXX.org", "XXXXX [at] XXXXX [dot] com", "XXXX(at)XXXXXX.de",
+        "XXXXXX @ XXXX dot net",
+    ),
+    "ip": (
+        "2HHH:HHH:HHHH:HH:HHHH:HHHH:HHH:HHHH", "2HHH:HHH::HHHH:HH", "fe80::HHH:HHHH:HHHH:HHHH", "1##[.]N#[.]#[.]1##",
+    ),
+    "card": ("N### #### #### ###L", "N###-####-####-###L", "3### ###### ####L"),
+    "phone": (
+        "+N (###) ###-####", "+N# ## #### ####", "+N# # ## ## ## ##", "+N###########", "+N-###-###-####",
+        "(N##) ###-####", "(0##) #### ####",
+    ),
+}
 # Personal, unless the words or characters around them say otherwise.
-USUALLY_PERSONAL = (
-    "1##.N#.1##.N#", "N#.1##.#.1##", "N#.N#.N#.#", "N##-###-####", "N##.###.####", "0# ## ## ## ##", "0#.##.##.##.##",
-    "0## #### ####", "0###/### ####", "N##############L", "################", "#### #### #### ####",
-    "####.####.####.####",
-)
+USUALLY_PERSONAL = {
+    "ip": ("1##.N#.1##.N#", "N#.1##.#.1##", "N#.N#.N#.#", "21#.1##.23#.1##"),
+    "card": ("N##############L", "################", "#### #### #### ####", "####.####.####.####"),
+    "phone": ("N##-###-####", "N##.###.####", "0# ## ## ## ##", "0#.##.##.##.##", "0## #### ####", "0###/### ####"),
+}
 # Personal only after a word that says so.
-RARELY_PERSONAL = ("N#########", "0##########", "N## ### ####", "N## ### ###", "N#######", "N.#.#.#")
-# Never personal: dates, times, versions, amounts, book numbers and the like.
-LOOKALIKES = (
-    "20##-0N-1#", "1#.0N.19##", "1#-0N-20##", "20##-0N-2# 1#", "1#:3#:4#", "20##0N1#1#3#4#", "1############",
-    "N#.#.N###.N##", "N.N##.N###.###", "XXXXX@N.#.##", "XXXXXXX@N#.#", "978-#-####-####-#", "978##########",
-    "19## 19## 20## 20##", "N ### ### ###", "N#.######", "N##.#######", "N# N# N# N#", "N N# N## N# N", "N#:#:N#",
-    "N##################",
-)
+RARELY_PERSONAL = {
+    "ip": ("N.#.#.#",),
+    "phone": ("N#########", "0##########", "N## ### ####", "N## ### ###", "N#######"),
+}
+# Never personal.
+LOOKALIKES = {
+    "time": ("20##-0N-1#", "1#.0N.19##", "1#-0N-20##", "20##-0N-2# 1#", "1#:3#:4#", "20##0N1#1#3#4#", "1############"),
+    "version": ("N#.#.N###.N##", "N.N##.N###.###", "XXXXX@N.#.##", "XXXXXXX@N#.#"),
+    "book": ("978-#-####-####-#", "978##########"),
+    "amount": ("N ### ### ###", "N#.######", "N##.#######", "N##################"),
+    "list": ("19## 19## 20## 20##", "N# N# N# N#", "N N# N## N# N", "N#:#:N#"),
+}
 _NEUTRAL_LEADS = ("", "XXXX XXX ", "XXXXXXX, ", "XX XXXXX.\n", "XXXXX: ", "XXX (", "XXXX!! ")
 _GLUED_LEADS = ("XXX v", "XXXX $", "XX XXX-", "XXXX/", "N.", "XXXX_")
 _LINKS = (" ", ": ", " is ", " number ", " me at ")
@@ -49,22 +60,25 @@ _ENDINGS = ("", ".", " XXXX XXX.", ", XXXXX", ".\nXXXX", ") XXX")
 def made_up_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
     """``text`` and ``spans`` of sentences that each hold one value, marked if it is personal."""
     # A value is personal when its own lean and that of its setting add up to more than zero.
-    layouts = {PERSONAL: 3, USUALLY_PERSONAL: 1, RARELY_PERSONAL: -1, LOOKALIKES: -3}
+    values = [
+        f"struct('{kind}' AS kind, {quoted(layout)} AS layout, {lean} AS lean)"
+        for group, lean in ((PERSONAL, 3), (USUALLY_PERSONAL, 1), (RARELY_PERSONAL, -1), (LOOKALIKES, -3))
+        for kind, layouts in group.items()
+        for layout in layouts
+    ]
     settings = [
         (f"concat('XXX ', {_drawn(PERSONAL_CUES, 'cue')}, {_drawn(_LINKS, 'link')})", 2),
         (f"concat('XXX ', {_drawn(IMPERSONAL_CUES, 'cue')}, {_drawn(_LINKS, 'link')})", -2),
         (_drawn(_GLUED_LEADS, "lead"), -2),
         *[(_drawn(_NEUTRAL_LEADS, "lead"), 0)] * 2,
     ]
+    leads = [f"struct({layout} AS layout, {lean} AS lean)" for layout, lean in settings]
     drawn = spark.range(count, numPartitions=1).select(
-        "id",
-        *named(
-            value=_one_of([_leaning(quoted(one), lean) for group, lean in layouts.items() for one in group], "value"),
-            setting=_one_of([_leaning(*setting) for setting in settings], "setting"),
-        ),
+        "id", *named(value=_one_of(values, "value"), setting=_one_of(leads, "setting"))
     )
     check_digit = "string((10 - " + luhn_remainder("replace(filled, 'L', '0')") + ") % 10)"
     parts = drawn.select(
+        "value.kind",
         *named(
             lead=_filled("setting.layout"),
             body=let(f"replace(filled, 'L', {check_digit})", filled=_filled("value.layout")),
@@ -72,14 +86,10 @@ def made_up_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
             personal="value.lean + setting.lean > 0",
         )
     )
-    span = "named_struct('start', length(lead), 'stop', length(lead) + length(body))"
+    span = "named_struct('kind', kind, 'start', length(lead), 'stop', length(lead) + length(body))"
     return parts.select(*named(text="concat(lead, body, ending)", spans=f"if(personal, array({span}), array())"))
 
 
-def _leaning(layout: str, lean: int) -> str:
-    return f"struct({layout} AS layout, {lean} AS lean)"
-
-
 def _one_of(choices: Sequence[str], salt: str) -> str:
     return f"array({listed(choices)})[int(pmod(xxhash64(id, '{salt}'), {len(choices)}))]"
 

@@ -61,12 +61,16 @@ def test_format_and_context_decide_what_strict_formats_miss(spark, pii_model):
     assert dict(redact_pii(documents(spark, list(expected)), pii_model).collect()) == dict(enumerate(expected.values()))
 
 
+def test_an_address_is_not_also_a_phone_number(spark, pii_model):
+    assert find_pii(documents(spark, ["from 129.38.82.176 today"]), pii_model).first().spans == [("ip", 5, 18)]
+
+
 def test_accuracy_on_unseen_examples(spark, pii_model):
     unseen = made_up_examples(spark, 9_500).subtract(made_up_examples(spark)).collect()
     found = dict(find_pii(documents(spark, [row.text for row in unseen]), pii_model).drop("strict").collect())
     marked = {doc_id for doc_id, row in enumerate(unseen) if row.spans}
     harmless = {doc_id for doc_id, row in enumerate(unseen) if not row.spans and not brute_force(row.text)}
-    exact = sum(tuple(unseen[doc_id].spans[0]) in [span[1:] for span in found[doc_id]] for doc_id in marked)
+    exact = sum(unseen[doc_id].spans[0] in found[doc_id] for doc_id in marked)
     assert exact >= 0.9 * len(marked)
     assert sum(bool(found[doc_id]) for doc_id in harmless) <= 0.05 * len(harmless)
 
@@ -82,7 +86,7 @@ def test_the_trees_as_sql_give_the_models_own_margins(spark):
 def test_fitting_needs_both_classes(spark):
     rows = [("call 415 555 0132", None), (None, None)]
     with pytest.raises(MissingClassError):
-        fit_pii(spark.createDataFrame(rows, "text string, spans array<struct<start int, stop int>>"))
+        fit_pii(spark.createDataFrame(rows, "text string, spans array<struct<kind string, start int, stop int>>"))
 
 
 def test_a_text_full_of_personal_data(spark, pii_model):
