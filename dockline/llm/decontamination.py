@@ -58,7 +58,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     # Writing each shard's hits keeps one shard in memory at a time.
     hits = scans[0] if shards == 1 else union_all(map(materialize, scans))
     gathered = hits.groupBy("doc_id", "text_hash", "n_words").agg(
-        *named(hits="collect_list(hit)", item_ids="sort_array(array_distinct(flatten(collect_set(item_ids))))")
+        *named(hits="collect_set(hit)", item_ids="sort_array(array_distinct(flatten(collect_set(item_ids))))")
     )
     covered = gathered.withColumn("hit_words", F.expr(spans.merged("hits")))
     counted = covered.withColumn("n_hit", F.expr(spans.total_length("hit_words")))
