@@ -56,7 +56,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is good enough to keep, with its main measurements and its quality."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return quality.judge_quality(_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "quality")
+    verdicts = quality.judge_quality(_documents(spark, data_dir))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

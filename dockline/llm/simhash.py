@@ -131,7 +131,8 @@ def _shards(fingerprints: DataFrame, similarity: Similarity) -> DataFrame:
     rows = fingerprints.withColumn("masks", F.expr(f"array({top_masks})"))
     settled = []
     while True:
-        dealt = rows.selectExpr("fingerprint", "explode(masks) AS mask").selectExpr("*", "fingerprint & mask AS pattern")
+        copies = rows.selectExpr("fingerprint", "explode(masks) AS mask")
+        dealt = copies.selectExpr("*", "fingerprint & mask AS pattern")
         if settled:
             dealt = materialize(dealt.distinct())
         sizes = dealt.groupBy(*SHARD).agg(*named(size="count(*)", varying="bit_or(fingerprint) ^ bit_and(fingerprint)"))

@@ -71,7 +71,7 @@ def test_no_text_can_pass_for_a_marker(spark, template):
     assert read_back(formatted, template) == (turns, [text for role, text in turns if role == "assistant"])
     rendered = [row.formatted for row in formatted.collect()]
     assert len(rendered) == 13
-    assert ["".join(rendered).count(control) for control in template.controls] == [200] * 3 + [0] * len(template.reserved)
+    assert list(map("".join(rendered).count, template.controls)) == [200] * 3 + [0] * len(template.reserved)
 
 
 def test_odd_turns(spark):

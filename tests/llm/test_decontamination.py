@@ -38,7 +38,8 @@ def brute_force(text, items):
 
 
 def findings(report):
-    return Counter((row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated) for row in report.collect())
+    rows = report.collect()
+    return Counter((row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated) for row in rows)
 
 
 @pytest.mark.parametrize("overlap", [Overlap(), Overlap(max_broadcast_bytes=10_000)], ids=["one_set", "shards"])

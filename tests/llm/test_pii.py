@@ -22,7 +22,8 @@ def digits_of(value):
 
 def is_card(value):
     digits = digits_of(value)[::-1]
-    return 14 <= len(digits) <= 19 and sum(digits[::2] + [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]) % 10 == 0
+    doubled = [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]
+    return 14 <= len(digits) <= 19 and sum(digits[::2] + doubled) % 10 == 0
 
 
 def brute_force(text):
@@ -32,7 +33,9 @@ def brute_force(text):
         ("card", r"[0-9]([\x20-]?[0-9])+", is_card),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 10 <= len(digits_of(value)) <= 15),
     )
-    found = [(kind, *match.span()) for kind, regex, valid in formats for match in re.finditer(regex, text) if valid(match[0])]
+    found = [
+        (kind, *match.span()) for kind, regex, valid in formats for match in re.finditer(regex, text) if valid(match[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 

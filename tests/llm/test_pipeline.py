@@ -47,7 +47,8 @@ def fit_only_once(monkeypatch, pii_model):
 
 def test_every_stage_takes_effect(spark, corpus_dir, library_ids):
     rows = corpus_pipeline.run(spark, corpus_dir).collect()
-    assert {row.doc_id: row.text for row in rows} == CLEAN | {303: PLANTED[303], 306: f"{prose(306, 60)} [PII]", 307: ""}
+    survivors = {303: PLANTED[303], 306: f"{prose(306, 60)} [PII]", 307: ""}
+    assert {row.doc_id: row.text for row in rows} == CLEAN | survivors
     assert all(np.frombuffer(row.ids, "<u4").tolist() == library_ids(row.text) for row in rows)
 
 

@@ -28,7 +28,8 @@ def brute_force(doc_id, text):
 
 def test_measurements_match_brute_force(spark):
     draw = random.Random(8)
-    texts = ["".join(draw.choices(["a ", "É ", "#\n", "\n", "<b>\xa0", "\r"], k=draw.randint(0, 150))) for _ in range(200)]
+    pieces = ["a ", "É ", "#\n", "\n", "<b>\xa0", "\r"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 150))) for _ in range(200)]
     assert bag(judge_quality(documents(spark, texts)), *BASE) == Counter(map(brute_force, range(200), texts))
 
 

@@ -68,8 +68,8 @@ def test_each_kind_of_order_is_noticed(spark):
 def test_cutoffs_step_up_within_each_length_class(spark):
     classes = {4: [0.0009, 0.028, 0.029, 0.2, 0.9], 5: [0.03, 0.5, 0.6], 6: [0.0]}
     rows = [([(length_class, p) for p in values],) for length_class, values in classes.items()]
-    cutoffs = clearing_cutoffs(spark.createDataFrame(rows, "candidates array<struct<length_class int, p double>>"), 0.055)
-    assert cutoffs == {4: pytest.approx(0.03, abs=0.001), 6: pytest.approx(1e-20)}
+    scanned = spark.createDataFrame(rows, "candidates array<struct<length_class int, p double>>")
+    assert clearing_cutoffs(scanned, 0.055) == {4: pytest.approx(0.03, abs=0.001), 6: pytest.approx(1e-20)}
 
 
 def test_overlapping_secrets_get_one_placeholder(spark):

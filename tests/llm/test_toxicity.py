@@ -43,8 +43,8 @@ def test_features_are_scaled_by_log_count_ratios(spark):
 
 
 def test_toxic_documents_go_and_clean_ones_stay(spark, model):
-    insults = " you GRUMBLING toad!"
-    texts = [prose(900, 40), prose(901, 40) + insults, prose(902, 60_000), prose(903, 60_000) + insults * 1500, "", None]
+    insult = " you GRUMBLING toad!"
+    texts = [prose(900, 40), prose(901, 40) + insult, prose(902, 60_000), prose(903, 60_000) + insult * 1500, "", None]
     assert sorted(row.doc_id for row in remove_toxic(documents(spark, texts), model).collect()) == [0, 2, 4, 5]
 
 
