@@ -171,5 +171,8 @@ DIMENSIONS = (DATE, *SURROGATE_KEYED)
 
 def narrowed_to(star: Star, lines: DataFrame) -> Star:
     """The keys of the members that a batch of ``lines`` may look up, in place of the whole dimensions."""
-    keys = {one.table: one.named_by(star[one.table].select(one.key, *one.natural_key), lines) for one in SURROGATE_KEYED}
+    keys = {
+        dimension.table: dimension.named_by(star[dimension.table].select(dimension.key, *dimension.natural_key), lines)
+        for dimension in SURROGATE_KEYED
+    }
     return ChainMap(keys, star)

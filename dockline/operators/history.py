@@ -34,7 +34,9 @@ def versions(seen: DataFrame) -> DataFrame:
     changes = rows.join(previous, "row_no", "left").where(f"NOT {state} <=> previous").drop("previous")
 
     starts = numbered(changes, ["row_no"], "start_no")
-    following = starts.select(*named(start_no="start_no - 1", next="struct(customer_id, row_no, feed_pos, received_at)"))
+    following = starts.select(
+        *named(start_no="start_no - 1", next="struct(customer_id, row_no, feed_pos, received_at)")
+    )
     firsts = starts.groupBy("customer_id").agg(*named(first_start_no="min(start_no)"))
     placed = look_up(starts, [Lookup(firsts, ["customer_id"])], row_id="start_no").join(following, "start_no", "left")
     is_current = "NOT next.customer_id <=> customer_id"

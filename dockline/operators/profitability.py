@@ -41,7 +41,8 @@ def _under_one_key_per_customer(star: Star) -> DataFrame:
     """The fact, with the lines of any customer who is stored twice moved to their lowest key."""
     stored = star["dim_customer"].select("customer_key", *CUSTOMER)
     lowest = stored.groupBy(*CUSTOMER).agg(*named(lowest_key="min(customer_key)", keys="count(*)")).where("keys > 1")
-    moves = materialize(join_on(stored, lowest, CUSTOMER, "inner", nulls_match=True).select("customer_key", "lowest_key"))
+    twins = join_on(stored, lowest, CUSTOMER, "inner", nulls_match=True)
+    moves = materialize(twins.select("customer_key", "lowest_key"))
     lines = look_up(star["fact_orders"], [Lookup(moves, ["customer_key"])], row_id="order_item_id")
     return lines.withColumn("customer_key", F.coalesce("lowest_key", "customer_key"))
 

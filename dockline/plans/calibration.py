@@ -50,7 +50,8 @@ def load_curves(spark: SparkSession, calibration_dir: str) -> Curves:
     release = current_release(spark, calibration_dir)
     if "curves" not in release.notes:
         raise MissingInputError(f"No calibration was found in {calibration_dir}. Fit one first.")
-    return {name: IsotonicRegressionModel.load(*release.paths(entry)) for name, entry in release.notes["curves"].items()}
+    saved_as = release.notes["curves"]
+    return {name: IsotonicRegressionModel.load(*release.paths(entry)) for name, entry in saved_as.items()}
 
 
 def fit_curves(scores: DataFrame) -> Curves:

@@ -59,7 +59,7 @@ def refresh_database(
     draft = current_release(spark, model_dir).draft(keep=False)
     model = draft.publish(**train_into(draft, features.labelled_lines(star), boosting))
 
-    growth = [star[table].agg(*named(**{name: f"count(*) - {before[table]}"})) for table, name in _GROWTH_COLUMNS.items()]
+    growth = [star[table].selectExpr(f"count(*) - {before[table]} AS {name}") for table, name in _GROWTH_COLUMNS.items()]
     usable = features.usable_lines(star, features.NUMERIC)
     return side_by_side(
         [

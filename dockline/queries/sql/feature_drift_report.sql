@@ -27,7 +27,8 @@ WITH arrivals AS (
         if(is_number, line ->> feature, NULL)::DOUBLE AS number
     FROM lines, features
 ), ordered AS (
-    SELECT feature, list(number ORDER BY number) AS numbers FROM cells WHERE NOT is_new AND number IS NOT NULL GROUP BY 1
+    SELECT feature, list(number ORDER BY number) AS numbers
+    FROM cells WHERE NOT is_new AND number IS NOT NULL GROUP BY feature
 ), cuts AS (
     SELECT feature, list_distinct([numbers[(len(numbers) * tenth + 9) // 10] FOR tenth IN range(1, 10)]) AS cuts
     FROM ordered

@@ -24,7 +24,7 @@ def mode_baseline_auc(training: pd.DataFrame, test: pd.DataFrame) -> float:
 
 
 def isotonic_fit(scores: pd.Series, labels: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct scores and their fitted values: the largest, over starts, of the smallest mean of a run over them."""
+    """The distinct scores and their fits: the largest, over all starts, of the smallest mean of a run over each."""
     pooled = labels.groupby(scores).agg(["sum", "count"])
     sums, counts = (np.append(0, pooled[name].cumsum()) for name in ("sum", "count"))
     fitted = np.zeros(len(pooled))

@@ -9,6 +9,7 @@ import pytest
 
 from dockline import cli
 from dockline.functions.risk import ErrorCosts
+from dockline.operators.features import FEATURES
 from tests.builders import extract
 
 
@@ -34,6 +35,12 @@ def test_from_a_csv_file_to_a_view(run, tmp_path):
     assert "100.00" in run("sql", warehouse=warehouse, statement="SELECT late_delivery_rate_pct FROM vw_kpi_summary")
     assert len(json.loads(run("export-snapshot", warehouse=warehouse, snapshot=snapshot))["paths"]) == 7
     assert "Barge" in run("view", name="vw_shipping_mode_scorecard", snapshot=snapshot, use_snapshot="true")
+    assert "vw_market_performance" in run("publish-catalog", warehouse=warehouse, schema="from_the_command_line")
+
+
+def test_drift_is_reported_for_every_feature(run, tiny_dir):
+    printed = run("check-drift", inputs=tiny_dir, warehouse=tiny_dir)
+    assert all(feature in printed for feature in FEATURES)
 
 
 def test_a_published_query_supersedes_its_last_result(run, tiny_dir, tmp_path):
@@ -47,6 +54,12 @@ def test_a_published_query_supersedes_its_last_result(run, tiny_dir, tmp_path):
     [
         ("upsert-customers", "increments.upsert_customers", ["inputs", "warehouse"]),
         ("merge-corrections", "increments.merge_corrections", ["inputs", "warehouse"]),
+        ("track-customers", "increments.record_customer_history", ["inputs", "warehouse", "output"]),
+        ("clone", "clone_warehouse", ["warehouse", "output"]),
+        ("redeploy-snapshot", "reporting.redeploy_snapshot", ["warehouse", "snapshot"]),
+        ("select-model", "selection.select_model", ["warehouse", "model"]),
+        ("promote", "selection.promote_if_better", ["inputs", "warehouse", "model"]),
+        ("calibrate", "calibration.calibrate_log", ["inputs", "warehouse", "output"]),
         ("export-lines", "reporting.export_flat_lines", ["warehouse", "output"]),
         ("train", "training.train_models", ["warehouse", "model"]),
         ("predict", "scoring.score_scenarios", ["inputs", "model", "output"]),

@@ -94,3 +94,14 @@ def test_demand_rewrites_only_the_month_that_gained_and_counts_a_line_once(spark
     twice = increments.add_demand(arrivals, warehouse_dir, demand_dir).read(DEMAND.name)
     assert set(twice.inputFiles()) == set(once.inputFiles())
     assert twice.groupBy().sum("added_lines").first()[0] == 1
+
+
+def test_customer_history_is_the_same_for_feeds_that_overlap_and_come_out_of_order(order_feed, tiny_dir, tmp_path):
+    def history(feed_rows, folder):
+        release = increments.record_customer_history(feed_rows, tiny_dir, str(tmp_path / folder))
+        return tuples(release.read(increments.CUSTOMER_HISTORY))
+
+    at_once = history(order_feed, "at_once")
+    assert history(order_feed, "at_once") == at_once
+    assert history(order_feed.where("feed_pos % 3 > 0"), "in_parts") != at_once
+    assert history(order_feed.where("feed_pos % 3 < 2"), "in_parts") == at_once

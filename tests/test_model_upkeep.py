@@ -32,7 +32,8 @@ def test_test_rows_stay_the_same_after_an_append_and_a_correction_is_noticed(spa
     held_out = tuples(model.test_rows(open_warehouse(spark, tiny_dir)))
     extended = increments.append_feed(read_table(spark, tiny_dir, "order_feed"), warehouse_dir)
     assert tuples(model.test_rows(extended)) == held_out
-    corrected = increments.merge_corrections(feed(spark, {"order_item_id": held_out[0][0], "order_id": 1}), warehouse_dir)
+    correction = feed(spark, {"order_item_id": held_out[0][0], "order_id": 1})
+    corrected = increments.merge_corrections(correction, warehouse_dir)
     with pytest.raises(StaleModelError, match="1 of the model's test lines"):
         model.test_rows(corrected)
 
@@ -82,7 +83,8 @@ def test_a_better_challenger_serves_but_only_once_all_is_done(spark, sample_dir,
     results = {row.role: row for row in release.read(selection.PROMOTION).collect()}
     for role, model in {"incumbent": incumbent, "challenger": training.load_model(spark, model_dir)}.items():
         scored, row = classifiers.with_probability(trial, model.pipeline).toPandas(), results[role]
-        assert (row.trial_rows, row.late_rows, row.tp + row.fp) == (len(scored), sum(scored.is_late), sum(scored.p_late >= 0.3))
+        assert (row.trial_rows, row.late_rows) == (len(scored), sum(scored.is_late))
+        assert row.tp + row.fp == sum(scored.p_late >= 0.3)
         assert row.roc_auc == pytest.approx(pairwise_auc(scored.is_late, scored.p_late))
         assert row.is_serving == (role == "challenger")
     assert results["challenger"].train_rows == (usable.count() - len(scored)) * 4 // 5

@@ -9,7 +9,6 @@ from math import log
 
 import pytest
 
-from dockline import schemas
 from dockline.queries import analyses, evaluation, features, ingestion, kpis, warehouse
 from tests.builders import extract, write_tables
 
@@ -61,7 +60,9 @@ TABLES = {
         (401, APRIL, 2024, 4, "April"),
     ),
     "dim_shipping_mode": table("shipping_mode_key shipping_mode_name", (1, "Air"), (2, "Sea")),
-    "dim_customer": table("customer_key customer_id customer_segment", (1, 10, "Retail"), (2, 20, None), (3, 10, "Retail")),
+    "dim_customer": table(
+        "customer_key customer_id customer_segment", (1, 10, "Retail"), (2, 20, None), (3, 10, "Retail")
+    ),
     "dim_product": table(
         "product_key product_card_id department_name category_name",
         (1, 11, "Home", "Lamps"),
@@ -121,10 +122,14 @@ def test_markets_tie_by_name_and_halves_round_up(run):
 
 def test_a_customer_stored_twice_counts_once(run):
     check(
-        run(analyses.customer_cost_to_serve), (10, "Retail", 1, 2, 1, 160, 1, -149, 1), (20, None, 2, 2, 1, 800, 1, -149, 2)
+        run(analyses.customer_cost_to_serve),
+        (10, "Retail", 1, 2, 1, 160, 1, -149, 1),
+        (20, None, 2, 2, 1, 800, 1, -149, 2),
     )
     check(
-        run(kpis.segment_profitability), (1, None, 2, 1, 800, 1, 0.13, 800, 50), (2, "Retail", 1, 1, 160, 1, 0.63, 160, 50)
+        run(kpis.segment_profitability),
+        (1, None, 2, 1, 800, 1, 0.13, 800, 50),
+        (2, "Retail", 1, 1, 160, 1, 0.63, 160, 50),
     )
 
 
@@ -169,7 +174,11 @@ def test_an_order_is_otif_only_if_all_its_lines_are(run):
 
 
 def test_promises_are_observed_days_and_ties_take_the_shorter(run):
-    check(run(analyses.promise_reset_analysis), ("Air", "North", 2, 1, 50, 1, 3, 100), ("Air", "South", 2, 1, 50, 0, 2, 100))
+    check(
+        run(analyses.promise_reset_analysis),
+        ("Air", "North", 2, 1, 50, 1, 3, 100),
+        ("Air", "South", 2, 1, 50, 0, 2, 100),
+    )
 
 
 def test_lanes_tie_by_key(run):
@@ -245,9 +254,9 @@ def test_only_places_match_on_null_and_the_lowest_key_wins(run):
 
 
 def test_a_return_to_earlier_values_is_a_new_version(run):
-    columns = ("customer_id", "version", "customer_segment", "valid_from_pos", "valid_to_pos", "is_current", "feed_rows")
+    columns = ("version", "customer_segment", "valid_from_pos", "valid_to_pos", "is_current", "feed_rows")
     check(
-        run(warehouse.customer_history).select(*columns),
+        run(warehouse.customer_history).select("customer_id", *columns),
         (10, 1, "Retail", None, 4, False, 2),
         (10, 2, "Retail ", 4, 5, False, 1),
         (10, 3, None, 5, 6, False, 1),
@@ -339,7 +348,9 @@ def test_a_factor_value_needs_fifty_lines(spark, tmp_path):
 
 
 def test_a_route_without_country_ranks_first_on_a_tie_but_has_no_label(spark, tmp_path):
-    places = table("geography_key market country", (1, "North", "Aa"), (2, None, None), (3, None, "Cc"), (4, None, "Dd"))
+    places = table(
+        "geography_key market country", (1, "North", "Aa"), (2, None, None), (3, None, "Cc"), (4, None, "Dd")
+    )
     routes = table(
         "order_geography_key customer_geography_key days_for_shipping_real days_for_shipping_scheduled delivery_status",
         *[(1, 1, 3, 1, LATE), (1, 2, 3, 1, None), (1, 3, None, 1, LATE)] * 50,
