@@ -115,9 +115,7 @@ def repair_joins(codec: Codec, chunks: Chunks, chunk_ids: pa.Array) -> pa.Array:
     """
     edges = word_edges(chunks.data, chunks.text_edges)
     words = cut(chunks.data, edges)
-    ids, _ = codec.unpack(chunk_ids)
-    bytes_before_id = np.append(0, np.cumsum(codec.token_lengths[ids]))
-    word_ids = cut(ids.view(np.uint8), np.searchsorted(bytes_before_id, edges) * ids.itemsize)
+    word_ids = codec.split(codec.unpack(chunk_ids)[0], edges)
 
     joins = chunks.edges[~np.isin(chunks.edges, chunks.text_edges)]
     suspects = np.unique(np.searchsorted(edges, joins, side="right") - 1)

@@ -11,7 +11,7 @@ import json
 import os
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,8 @@ ID_TYPE = np.dtype("<u4")
 # The text that a task encodes at a time.
 BATCH_BYTES = 2 * 1024 * 1024
 REMEMBERED_WORDS = 500_000
-LONGEST_REMEMBERED_WORD = 48
-WORDS_PER_CALL = 10_000
+REMEMBERED_BYTES = 16 * 1024 * 1024
+WORDS_PER_CALL = 200
 
 # White space outside ASCII, as the pre-tokenizer's pattern knows it.
 WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -104,8 +104,9 @@ class Codec:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = vocabulary.special_as_text
         self._spellings = _token_bytes(self._tokenizer)
-        self._remembered: dict[bytes, bytes] = {}
-        self.token_lengths = pc.binary_length(self._spellings).to_numpy()
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._uses = np.empty(0, np.int64)
+        self._token_lengths = pc.binary_length(self._spellings).to_numpy()
         self.dtype = np.dtype("<u2" if vocabulary.size <= 2**16 else "<u4")
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
@@ -113,8 +114,7 @@ class Codec:
         data, text_edges = flattened(texts)
         edges = word_edges(data, text_edges)
         words = cut(data, edges).dictionary_encode()
-        packed = pa.array(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        return joined(packed.take(words.indices), np.searchsorted(edges, text_edges))
+        return joined(self._recall(words.dictionary).take(words.indices), np.searchsorted(edges, text_edges))
 
     def decode(self, ids: np.ndarray, edges: np.ndarray) -> list[str]:
         """The text of each run of ids between ``edges``. Bytes that aren't UTF-8 become U+FFFD."""
@@ -125,20 +125,43 @@ class Codec:
         data, edges = flattened(packed)
         return data.view(self.dtype), edges // self.dtype.itemsize
 
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        if len(self._remembered) > REMEMBERED_WORDS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._remembered = dict(islice(self._remembered.items(), REMEMBERED_WORDS // 2))
-        packed = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            places = unknown[first : first + WORDS_PER_CALL]
-            spelt = [word.decode() for word in words[places]]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(spelt, add_special_tokens=False)):
-                packed[place] = np.array(encoding.ids, self.dtype).tobytes()
-                if len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                    self._remembered[words[place]] = packed[place]
-        return packed
+    def split(self, ids: np.ndarray, byte_edges: np.ndarray) -> pa.LargeBinaryArray:
+        """Pack the ids of a text into one value per stretch of its bytes. A token goes with its first byte."""
+        bytes_before = np.append(0, np.cumsum(self._token_lengths[ids]))
+        return cut(ids.view(np.uint8), np.searchsorted(bytes_before, byte_edges) * ids.itemsize)
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Only those that aren't remembered go to the library."""
+        asked_as = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        remembered = np.flatnonzero(asked_as >= 0)
+        places = np.full(len(words), -1)
+        places[asked_as[remembered]] = remembered
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._uses) + np.arange(len(unknown))
+        self._known_words = pa.concat_arrays([self._known_words, words.take(unknown)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(words.take(unknown))])
+        self._uses = np.append(self._uses, np.zeros_like(unknown))
+        self._uses[places] += 1
+        ids = self._known_ids.take(places)
+        if len(self._uses) > REMEMBERED_WORDS or self._known_words.nbytes > REMEMBERED_BYTES:
+            self._forget_rare_words()
+        return ids
+
+    def _forget_rare_words(self) -> None:
+        lengths = pc.binary_length(self._known_words).to_numpy()
+        best = np.argsort(lengths / self._uses)[: REMEMBERED_WORDS // 2]
+        kept = np.sort(best[np.cumsum(lengths[best]) <= REMEMBERED_BYTES // 2])
+        self._known_words, self._known_ids = self._known_words.take(kept), self._known_ids.take(kept)
+        self._uses = self._uses[kept]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Calls are costly, so words go in runs, wherever putting them side by side leaves a word edge between."""
+        data, edges = flattened(words)
+        ends_run = ~np.isin(edges, word_edges(data, edges[:0]), kind="table")
+        ends_run[::WORDS_PER_CALL] = True
+        runs = ([run.decode()] for run in cut(data, edges[ends_run]).to_pylist())
+        ids = (self._tokenizer.encode_batch_fast(run, add_special_tokens=False)[0].ids for run in runs)
+        return self.split(np.fromiter(chain.from_iterable(ids), self.dtype), edges)
 
 
 @lru_cache(maxsize=1)

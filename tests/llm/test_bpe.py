@@ -33,6 +33,13 @@ def test_repaired_chunks_equal_whole_texts(vocabulary, library_ids, texts, chunk
     assert codec.decode(ids, edges) == texts
 
 
+def test_forgetting_words_changes_no_id(vocabulary, library_ids, monkeypatch):
+    monkeypatch.setattr("dockline.llm.tokenizer.REMEMBERED_WORDS", 50)
+    codec = vocabulary.codec()
+    for text in [prose(seed, 500) for seed in range(5)]:
+        assert codec.unpack(codec.encode(pa.array([text])))[0].tolist() == library_ids(text)
+
+
 def test_joins_really_need_their_repair(vocabulary, library_ids):
     codec, text = vocabulary.codec(), prose(1, 2000)
     chunks = content_defined_chunks(pa.array([text]), 64)
