@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockline.errors import DocklineError
 from dockline.llm.byte_arrays import cut, row_ranges, small_batches
@@ -43,8 +44,8 @@ def write_token_files(
     """Encode the documents, end each with ``end_id``, and write the ids in ascending ``doc_id`` order.
 
     A shard holds whole documents and is closed once it has ``shard_ids`` ids. A null or empty text is the end
-    id alone. Null ids come first, rows with one id go by their text, and every repeated row is written. Other
-    columns are ignored. No documents give an empty manifest. The folder must not hold an earlier output.
+    id alone. Null ids come first, rows with one id go by a hash of their text, and every repeated row is written.
+    Other columns are ignored. No documents give an empty manifest. The folder must not hold an earlier output.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
@@ -52,7 +53,8 @@ def write_token_files(
         raise DocklineError(f"{folder} already holds token files. Name a new folder.")
     layout = Layout(2 if max(vocabulary.size - 1, end_id) < 2**16 else 4, plane_bits, block_ids)
     task = partial(_write_shards, folder, vocabulary, layout, end_id, shard_ids)
-    ordered = texts(docs).orderBy("doc_id", "text")
+    # The bounds of the ranges come from a collected sample of the sort keys, so the text itself is none of them.
+    ordered = texts(docs).orderBy("doc_id", F.xxhash64("text"))
     shards = materialize(map_batches(ordered, task, "shard string, task long, number long, n_tokens long"))
     placed = with_running_totals(shards, ["task", "number"], stop="n_tokens")
     placed.selectExpr("shard", "stop - n_tokens AS start", "n_tokens").write.parquet(f"{folder}/manifest")

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from xxhash import xxh64_intdigest
 
 from dockline.errors import DocklineError
 from dockline.llm import queries
@@ -27,8 +28,12 @@ def shard_of(ids, layout):
 
 
 def in_sequence(rows, library_ids, end_id):
+    def place(row):
+        signed_order_of_hash = xxh64_intdigest((row[1] or "").encode(), 42) ^ 2**63
+        return row[0] is not None, row[0] or 0, signed_order_of_hash
+
     start = 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, (row[1] or "").encode())):
+    for doc_id, text in sorted(rows, key=place):
         ids = np.array([*library_ids(text), end_id], "<u4")
         yield doc_id, start, len(ids), ids.tobytes()
         start += len(ids)
