@@ -24,7 +24,8 @@ from dockline.llm.expressions import let
 from dockline.operators.joins import union_all
 from dockline.session import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Alnum is ASCII only in Java. Written as a negated list of separators, the class is several times slower.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
 @dataclass(frozen=True)
