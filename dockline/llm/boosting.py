@@ -1,33 +1,52 @@
-"""Gradient-boosted trees as a calibrated SQL expression, so that they can score the elements of an array."""
+"""Calibrated gradient-boosted trees that can be written as SQL, and so can score the elements of an array."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """A logistic curve from the trees' margin to a probability (Platt, 1999)."""
+
+    intercept: float
+    slope: float
+
+    def probability(self, margin: str) -> str:
+        """SQL for the probability of a margin."""
+        return f"1 / (1 + exp(-({self.intercept}D + {self.slope}D * ({margin}))))"
+
+
 def fit_trees(examples: DataFrame, trees: int, depth: int) -> GBTClassificationModel:
     """Fit on a bounded table of ``features`` (an array of doubles) and ``label`` (0 or 1)."""
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=5, seed=42)
-    return booster.fit(examples.select(array_to_vector("features").alias("features"), "label"))
+    return booster.fit(examples.withColumn("features", array_to_vector("features")))
 
 
-def margin_sql(model: GBTClassificationModel) -> str:
-    """The weighted sum of the model's trees, over an array named ``features``."""
-    trees = (_node_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees)
-    return " + ".join(f"{weight}D * {tree}" for weight, tree in zip(model.treeWeights, trees))
+def with_margins(examples: DataFrame, model: GBTClassificationModel) -> DataFrame:
+    """The examples with ``margin``, the weighted sum of the trees, in place of their features."""
+    scored = model.transform(examples.withColumn("features", array_to_vector("features")))
+    return scored.select(*examples.drop("features").columns, vector_to_array("rawPrediction")[1].alias("margin"))
 
 
-def calibrated_sql(margin: str, held_out: DataFrame) -> str:
-    """The margin as a probability: a logistic curve (Platt, 1999) fitted on rows that the trees haven't seen."""
-    margins = held_out.select(array_to_vector(F.expr(f"array({margin})")).alias("features"), "label")
+def fit_calibration(held_out: DataFrame) -> Calibration:
+    """Fit on the ``margin`` and ``label`` of examples that the trees haven't seen."""
+    margins = held_out.select(array_to_vector(F.array("margin")).alias("features"), "label")
     curve = LogisticRegression(regParam=1e-3, maxIter=10).fit(margins)
-    return f"1 / (1 + exp(-({curve.intercept}D + {curve.coefficients[0]}D * ({margin}))))"
+    return Calibration(curve.intercept, float(curve.coefficients[0]))
+
+
+def margin_sql(model: GBTClassificationModel) -> str:
+    """The margin as SQL over an array named ``features``."""
+    trees = (_node_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees)
+    return " + ".join(f"{weight}D * {tree}" for weight, tree in zip(model.treeWeights, trees))
 
 
 def _node_sql(lines: Iterator[str]) -> str:

@@ -69,9 +69,10 @@ def fit_pii(annotated: DataFrame, training: Training = Training()) -> PiiModel:
     if examples.select("fitted", "label").distinct().count() < 4:
         raise MissingClassError("Fitting needs more annotated texts, with both personal and harmless candidates.")
     trees = boosting.fit_trees(examples.where("fitted"), training.trees, training.depth)
-    held_out = examples.where("NOT fitted")
-    probability = boosting.calibrated_sql(boosting.margin_sql(trees), held_out)
-    return PiiModel(probability, _thresholds(held_out, probability, training.precision))
+    held_out = materialize(boosting.with_margins(examples.where("NOT fitted"), trees))
+    calibration = boosting.fit_calibration(held_out)
+    scored = held_out.withColumn("probability", F.expr(calibration.probability("margin")))
+    return PiiModel(calibration.probability(boosting.margin_sql(trees)), _thresholds(scored, training.precision))
 
 
 def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
@@ -99,9 +100,8 @@ def _selected(model: PiiModel) -> str:
     return f"filter({candidates}, candidate -> {probability} >= map({thresholds})[candidate.kind])"
 
 
-def _thresholds(held_out: DataFrame, probability: str, precision: float) -> dict[str, float]:
+def _thresholds(scored: DataFrame, precision: float) -> dict[str, float]:
     """A kind that never reaches the precision gets a threshold above 1, which leaves only its strict format."""
-    scored = held_out.select("kind", "label", *named(probability=once(probability)))
     tried = scored.withColumn("percent", F.expr("explode(sequence(50, 99))")).where("100 * probability >= percent")
     precise = tried.groupBy("kind", "percent").agg(F.avg("label").alias("precision")).where(f"precision >= {precision}")
     lowest = dict(precise.groupBy("kind").agg(F.min("percent")).collect())
