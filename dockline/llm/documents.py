@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TEXT = "coalesce(string(text), '')"
 # With ``doc_id``, this tells rows apart even where ids are null or repeat.
 TEXT_HASH = f"xxhash64({TEXT})"
 
+# Spark batches thousands of rows at a time, which for documents takes hundreds of megabytes per task.
+SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
+
+
+def expect_long_texts(spark: SparkSession) -> None:
+    """Give the session the ``SMALL_BATCHES`` settings that it hasn't chosen itself. No result depends on them."""
+    for key, value in SMALL_BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, with a null text read as empty."""

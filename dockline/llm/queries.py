@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dockline.functions.expressions import named
 from dockline.llm import bpe, decontamination, pii, quality, secret_scan, simhash, spans, token_files, toxicity
+from dockline.llm.documents import expect_long_texts
 from dockline.llm.expressions import sha256
 from dockline.llm.pii_examples import made_up_examples
 from dockline.llm.pii_formats import STRICT_FORMATS
@@ -24,7 +25,8 @@ HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan ``documents``, ``benchmark``, ``labels`` or ``conversations`` with all the columns that it has."""
+    """Scan ``documents``, ``benchmark``, ``labels`` or ``conversations`` with all its columns, in small batches."""
+    expect_long_texts(spark)
     return spark.read.parquet(table_path(spark, data_dir, table))
 
 
