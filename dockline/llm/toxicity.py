@@ -16,9 +16,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dockline.llm.byte_arrays import row_ranges, small_batches
 from dockline.llm.documents import TEXT, texts
@@ -164,16 +166,21 @@ def _count_documents(sizes: range, batches: Batches) -> Batches:
 
 def _vectors(examples: DataFrame, features: NgramFeatures) -> DataFrame:
     """The examples as sparse vectors, written out because the solver reads them more than once."""
-    width = len(features.buckets)
+    width, schema = len(features.buckets), StructType().add("toxic", "integer").add("features", VectorUDT())
 
     def featurize(batches: Batches) -> Batches:
         numbering = features.numbering()
         for batch in small_batches(batches, "text", BATCH_BYTES):
             rows, numbers, values = features.of(batch["text"], numbering)
             edges = np.searchsorted(rows, np.arange(len(batch) + 1))
-            lists = [pa.ListArray.from_arrays(edges, part) for part in (numbers, values)]
-            yield pa.record_batch([batch["toxic"], *lists], ["toxic", "numbers", "values"])
-
-    as_vector = F.udf(lambda numbers, values: SparseVector(width, numbers, values), VectorUDT())
-    sparse = map_batches(examples, featurize, "toxic int, numbers array<long>, values array<double>")
-    return materialize(sparse.select("toxic", as_vector("numbers", "values").alias("features")))
+            # MLlib's stored form of a sparse vector.
+            parts = {
+                "type": np.zeros(len(batch), np.int8),
+                "size": np.full(len(batch), width, np.int32),
+                "indices": pa.ListArray.from_arrays(edges, numbers),
+                "values": pa.ListArray.from_arrays(edges, values),
+            }
+            vectors = pa.record_batch(parts).to_struct_array()
+            yield pa.record_batch({"toxic": batch["toxic"], "features": vectors}).cast(to_arrow_schema(schema))
+
+    return materialize(map_batches(examples, featurize, schema))

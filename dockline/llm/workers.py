@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dockline.session import scratch_folder
 from dockline.sources import files
@@ -44,7 +45,7 @@ def ship_library(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(location)
 
 
-def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for a task that uses this library."""
     ship_library(rows.sparkSession)
     return rows.mapInArrow(task, schema)
