@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dockline.functions.expressions import listed, named, quoted
 from dockline.llm import spans
-from dockline.llm.expressions import let, running_sums
+from dockline.llm.expressions import running_sums
 
 # In the order that applies among events with the same sequence number.
 EVENT_KINDS = ("message", "regenerate", "delta", "edit", "delete")
@@ -68,15 +68,19 @@ class Template:
 def events_of_turns(turns: DataFrame) -> DataFrame:
     """Finished ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) as a log with one event per row.
 
-    Every row is a message, repeated rows too. Rows with the same turn go by role and then by text.
+    Every row is a message, repeated rows too. Nothing is shuffled.
     """
-    message_id = "row_number() OVER (PARTITION BY conv_id, turn ORDER BY coalesce(role, ''), coalesce(text, ''))"
     rows = turns.select("conv_id", "turn", "role", "text")
-    return rows.select("*", *named(message_id=message_id, seq="0L", kind="'message'"))
+    return rows.select("*", *named(message_id="monotonically_increasing_id()", seq="0L", kind="'message'"))
+
+
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> str:
+    """SQL for the number of the part that ``turn`` falls into."""
+    return f"(turn - pmod(turn, {turns_per_part})) DIV {turns_per_part}"
 
 
 def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Fold the log into one row per surviving message: its key, its ``part``, ``role`` and ``text``.
+    """Fold the log into one row per surviving message: its key, ``part``, ``first_seq``, ``role`` and ``text``.
 
     Events may come in any order, and one that is delivered twice counts once. A null ``seq`` comes first; ties go
     by kind and then by text. A null text is empty. The role is the last one given, or empty. Events of an unknown
@@ -89,10 +93,7 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
         "turn",
         "message_id",
         "role",
-        *named(
-            part=f"(turn - pmod(turn, {turns_per_part})) DIV {turns_per_part}",
-            step=f"struct(seq, {rank} AS rank, kind, coalesce(text, '') AS text)",
-        ),
+        *named(part=part_of_turn(turns_per_part), step=f"struct(seq, {rank} AS rank, kind, nvl(text, '') AS text)"),
     )
     key = ("conv_id", "part", "turn", "message_id")
     # Every event but a delta starts the text afresh, so only the last of them and the deltas after it matter.
@@ -101,32 +102,30 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     live = "sort_array(collect_set(step) FILTER (WHERE restart IS NULL OR step >= restart))"
     role = "coalesce(max(if(role IS NULL, NULL, struct(step.seq, step.rank, role))).role, '')"
     surviving = logs.where("NOT restart.kind <=> 'delete'")
-    return surviving.groupBy(*key).agg(*named(role=role, text=f"array_join({live}.text, '')"))
+    text = f"array_join({live}.text, '')"
+    return surviving.groupBy(*key).agg(*named(first_seq="min(step.seq)", role=role, text=text))
 
 
 def format_chats(events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Render the final messages: ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
 
     A conversation is its parts in order, with the null part, of null turns, last. Messages go by turn and then by
-    message id. ``loss_spans`` cover, in code points of ``formatted``, each text of the trained role and nothing else.
-    A conversation without surviving messages has no row. For odd events, see ``final_messages``.
+    their first event; ties go by role and text. ``loss_spans`` cover, in code points of ``formatted``, each text of
+    the trained role and nothing else. A conversation without surviving messages has no row. For odd events, see
+    ``final_messages``.
     """
-    rendered = f"""struct(turn, message_id, role = {quoted(template.trained_role)} AS trained,
-        concat({quoted(template.turn_start)}, {template.escaped("role")}, {quoted(template.role_end)}) AS head,
-        {template.escaped("text")} AS body)"""
+    rendered = f"""struct(one.role = {quoted(template.trained_role)} AS trained,
+        concat({quoted(template.turn_start)}, {template.escaped("one.role")}, {quoted(template.role_end)}) AS head,
+        {template.escaped("one.text")} AS body)"""
+    in_order = "sort_array(collect_list(struct(turn, first_seq, role, text)))"
     messages = final_messages(events, turns_per_part)
-    parts = messages.groupBy("conv_id", "part").agg(*named(turns=f"sort_array(collect_list({rendered}))"))
+    parts = messages.groupBy("conv_id", "part").agg(*named(turns=f"transform({in_order}, one -> {rendered})"))
     tail = len(template.turn_end)
     ends = running_sums(f"transform(turns, one -> length(one.head) + length(one.body) + {tail})")
     span = f"named_struct('start', reach - {tail} - length(one.body), 'stop', reach - {tail})"
-    return parts.select(
-        "conv_id",
-        "part",
-        *named(
-            formatted=f"array_join(transform(turns, one -> concat(one.head, one.body, {quoted(template.turn_end)})), '')",
-            loss_spans=f"array_compact(zip_with(turns, {ends}, (one, reach) -> if(one.trained, {span}, NULL)))",
-        ),
-    )
+    formatted = f"array_join(transform(turns, one -> concat(one.head, one.body, {quoted(template.turn_end)})), '')"
+    loss_spans = f"array_compact(zip_with(turns, {ends}, (one, reach) -> if(one.trained, {span}, NULL)))"
+    return parts.select("conv_id", "part", *named(formatted=formatted, loss_spans=loss_spans))
 
 
 def parse_chats(formatted: DataFrame, template: Template = Template()) -> DataFrame:
