@@ -26,8 +26,11 @@ KNOWN_FORMATS = (
 )
 # A plain number, or words in one case with at most a capital in front, is not an encoding of anything.
 _PLAIN = "^(?:[0-9+/_-]++|[A-Z+/_-]++|(?:[+/_-]*+[A-Z]?[a-z]*+(?:[+/_-]++|$))++)$"
-CANDIDATE = Pattern("random", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", f"NOT hit.value RLIKE {quoted(_PLAIN)}")
-KINDS = [pattern.kind for pattern in (*KNOWN_FORMATS, CANDIDATE)]
+RUN, SEGMENT = (
+    Pattern("random", f"(?<!{symbol}){symbol}{{20,}}+", f"NOT hit.value RLIKE {quoted(_PLAIN)}")
+    for symbol in ("[A-Za-z0-9+/_-]", "[A-Za-z0-9]")
+)
+KINDS = [pattern.kind for pattern in (*KNOWN_FORMATS, RUN)]
 
 FALSE_DISCOVERY_RATE = 0.01
 # P-values are rounded up to a grid with this many steps to a power of ten, and to no less than 1e-20.
@@ -80,7 +83,16 @@ def _candidates() -> str:
         alphabet=randomness.inferred_alphabet("run.value"),
     )
     tested = f"struct(run.kind, run.start, run.stop, int(log2(run.stop - run.start)) AS length_class, {p} AS p)"
-    return f"filter(transform({spans.matches('text', CANDIDATE)}, run -> {tested}), run -> run.p IS NOT NULL)"
+    return f"filter(transform({_runs_and_segments()}, run -> {tested}), run -> run.p IS NOT NULL)"
+
+
+def _runs_and_segments() -> str:
+    """Each run, and each long segment between its marks, since a prefix or a path can hide a key's randomness."""
+    placed = "struct(bit.kind, whole.start + bit.start AS start, whole.start + bit.stop AS stop, bit.value)"
+    segments = f"filter({spans.matches('whole.value', SEGMENT)}, bit -> bit.value != whole.value)"
+    itself = "array(struct(whole.kind, whole.start, whole.stop, whole.value))"
+    both = f"concat({itself}, transform({segments}, bit -> {placed}))"
+    return f"flatten(transform({spans.matches('text', RUN)}, whole -> {both}))"
 
 
 def _not_cleared(candidates: str, cutoffs: dict[int, float]) -> str:

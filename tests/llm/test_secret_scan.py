@@ -78,6 +78,11 @@ def test_overlapping_secrets_get_one_placeholder(spark):
     assert dict(redacted.collect()) == {0: "é [SECRET]' or [SECRET]", 1: None}
 
 
+def test_a_key_inside_a_path_is_found(spark):
+    docs = documents(spark, ["https://example.com/incoming-hooks/Zq8Lr2Vx9Kt4Bn7Wm1Ys5Hd3/post"])
+    assert redact_secrets(docs).first().text == "https://example.com/incoming-hooks/[SECRET]/post"
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = Counter((row.doc_id, *map(tuple, row.spans)) for row in find_secrets(odd_docs).collect())
     assert found == Counter((doc_id, *brute_force(text)) for doc_id, text in ODD_ROWS)
