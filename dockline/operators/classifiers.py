@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -45,9 +45,17 @@ class Boosting:
     patience: int = 10
     max_rows: int = 500_000
 
-    def budgets(self) -> list[int]:
-        """The numbers of rounds to try. MLlib can't resume a fit, so each is a good deal more than the last."""
-        return sorted({min(factor * self.patience, self.max_rounds) for factor in (4, 12)} | {self.max_rounds})
+    def budgets(self, rows: int) -> Iterator[int]:
+        """The numbers of rounds to try, which change the time that a fit takes but never its result.
+
+        MLlib can't resume a fit. More rows support more trees, so a large fit, where starting over
+        would cost most, gets all rounds at once.
+        """
+        budget = max(math.isqrt(rows // 2), 2 * self.patience)
+        while budget < self.max_rounds:
+            yield budget
+            budget *= 2
+        yield self.max_rounds
 
 
 DEFAULT_BOOSTING = Boosting()
@@ -130,7 +138,7 @@ def boost(examples: Examples, boosting: Boosting = DEFAULT_BOOSTING) -> Boosting
     if fitted.isEmpty() or validation.isEmpty():
         rounds = boosting.max_rounds
         return BoostingRun(booster.setMaxIter(rounds).fit(rows), rows, [None] * rounds, rounds)
-    for budget in boosting.budgets():
+    for budget in boosting.budgets(min(examples.rows, boosting.max_rows)):
         trees = booster.setMaxIter(budget).fit(fitted)
         losses = _log_losses(trees, validation)
         best = _best_round(losses, boosting.patience)

@@ -110,10 +110,10 @@ def test_boosting_runs_past_its_best_round_for_as_long_as_its_patience(spark, sa
 
 
 def test_a_setback_shorter_than_the_patience_does_not_end_boosting(toy_examples, monkeypatch):
-    losses = [9, 8, 8.5, 7, 7, 6, 5, 4, 3, 3, 3.5, 1]
+    losses = [19, 18, 18.5, 17, 17, *range(16, 6, -1), 7, 7.5, 1]
     monkeypatch.setattr(classifiers, "_log_losses", lambda trees, rows: losses[: trees.getNumTrees])
-    run = classifiers.boost(toy_examples, classifiers.Boosting(max_rounds=12, max_depth=1, patience=2))
-    assert (run.best_round, run.validation_losses) == (9, losses[:11])
+    run = classifiers.boost(toy_examples, classifiers.Boosting(max_rounds=18, max_depth=1, patience=2))
+    assert (run.best_round, run.validation_losses) == (15, losses[:17])
 
 
 def test_the_model_is_the_best_round_of_the_curve(toy_examples):
