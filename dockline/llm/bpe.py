@@ -73,18 +73,22 @@ def content_defined_chunks(batch: pa.Array, chunk_bytes: int) -> Chunks:
     return Chunks(data, text_edges, np.union1d(cuts, text_edges))
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES, *, and_decode: bool = False
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens`` and ``ids``, as little-endian unsigned 32-bit integers.
 
     The ids are those that the tokenizer gives the whole text, without added special tokens. A null or empty
     text has none. Ids of documents are passed through, null or repeated, and other columns are ignored.
+    ``and_decode`` adds ``text``, what ``decoded`` would make of the ids, without a second Python process per task.
     """
     packed, uses = _prepared(docs, chunk_bytes)
     shared = _encoded_once(packed, uses, vocabulary, chunk_bytes)
     served = look_up(uses, [Lookup(shared, ["digest"], how="inner")], "key")
     ready = served.groupBy("key").agg(F.collect_set(F.struct("digest", "ids")).alias("ready"))
-    assemble = partial(_assemble, vocabulary, chunk_bytes)
-    return map_batches(packed.join(ready, "key", "left"), assemble, "doc_id long, n_tokens long, ids binary")
+    assemble = partial(_assemble, vocabulary, chunk_bytes, and_decode)
+    schema = "doc_id long, n_tokens long, ids binary" + (", text string" if and_decode else "")
+    return map_batches(packed.join(ready, "key", "left"), assemble, schema)
 
 
 def shared_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -181,7 +185,7 @@ def _encode_shared(vocabulary: Vocabulary, chunk_bytes: int, batches: Batches) -
         yield pa.record_batch({"digest": pa.array(list(places), pa.binary()), "ids": ids.cast(pa.binary())})
 
 
-def _assemble(vocabulary: Vocabulary, chunk_bytes: int, batches: Batches) -> Batches:
+def _assemble(vocabulary: Vocabulary, chunk_bytes: int, and_decode: bool, batches: Batches) -> Batches:
     for batch, chunks in _unpacked(batches, chunk_bytes):
         codec = vocabulary.codec()
         ready_digests, ready_ids = batch["ready"].flatten().flatten()
@@ -191,4 +195,5 @@ def _assemble(vocabulary: Vocabulary, chunk_bytes: int, batches: Batches) -> Bat
         pool = pa.concat_arrays([ready_ids.cast(pa.large_binary()), codec.encode(chunks.pieces.take(own))])
         ids, edges = codec.unpack(repair_joins(codec, chunks, pool.take(sources)))
         wide = cut(ids.astype(ID_TYPE).view(np.uint8), edges * ID_TYPE.itemsize)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(edges), "ids": wide.cast(pa.binary())})
+        columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(edges), "ids": wide.cast(pa.binary())}
+        yield pa.record_batch(columns | ({"text": codec.decode(ids, edges)} if and_decode else {}))

@@ -76,10 +76,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = load_vocabulary(spark)
-    encoded = bpe.encode_documents(_documents(spark, data_dir), vocabulary)
-    restored = encoded.withColumn("decoded", bpe.decoded(spark, F.col("ids"), vocabulary))
-    return restored.select("doc_id", "n_tokens", *named(ids_sha256=sha256("ids"), decoded_sha256=sha256("decoded")))
+    encoded = bpe.encode_documents(_documents(spark, data_dir), load_vocabulary(spark), and_decode=True)
+    return encoded.select("doc_id", "n_tokens", *named(ids_sha256=sha256("ids"), decoded_sha256=sha256("text")))
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
