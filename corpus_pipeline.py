@@ -43,8 +43,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the packed ``ids``, and the ``text`` that they decode to. A null text is empty."""
-    vocabulary = load_vocabulary(spark)
-    return bpe.encode_documents(docs, vocabulary).withColumn("text", bpe.decoded(spark, F.col("ids"), vocabulary))
+    return bpe.encode_documents(docs, load_vocabulary(spark), and_decode=True)
 
 
 STAGES = [
