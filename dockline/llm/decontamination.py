@@ -79,10 +79,9 @@ def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, overlap: Overl
     report = find_contamination(docs, benchmark, overlap)
     found = materialize(report.where("n_hit > 0").select("doc_id", "text_hash", "hit_words"))
     packed = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    in_chars = let(
-        "transform(hit_words, run -> named_struct('start', places[run.start].start, 'stop', places[run.stop - 1].stop))",
-        places=spans.matches("text", spans.Pattern("word", WORD)),
-    )
+    stretch = "named_struct('start', places[run.start].start, 'stop', places[run.stop - 1].stop)"
+    word_spans = spans.matches("text", spans.Pattern("word", WORD))
+    in_chars = let(f"transform(hit_words, run -> {stretch})", places=word_spans)
     cleaned = F.expr(f"if(hit_words IS NULL, text, {spans.replaced('text', in_chars, '')})")
     marked = packed.join(found, same_document(packed, found), "left")
     return marked.select(F.col("document").withField("text", cleaned).alias("document")).select("document.*")
