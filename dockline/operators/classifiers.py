@@ -48,10 +48,10 @@ class Boosting:
     def budgets(self, rows: int) -> Iterator[int]:
         """The numbers of rounds to try, which change the time that a fit takes but never its result.
 
-        MLlib can't resume a fit. More rows support more trees, so a large fit, where starting over
-        would cost most, gets all rounds at once.
+        MLlib can't resume a fit. More rows per leaf support more trees, so a large fit, where starting
+        over would cost most, gets all rounds at once.
         """
-        budget = max(math.isqrt(rows // 2), 2 * self.patience)
+        budget = max(math.ceil(8 * math.sqrt(rows / 2**self.max_depth)), 2 * self.patience)
         while budget < self.max_rounds:
             yield budget
             budget *= 2

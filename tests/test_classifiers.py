@@ -112,7 +112,7 @@ def test_boosting_runs_past_its_best_round_for_as_long_as_its_patience(spark, sa
 def test_a_setback_shorter_than_the_patience_does_not_end_boosting(toy_examples, monkeypatch):
     losses = [19, 18, 18.5, 17, 17, *range(16, 6, -1), 7, 7.5, 1]
     monkeypatch.setattr(classifiers, "_log_losses", lambda trees, rows: losses[: trees.getNumTrees])
-    run = classifiers.boost(toy_examples, classifiers.Boosting(max_rounds=18, max_depth=1, patience=2))
+    run = classifiers.boost(toy_examples, classifiers.Boosting(max_rounds=18, patience=2))
     assert (run.best_round, run.validation_losses) == (15, losses[:17])
 
 
