@@ -19,7 +19,9 @@ from dockline.session import concurrently
 from dockline.sources import files
 from dockline.sources.releases import Release
 
+# The session setting and the table property that say which warehouse was entered.
 _SESSION_WAREHOUSE = "spark.dockline.views.warehouse"
+_TABLE_WAREHOUSE = "'dockline.warehouse'"
 
 
 def enter_in_schema(spark: SparkSession, release: Release, schema: str) -> Mapping[str, str]:
@@ -27,7 +29,6 @@ def enter_in_schema(spark: SparkSession, release: Release, schema: str) -> Mappi
     if not re.fullmatch(r"\w+", schema, re.ASCII):
         raise DocklineError(f"{schema!r} can't name a schema. Use letters, digits and underscores.")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
-    spark.sql(f"COMMENT ON SCHEMA `{schema}` IS {quoted(_description(release))}")
     filesystem, marker = files.resolve(spark, f"{release.folder}/_schemas/{schema}")
     filesystem.mkdirs(marker)
     return _point_schema(spark, release, schema)
@@ -49,18 +50,20 @@ def follow_release(spark: SparkSession, release: Release) -> None:
     for marker in files.matching(spark, f"{release.folder}/_schemas/*"):
         schema = marker.rpartition("/")[2]
         # Since it was entered, the schema may have been dropped or given to another warehouse.
-        described_as = spark.catalog.databaseExists(schema) and spark.catalog.getDatabase(schema).description
-        if described_as == _description(release):
+        if _warehouse_of(spark, f"`{schema}`.fact_orders") == release.folder:
             _point_schema(spark, release, schema)
 
 
-def _description(release: Release) -> str:
-    return f"The dockline warehouse in {release.folder}"
+def _warehouse_of(spark: SparkSession, table: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    return spark.sql(f"SHOW TBLPROPERTIES {table} ({_TABLE_WAREHOUSE})").first().value
 
 
 def _point_schema(spark: SparkSession, release: Release, schema: str) -> Mapping[str, str]:
     names = {table: f"`{schema}`.{table}" for table in schemas.WAREHOUSE_TABLES}
-    statements = [f"CREATE OR REPLACE VIEW {name} AS {_scan(release, table)}" for table, name in names.items()]
+    origin = f"TBLPROPERTIES ({_TABLE_WAREHOUSE} = {quoted(release.folder)})"
+    statements = [f"CREATE OR REPLACE VIEW {name} {origin} AS {_scan(release, table)}" for table, name in names.items()]
     concurrently(spark, spark.sql, statements)
     return names
 
