@@ -52,7 +52,8 @@ class Boosting:
         over would cost most, gets all rounds at once.
         """
         budget = max(math.ceil(8 * math.sqrt(rows / 2**self.max_depth)), 2 * self.patience)
-        while budget < self.max_rounds:
+        # Close to the limit, a smaller budget saves too little to risk a second fit.
+        while budget < 0.75 * self.max_rounds:
             yield budget
             budget *= 2
         yield self.max_rounds

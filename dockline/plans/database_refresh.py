@@ -16,7 +16,7 @@ from dockline.session import concurrently, materialize
 from dockline.sources.database import Database
 from dockline.sources.releases import current_release
 
-_GROWTH_COLUMNS = {
+_GROWTH_NAMES = {
     "dim_date": "dates_added",
     "dim_customer": "customers_added",
     "dim_product": "products_added",
@@ -59,7 +59,7 @@ def refresh_database(
     draft = current_release(spark, model_dir).draft(keep=False)
     model = draft.publish(**train_into(draft, features.labelled_lines(star), boosting))
 
-    growth = [star[table].selectExpr(f"count(*) - {before[table]} AS {name}") for table, name in _GROWTH_COLUMNS.items()]
+    growth = [star[table].selectExpr(f"count(*) - {before[table]} AS {name}") for table, name in _GROWTH_NAMES.items()]
     usable = features.usable_lines(star, features.NUMERIC)
     return side_by_side(
         [
