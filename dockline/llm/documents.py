@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TEXT = "coalesce(string(text), '')"
+# Spark lets a string hold any bytes, and crawled text does. Arrow and the tokenizer accept only UTF-8.
+TEXT = "coalesce(make_valid_utf8(string(text)), '')"
 # With ``doc_id``, this tells rows apart even where ids are null or repeat.
 TEXT_HASH = f"xxhash64({TEXT})"
 
@@ -24,11 +25,11 @@ def expect_long_texts(spark: SparkSession) -> None:
 
 
 def texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with a null text read as empty."""
+    """Only ``doc_id`` and ``text``, with a null text read as empty and bytes that aren't UTF-8 as U+FFFD."""
     return docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
 
 
 def same_document(docs: DataFrame, findings: DataFrame) -> Column:
     """The condition that joins ``docs`` to a table of ``findings`` by ``doc_id`` and ``text_hash``."""
-    text_hash = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
+    text_hash = F.xxhash64(F.coalesce(F.make_valid_utf8(docs["text"].cast("string")), F.lit("")))
     return docs["doc_id"].eqNullSafe(findings["doc_id"]) & (text_hash == findings["text_hash"])

@@ -66,3 +66,15 @@ def test_odd_and_empty_tables_pass_through_all_stages(request, corpus_dir, table
         assert docs.dtypes == given.dtypes
         docs = materialize(stage(docs.sparkSession, docs, corpus_dir))
     assert docs.count() == survivors
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, corpus_dir, library_ids):
+    # Corrupted on purpose for this test: a stray byte, and a character that is cut short.
+    broken = prose(400, 60).encode() + b" \xff ka \xe2\x82"
+    rows = [(1, broken), (2, broken), (3, prose(999, 20).encode() + b" \xff")]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary").selectExpr("doc_id", "string(text) AS text")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, corpus_dir))
+    (row,) = docs.collect()
+    assert (row.doc_id, row.text) == (1, broken.decode(errors="replace"))
+    assert np.frombuffer(row.ids, "<u4").tolist() == library_ids(row.text)
