@@ -14,7 +14,7 @@ from dockline.functions.expressions import listed, named, quoted
 from dockline.llm.expressions import let
 from dockline.llm.pii_formats import IMPERSONAL_CUES, PERSONAL_CUES, luhn_remainder
 
-# What the capitals and # stand for in a layout. A closing L is a Luhn check digit.
+# What the capitals and # stand for in a layout. A closing L is a Luhn check digit, and W a wrong one.
 PLACEHOLDERS = {"#": digits, "N": digits[1:], "X": ascii_lowercase, "H": digits + "abcdef"}
 
 # Personal wherever they stand.
@@ -35,12 +35,13 @@ PERSONAL = {
 # Personal, unless the words or characters around them say otherwise.
 USUALLY_PERSONAL = {
     "ip": ("1##.N#.1##.N#", "N#.1##.#.1##", "N#.N#.N#.#", "21#.1##.23#.1##"),
-    "card": ("N##############L", "################", "#### #### #### ####", "####.####.####.####"),
+    "card": ("N##############L", "#### #### #### ####", "####.####.####.####"),
     "phone": ("N##-###-####", "N##.###.####", "0# ## ## ## ##", "0#.##.##.##.##", "0## #### ####", "0###/### ####"),
 }
 # Personal only after a word that says so.
 RARELY_PERSONAL = {
     "ip": ("N.#.#.#",),
+    "card": ("###############W", "##############W"),
     "phone": ("N#########", "0##########", "N## ### ####", "N## ### ###", "N#######"),
 }
 # Never personal.
@@ -76,12 +77,16 @@ def made_up_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
     drawn = spark.range(count, numPartitions=1).select(
         "id", *named(value=_one_of(values, "value"), setting=_one_of(leads, "setting"))
     )
-    check_digit = "string((10 - " + luhn_remainder("replace(filled, 'L', '0')") + ") % 10)"
+    checked = let(
+        "replace(replace(filled, 'L', string(due % 10)), 'W', string((due + 1) % 10))",
+        filled=_filled("value.layout"),
+        due="10 - " + luhn_remainder("translate(filled, 'LW', '00')"),
+    )
     parts = drawn.select(
         "value.kind",
         *named(
             lead=_filled("setting.layout"),
-            body=let(f"replace(filled, 'L', {check_digit})", filled=_filled("value.layout")),
+            body=checked,
             ending=_filled(_drawn(_ENDINGS, "ending")),
             personal="value.lean + setting.lean > 0",
         )

@@ -64,6 +64,15 @@ def test_format_and_context_decide_what_strict_formats_miss(spark, pii_model):
     assert dict(redact_pii(documents(spark, list(expected)), pii_model).collect()) == dict(enumerate(expected.values()))
 
 
+def test_a_bare_number_with_a_wrong_check_digit_is_a_card_only_if_the_text_says_so(spark, pii_model):
+    draw = random.Random(6)
+    numbers = [number for number in (f"{draw.randrange(10**16):016d}" for _ in range(100)) if not is_card(number)]
+    unexplained = [f"it was {number} again" for number in numbers]
+    texts = unexplained + [f"my card {number} again" for number in numbers]
+    expected = unexplained + ["my card [PII] again"] * len(numbers)
+    assert dict(redact_pii(documents(spark, texts), pii_model).collect()) == dict(enumerate(expected))
+
+
 def test_an_address_is_not_also_a_phone_number(spark, pii_model):
     assert find_pii(documents(spark, ["from 129.38.82.176 today"]), pii_model).first().spans == [("ip", 5, 18)]
 
