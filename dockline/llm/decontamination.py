@@ -13,12 +13,13 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockline.functions.expressions import listed, named, quoted
-from dockline.llm import spans
+from dockline.llm import screen, spans
 from dockline.llm.documents import TEXT_HASH, same_document, texts
 from dockline.llm.expressions import let
 from dockline.operators.joins import union_all
@@ -70,14 +71,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows that aren't contaminated, unchanged. Each row is judged by its own text, whatever its id."""
     report = find_contamination(docs, benchmark, overlap)
-    rejected = materialize(report.where("contaminated").select("doc_id", "text_hash"))
-    return docs.join(rejected, same_document(docs, rejected), "left_anti")
+    return screen.without(docs, materialize(report.where("contaminated").select("doc_id", "text_hash")))
 
 
 def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """All rows, with every stretch of hit words cut out of ``text``. Other texts and columns don't change."""
     report = find_contamination(docs, benchmark, overlap)
     found = materialize(report.where("n_hit > 0").select("doc_id", "text_hash", "hit_words"))
+    return screen.treat_suspects(docs, found, partial(_cut_out, found))
+
+
+def _cut_out(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Remove the ``hit_words`` that were ``found`` from the texts that they belong to."""
     packed = docs.select("doc_id", "text", F.struct("*").alias("document"))
     stretch = "named_struct('start', places[run.start].start, 'stop', places[run.stop - 1].stop)"
     word_spans = spans.matches("text", spans.Pattern("word", WORD))

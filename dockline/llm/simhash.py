@@ -22,6 +22,7 @@ from dockline.llm.byte_arrays import small_batches
 from dockline.llm.components import STARS, connected_components, stars
 from dockline.llm.documents import TEXT_HASH, same_document, texts
 from dockline.llm.gray_index import GrayIndex
+from dockline.llm.screen import treat_suspects
 from dockline.llm.workers import Batches, map_batches
 from dockline.operators.joins import Lookup, look_up, union_all
 from dockline.session import materialize
@@ -80,13 +81,7 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
     is_keeper = "doc_id <=> keeper.doc_id AND text_hash = keeper.text_hash"
     verdicts = grouped.groupBy("doc_id", "text_hash", *named(is_keeper=is_keeper)).count()
     surplus = materialize(verdicts.where("NOT is_keeper OR count > 1").drop("count"))
-    kept = docs.join(surplus, same_document(docs, surplus), "left_anti")
-    repeated = surplus.where("is_keeper")
-    if repeated.isEmpty():
-        return kept
-    copies = docs.join(repeated, same_document(docs, repeated), "left_semi")
-    packed = copies.select("doc_id", *named(text_hash=TEXT_HASH, document="struct(*)"))
-    return kept.union(packed.dropDuplicates(["doc_id", "text_hash"]).select("document.*"))
+    return treat_suspects(docs, surplus, partial(_drop_surplus, surplus))
 
 
 def fingerprint_components(fingerprints: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -96,6 +91,17 @@ def fingerprint_components(fingerprints: DataFrame, similarity: Similarity = Sim
     return connected_components(linked).toDF("fingerprint", "component")
 
 
+def _drop_surplus(surplus: DataFrame, docs: DataFrame) -> DataFrame:
+    """Drop the rows that ``surplus`` names, but for one copy of each keeper among them."""
+    kept = docs.join(surplus, same_document(docs, surplus), "left_anti")
+    repeated = surplus.where("is_keeper")
+    if repeated.isEmpty():
+        return kept
+    copies = docs.join(repeated, same_document(docs, repeated), "left_semi")
+    packed = copies.select("doc_id", *named(text_hash=TEXT_HASH, document="struct(*)"))
+    return kept.union(packed.dropDuplicates(["doc_id", "text_hash"]).select("document.*"))
+
+
 def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's identity and fingerprint, with the identity of the first row of its component."""
     rows = texts(docs).withColumn("text_hash", F.expr(TEXT_HASH))
