@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockline.functions.expressions import listed, named, quoted
-from dockline.llm.documents import texts
+from dockline.llm import screen
+from dockline.llm.documents import TEXT_HASH, texts
 from dockline.llm.expressions import let
 from dockline.session import materialize
 
@@ -82,7 +83,7 @@ class LabelModel:
 
 
 def measure_quality(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts that the rules read, one row per input row. A null text is empty.
+    """``doc_id``, ``text_hash`` and the counts that the rules read, one row per input row. A null text is empty.
 
     Words are split at ASCII white space. ``n_dup_lines`` counts lines with a word that equal an earlier line,
     and ``n_repeat_words`` the words inside any five-word window that the text holds more than once.
@@ -90,6 +91,7 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     parts = texts(docs).select(
         "doc_id",
         *named(
+            text_hash=TEXT_HASH,
             words=r"regexp_extract_all(text, '\\S+', 0)",
             lines=r"filter(split(text, '\n'), line -> line RLIKE '\\S')",
             unusual=r"regexp_replace(text, '[a-z\\s\\p{Ll}\\p{Lo}\\p{M}]+', '')",
@@ -98,6 +100,7 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     plain_word = quoted(r"""^[("'«“¿¡]?\p{Lu}?[a-z\p{Ll}\p{Lo}\p{M}'’-]*+[.,;:?!)"»”]{0,2}$""")
     return parts.select(
         "doc_id",
+        "text_hash",
         *named(
             n_words="bigint(size(words))",
             word_chars="bigint(length(concat_ws('', words)))",
@@ -139,6 +142,12 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, cutoff: float
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= cutoff))
 
 
+def remove_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, cutoff: float = 0.5) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, unchanged. Each row is judged by its own text, whatever its id."""
+    rejected = judge_quality(docs, rules, cutoff).where("NOT kept").select("doc_id", "text_hash")
+    return screen.without(docs, materialize(rejected.distinct()))
+
+
 def fit_label_model(tallies: Mapping[Votes, int], n_rules: int) -> LabelModel:
     """Estimate the model from how many documents got each combination of votes."""
     patterns = sorted(tallies.items())

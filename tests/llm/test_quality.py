@@ -9,8 +9,8 @@ from collections import Counter
 import pytest
 
 from dockline.llm import queries
-from dockline.llm.quality import ABSTAIN, BAD, GOOD, fit_label_model, judge_quality, measure_quality
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, runs_python, sample_rows
+from dockline.llm.quality import ABSTAIN, BAD, GOOD, fit_label_model, judge_quality, measure_quality, remove_low_quality
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, runs_python, sample_rows, with_clashing_columns
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -68,3 +68,12 @@ def test_odd_rows(odd_docs, no_docs):
     assert bag(verdicts, *BASE) == Counter(brute_force(*row) for row in ODD_ROWS)
     assert verdicts.where("kept IS NULL OR kept AND base_failed").count() == 0
     assert judge_quality(no_docs).count() == 0
+
+
+def test_the_filter_judges_each_row_by_its_own_text(harsh_spark, no_docs):
+    good = [(seed % 30 or None, prose(seed, 80)) for seed in [*range(40), 1]]
+    docs = with_clashing_columns(documents(harsh_spark, [*good, (1, "too short"), (None, None), (2, "spam " * 50)]))
+    kept = remove_low_quality(docs)
+    assert kept.dtypes == docs.dtypes
+    assert bag(kept, "doc_id", "text") == Counter(good)
+    assert remove_low_quality(no_docs).count() == 0
