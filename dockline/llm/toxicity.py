@@ -26,6 +26,7 @@ from dockline.llm.byte_arrays import row_ranges, small_batches
 from dockline.llm.documents import TEXT, texts
 from dockline.llm.ngrams import BLOCK_CHARS, BUCKETS, count_ngrams
 from dockline.llm.workers import Batches, map_batches, ship_library
+from dockline.operators.joins import union_all
 from dockline.session import materialize
 
 CUTOFF = 0.5
@@ -37,7 +38,11 @@ BATCH_BYTES = BLOCK_CHARS // 2
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit. ``max_examples`` bounds the labelled documents used; they are drawn by a hash of their id."""
+    """How to fit. ``max_examples`` bounds the labelled documents used.
+
+    They are drawn per class, by a hash of their id. The rarer class may take half of them, so that a corpus
+    with little toxic text still supplies enough of it.
+    """
 
     sizes: range = range(3, 8)
     max_features: int = 4_096
@@ -90,18 +95,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     Labels with a null id or value are ignored, and a document labelled both ways counts as toxic. A null
     text is empty. Unless both classes occur, every text gets the same score: the smoothed toxic share.
     """
-    chosen = _chosen_labels(labels, training.max_examples)
+    chosen, oversampling = _chosen_labels(labels, training.max_examples)
     tasks = max(math.ceil(chosen.count() / EXAMPLES_PER_TASK), 1)
     # There are at most max_examples labels, so they go to the texts and only the examples are shuffled.
     examples = materialize(texts(docs).join(F.broadcast(chosen), "doc_id").repartition(tasks))
     clean, toxic = examples.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
     features = _telling_ngrams(examples, training)
     if not len(features.buckets):
-        return ToxicityModel(features, np.empty(0), math.log((toxic + 0.5) / (clean + 1)))
+        return ToxicityModel(features, np.empty(0), math.log((toxic + 0.5) / (clean + 1) / oversampling))
     regression = LogisticRegression(
         labelCol="toxic", regParam=training.penalty, maxIter=training.max_iterations, standardization=False, tol=1e-4
     ).fit(_vectors(examples, features))
-    return ToxicityModel(features, regression.coefficients.toArray(), regression.intercept)
+    # Drawing by class moves only the intercept, and by a known amount (King and Zeng, 2001).
+    return ToxicityModel(features, regression.coefficients.toArray(), regression.intercept - math.log(oversampling))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -129,10 +135,19 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return F.arrow_udf(toxicity, "double")(F.expr(TEXT))
 
 
-def _chosen_labels(labels: DataFrame, limit: int) -> DataFrame:
+def _chosen_labels(labels: DataFrame, limit: int) -> tuple[DataFrame, float]:
+    """At most ``limit`` labels, and how many times likelier a toxic one was to be drawn than a clean one."""
     usable = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    per_document = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return materialize(per_document.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    per_document = materialize(usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    clean, toxic = per_document.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
+    toxic_quota = min(toxic, max(limit // 2, limit - clean))
+    clean_quota = min(clean, limit - toxic_quota)
+    drawn = (
+        per_document.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(quota)
+        for label, quota in enumerate((clean_quota, toxic_quota))
+    )
+    oversampling = (toxic_quota / toxic) / (clean_quota / clean) if clean_quota and toxic_quota else 1.0
+    return materialize(union_all(drawn)), oversampling
 
 
 def _telling_ngrams(examples: DataFrame, training: Training) -> NgramFeatures:

@@ -48,6 +48,21 @@ def test_toxic_documents_go_and_clean_ones_stay(spark, model):
     assert sorted(row.doc_id for row in remove_toxic(documents(spark, texts), model).collect()) == [0, 2, 4, 5]
 
 
+def test_a_rare_class_is_learnt_from_a_small_draw(spark):
+    texts = [prose(seed, 20) + (" You grumbling toad!" if seed < 12 else "") for seed in range(6000)]
+    labels = spark.range(6000).selectExpr("id AS doc_id", "int(id < 12) AS toxic")
+    fitted = fit_toxicity(documents(spark, texts), labels, Training(max_examples=60))
+    unseen = [prose(6999, 20) + " You grumbling toad!", *(prose(seed, 20) for seed in range(7000, 7050))]
+    assert bag(remove_toxic(documents(spark, unseen), fitted), "text") == Counter((text,) for text in unseen[1:])
+
+
+def test_drawing_by_class_leaves_the_base_rate_alone(spark):
+    labels = spark.range(1000).selectExpr("id AS doc_id", "int(id < 50) AS toxic")
+    docs = documents(spark, ["the same text"] * 1000)
+    fitted = fit_toxicity(docs, labels, Training(max_examples=40))
+    assert score_toxicity(docs, fitted).first().score == pytest.approx(0.05, abs=1e-3)
+
+
 def test_held_out_labels_are_predicted_but_never_learnt(spark, sample_dir, tmp_path):
     scores = {row.doc_id: row for row in queries.toxicity_scores(spark, sample_dir).collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in scores.items())
