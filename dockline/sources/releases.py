@@ -147,12 +147,18 @@ class Draft(Release):
             self._add_part(name, join_on(self._scan(name, sorted(touched)), keys, key, "left_anti"))
 
     def compact(self, name: str, tidy: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite the small parts that many appends leave in ``name`` as one, through ``tidy``. Large parts stay."""
+        """Rewrite the small parts that many appends leave in ``name`` as one, through ``tidy``.
+
+        With ``tidy``, a large part joins them once the smaller ones together outweigh it. So old rows are tidied
+        too, each only a logarithmic number of times. Large single files that an upsert left behind stay.
+        """
         sizes = concurrently(self.spark, partial(files.size, self.spark), self.paths(name))
-        small = [path for path, size in sizes.items() if size < SMALL_PART_BYTES]
-        if len(small) > 1:
-            self.link(name, sorted(set(self.paths(name)) - set(small)))
-            rows = self._scan(name, small)
+        due = {path for path, size in sizes.items() if size < SMALL_PART_BYTES}
+        if tidy:
+            due |= _outweighed({path: size for path, size in sizes.items() if path.endswith(f"/{name}")})
+        if len(due) > 1:
+            self.link(name, sorted(set(self.paths(name)) - due))
+            rows = self._scan(name, sorted(due))
             self._add_part(name, tidy(rows) if tidy else rows.hint("rebalance"))
 
     def publish(self, **notes: Any) -> Release:
@@ -196,6 +202,14 @@ def current_release(spark: SparkSession, folder: str) -> Release:
     return Release(spark, folder, number, entries, stored["notes"])
 
 
+def _outweighed(sizes: dict[str, int]) -> set[str]:
+    """The largest part that is no larger than the smaller ones together, and all of those."""
+    parts, total = sorted(sizes, key=sizes.get), sum(sizes.values())
+    while parts and 2 * sizes[parts[-1]] > total:
+        total -= sizes[parts.pop()]
+    return set(parts)
+
+
 def _latest_number(spark: SparkSession, folder: str) -> int:
     """Releases have no gaps, so a few probes find the last, however long a stream has run."""
     latest, step = 0, 1

@@ -32,7 +32,7 @@ def publish_batches(
     takes effect only if the first attempt didn't. With ``every``, such as "1 minute", the query
     keeps watching its source; without, it ends when it has caught up.
 
-    ``tidy`` says per table how to rewrite its rows when its small parts are compacted, and
+    ``tidy`` says per table how to rewrite its rows when its parts are compacted, and
     ``announce`` hears of each release. A batch's scratch space is freed when it ends.
     """
     spark = stream.sparkSession

@@ -76,6 +76,25 @@ def test_compaction_keeps_every_row(spark, folder):
     assert tuples(draft.read("things")) == [(0, "a"), (0, "a"), (0, "b")]
 
 
+def test_a_large_part_is_tidied_once_smaller_ones_outweigh_it(spark, folder, monkeypatch):
+    def newest(things):
+        return things.groupBy("id").agg({"label": "max"}).toDF("id", "label")
+
+    monkeypatch.setattr("dockline.sources.releases.SMALL_PART_BYTES", 0)
+    draft = publish(spark, folder, range(10_000), "a").draft()
+    (large,) = draft.paths("things")
+    draft.append("things", rows(spark, range(6_000), "b"))
+    draft.compact("things", newest)
+    assert large in draft.paths("things")
+
+    draft.append("things", rows(spark, range(6_000), "c"))
+    draft.compact("things")
+    assert len(draft.paths("things")) == 3
+    draft.compact("things", newest)
+    assert len(draft.paths("things")) == 1
+    assert tuples(draft.read("things").groupBy("label").count()) == [("a", 4_000), ("c", 6_000)]
+
+
 def test_superseded_parts_exclude_current_and_unfinished_work(spark, folder):
     (old,) = publish(spark, folder, range(1), "old").paths("things")
     latest = publish(spark, folder, range(1), "new")
