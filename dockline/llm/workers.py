@@ -2,53 +2,12 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
-from collections.abc import Callable, Iterator
-from pathlib import Path
-
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from dockline.session import scratch_folder
-from dockline.sources import files
-
-Batches = Iterator[pa.RecordBatch]
-
-_PACKAGE = Path(__file__).parents[1]
-_ARCHIVE = "dockline-for-tasks.zip"
-_SHIPPING = threading.Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let tasks import dockline without its being installed on the executors.
-
-    A library that was itself imported from an archive came through ``--py-files`` and is there already.
-    """
-    with _SHIPPING:
-        if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in _PACKAGE.rglob("*.py"):
-                archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-        location = f"{scratch_folder(spark)}/{_ARCHIVE}"
-        filesystem, path = files.resolve(spark, location)
-        stream = filesystem.create(path, False)
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
-        spark.sparkContext.addPyFile(location)
 
+from dockline.tasks import Batches, map_batches, ship_library
 
-def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` for a task that uses this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+__all__ = ["Batches", "create_file", "map_batches", "open_file", "ship_library"]
 
 
 def open_file(location: str) -> pa.NativeFile:
