@@ -67,3 +67,19 @@ def test_packed_areas_are_exact_across_bands_for_spread_tied_and_crowded_scores(
         (variant, late, 900 - late, pytest.approx(pairwise_auc(rows.is_late, rows.scores.str[variant]), abs=1e-12))
         for variant in range(4)
     ]
+
+
+def test_known_unseen_and_extreme_values_score_as_in_mllib_without_walking_the_trees(lines, trees, monkeypatch):
+    # Halves lie exactly on the bounds of splits between whole numbers.
+    changes = {
+        "shipping_mode_name": "elt(int(order_item_id % 4) + 1, 'unseen', NULL, shipping_mode_name, shipping_mode_name)",
+        "order_item_quantity": "order_item_quantity + order_item_id % 3 / 2",
+        "sales": "sales * if(order_item_id % 7 = 0, order_item_id - 700, 1)",
+    }
+    odd = lines.withColumns({name: F.expr(value) for name, value in changes.items()})
+    with monkeypatch.context() as patch:
+        patch.setattr(GBTClassificationModel, "transform", None)
+        scores = classifiers.with_probability(odd, trees)
+    scored = with_expected(scores, trees)
+    assert len(scored) == 1500
+    assert scored.p_late.to_numpy() == pytest.approx(scored.expected.to_numpy(), abs=1e-12)
