@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from dockline.operators import classifiers
 
 TWO_FEATURES = ("shipping_mode_name", "sales")
@@ -18,3 +20,11 @@ def test_a_large_fit_is_not_spread_over_many_small_tasks(spark):
     run = classifiers.boost(examples, classifiers.Boosting(max_rounds=1, max_depth=1))
     assert run.fitted.rdd.getNumPartitions() == 12
     assert run.fitted.count() == lines(spark, 140_000).where(f"NOT {classifiers.IS_VALIDATION}").count()
+
+
+def test_boosting_stores_no_vectors_of_rows_that_it_does_not_read(spark, monkeypatch):
+    stored, checkpointed = [], classifiers.checkpointed
+    monkeypatch.setattr(classifiers, "checkpointed", lambda rows: stored.append(checkpointed(rows)) or stored[-1])
+    examples = classifiers.prepare(lines(spark, 2_000), TWO_FEATURES)
+    run = classifiers.boost(examples, classifiers.Boosting(max_rounds=1, max_depth=1, max_rows=200))
+    assert [rows.where(~F.col("is_validation")).count() for rows in stored] == [run.fitted.count()]
