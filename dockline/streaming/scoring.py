@@ -13,6 +13,7 @@ from dockline.plans.training import load_model
 from dockline.session import cached
 from dockline.sources.releases import Draft
 from dockline.streaming.batches import publish_batches
+from dockline.tasks import ship_library
 
 
 def answer_scenarios(
@@ -24,6 +25,8 @@ def answer_scenarios(
     """
     model = load_model(source.spark, model_dir).pipeline
     choices = Choices.of(source.value_lists())
+    # Shipped from within a batch, the library would vanish with the scratch space of that batch.
+    ship_library(source.spark)
 
     def answer(batch: DataFrame, draft: Draft) -> None:
         with cached(batch) as unanswered:
