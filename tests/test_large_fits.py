@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from dockline.operators import classifiers
@@ -28,3 +29,11 @@ def test_boosting_stores_no_vectors_of_rows_that_it_does_not_read(spark, monkeyp
     examples = classifiers.prepare(lines(spark, 2_000), TWO_FEATURES)
     run = classifiers.boost(examples, classifiers.Boosting(max_rounds=1, max_depth=1, max_rows=200))
     assert [rows.where(~F.col("is_validation")).count() for rows in stored] == [run.fitted.count()]
+
+
+def test_boosting_encodes_only_the_rows_that_it_draws(spark, monkeypatch):
+    encoded, transform = [], VectorAssembler.transform
+    monkeypatch.setattr(VectorAssembler, "transform", lambda self, rows: encoded.append(rows) or transform(self, rows))
+    examples = classifiers.prepare(lines(spark, 2_000), TWO_FEATURES)
+    run = classifiers.boost(examples, classifiers.Boosting(max_rounds=1, max_depth=1, max_rows=200))
+    assert [rows.where(f"NOT {classifiers.IS_VALIDATION}").count() for rows in encoded] == [run.fitted.count()]
