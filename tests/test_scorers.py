@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from dockline.operators import classifiers, importance, roc
+from dockline.operators import classifiers, importance, roc, scorers
 from dockline.session import materialize
 from tests.brute_force import pairwise_auc
 
@@ -83,3 +84,17 @@ def test_known_unseen_and_extreme_values_score_as_in_mllib_without_walking_the_t
     scored = with_expected(scores, trees)
     assert len(scored) == 1500
     assert scored.p_late.to_numpy() == pytest.approx(scored.expected.to_numpy(), abs=1e-12)
+
+
+def test_a_code_that_several_donors_bring_is_scored_once(lines, trees, monkeypatch):
+    scorer = scorers.TreeScorer(trees)
+    own = scorer.encode(scorers.with_inputs(lines, trees).toArrow()[scorers.INPUTS].combine_chunks())
+    other = np.roll(own, 1, axis=0)
+    swaps = [np.where(np.arange(len(USED)) == feature, other, own) for feature in range(len(USED))]
+    variants = [own, *(codes for swapped in swaps for codes in (swapped, own, swapped))]
+    expected = np.column_stack([scorer.probabilities(codes) for codes in variants])
+
+    sums, sum_of_leaves = [], scorer._sum_of_leaves
+    monkeypatch.setattr(scorer, "_sum_of_leaves", lambda words: sums.append(sum_of_leaves(words)) or sums[-1])
+    assert np.array_equal(scorer.probabilities_with_swaps(own, np.stack([other, own, other], axis=1)), expected)
+    assert sum(map(len, sums)) == len(own) + (other != own).sum()
