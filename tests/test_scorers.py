@@ -98,3 +98,14 @@ def test_a_code_that_several_donors_bring_is_scored_once(lines, trees, monkeypat
     monkeypatch.setattr(scorer, "_sum_of_leaves", lambda words: sums.append(sum_of_leaves(words)) or sums[-1])
     assert np.array_equal(scorer.probabilities_with_swaps(own, np.stack([other, own, other], axis=1)), expected)
     assert sum(map(len, sums)) == len(own) + (other != own).sum()
+
+
+def test_donors_travel_in_packs_and_still_permute_all_rows(lines, trees, monkeypatch):
+    shuffled, repartition = [], type(lines).repartition
+    monkeypatch.setattr(type(lines), "repartition", lambda rows, *by: shuffled.append(rows) or repartition(rows, *by))
+    scores = importance.shuffled_scores(lines, trees, 2, 42).where("feature = 'sales'").toPandas()
+    assert 0 < sum(rows.count() for rows in shuffled) < 100
+    for repeat in range(2):
+        rows = scores[scores["repeat"] == repeat]
+        assert sorted(rows.donor_id) == sorted(rows.order_item_id) == list(range(1500))
+        assert (rows.donor_id != rows.order_item_id).all()
