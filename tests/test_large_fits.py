@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
@@ -37,3 +39,39 @@ def test_boosting_encodes_only_the_rows_that_it_draws(spark, monkeypatch):
     examples = classifiers.prepare(lines(spark, 2_000), TWO_FEATURES)
     run = classifiers.boost(examples, classifiers.Boosting(max_rounds=1, max_depth=1, max_rows=200))
     assert [rows.where(f"NOT {classifiers.IS_VALIDATION}").count() for rows in encoded] == [run.fitted.count()]
+
+
+def test_a_large_logistic_fit_neither_shuffles_its_rows_nor_assembles_them_one_by_one(spark, monkeypatch):
+    rows = lines(spark, 2_000).withColumn("is_late", F.expr("int(pmod(hash(order_item_id), 9) < sales)"))
+    examples = classifiers.prepare(rows, TWO_FEATURES)
+    with monkeypatch.context() as patch:
+        patch.setattr(classifiers.Examples, "vectors", examples.draw(examples.rows))
+        expected = classifiers.fit_logistic(examples).stages[-1]
+    monkeypatch.setattr(classifiers, "MIN_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(VectorAssembler, "transform", None)
+    monkeypatch.setattr(type(rows), "repartition", None)
+    fitted = classifiers.fit_logistic(examples).stages[-1]
+    assert fitted.coefficients.toArray() == pytest.approx(expected.coefficients.toArray(), abs=1e-8)
+    assert fitted.intercept == pytest.approx(expected.intercept, abs=1e-8)
+
+
+def test_vectors_that_lie_in_one_large_file_are_still_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(classifiers, "MAX_ROWS_PER_TASK", 100)
+    vectors = classifiers.prepare(lines(spark, 2_000).coalesce(1), TWO_FEATURES).vectors
+    assert (vectors.rdd.getNumPartitions(), vectors.count()) == (20, 2_000)
+
+
+def test_stored_vectors_equal_those_of_the_pipeline_and_need_every_number(spark):
+    # Odd levels made up for the test: an empty one, one with the separator, and bytes that aren't UTF-8.
+    odd = "elt(int(order_item_id % 6) + 1, '', 'a=b', string(x'ff'), 'modé ', 'unseen', NULL)"
+    rows = lines(spark, 60).withColumns({"payment_type": F.expr(odd), "is_international": F.lit(0)})
+    features = (*TWO_FEATURES, "payment_type", "is_international")
+    encoder = classifiers.prepare(rows.where("order_item_id % 6 < 4"), features).encoder
+    stored, expected = (
+        sorted((row.order_item_id, *row.features.toArray()) for row in encoded.collect())
+        for encoded in (encoder.stored_vectors(rows, ["order_item_id"]), encoder.pipeline.transform(rows))
+    )
+    assert stored == expected
+    with pytest.raises(PySparkException, match="without a number for sales"):
+        encoder.stored_vectors(rows.withColumn("sales", F.expr("nullif(sales, 3)")), ["order_item_id"])

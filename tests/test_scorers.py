@@ -109,3 +109,24 @@ def test_donors_travel_in_packs_and_still_permute_all_rows(lines, trees, monkeyp
         rows = scores[scores["repeat"] == repeat]
         assert sorted(rows.donor_id) == sorted(rows.order_item_id) == list(range(1500))
         assert (rows.donor_id != rows.order_item_id).all()
+
+
+@pytest.mark.parametrize(("rounds", "depth", "leaf_rows"), [(3, 8, 4), (34, 2, 20), (2, 3, 1000)])
+def test_shallow_trees_score_as_in_mllib_without_a_mask_per_row(lines, monkeypatch, rounds, depth, leaf_rows):
+    examples = classifiers.prepare(lines, USED)
+    boosting = classifiers.Boosting(max_rounds=rounds, max_depth=depth, min_leaf_rows=leaf_rows)
+    model = examples.model_with(classifiers.boost(examples, boosting).trees)
+    changes = {
+        "shipping_mode_name": "elt(copy + 1, shipping_mode_name, 'unseen', NULL)",
+        "order_item_quantity": "order_item_quantity + copy / 2",
+        "sales": "sales * if(copy = 2, order_item_id - 700, 1)",
+    }
+    copies = lines.selectExpr("*", "explode(sequence(0, 2)) AS copy")
+    odd = copies.withColumns({name: F.expr(value) for name, value in changes.items()})
+    scorer = scorers.TreeScorer(model)
+    monkeypatch.setattr(scorer, "_masks", None)
+    codes = scorer.encode(scorers.with_inputs(odd, model).toArrow()[scorers.INPUTS].combine_chunks())
+    scores = scorer.probabilities(codes)
+    assert scores == pytest.approx(with_expected(odd, model).expected.to_numpy(), abs=1e-12)
+    assert np.array_equal(scorer.probabilities(codes[::-1]), scores[::-1])
+    assert np.array_equal(scorer.probabilities(codes[-1:]), scores[-1:])
